@@ -122,7 +122,7 @@ def _merge(state: DataFrame, changes: DataFrame, guarded: bool,
     for c in names(GOLD):
         stored = F.col(f"s_{c}")
         if c == "alert_id":
-            new = uuid_from(F.col("vehicle_id"), F.col("first.ingestion_time"))
+            new = uuid_from(F.col("vehicle_id"), F.unix_micros(F.col("first.ingestion_time")))
         elif c == "vehicle_id":
             new = F.col("vehicle_id")
         elif c in GOLD_INSERT_ONLY:
