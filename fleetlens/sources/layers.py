@@ -72,7 +72,7 @@ def describe_layers(spark: SparkSession) -> DataFrame:
     rows = []
     for table in LAYER_TABLES:
         db, name = table.split(".")
-        for pos, col in enumerate(spark.catalog.listColumns(name, db), start=1):
+        for pos, col in enumerate(spark.catalog.listColumns(f"{db}.{name}"), start=1):
             rows.append((db, name, pos, col.name, col.dataType))
     schema = "database string, table_name string, position int, column_name string, data_type string"
     return spark.createDataFrame(rows, schema)
