@@ -45,7 +45,7 @@ def start_rejects(spark: SparkSession, source: str, target: str, checkpoint: str
 def start_silver(spark: SparkSession, bronze: str, dim: DataFrame, target: str, checkpoint: str,
                  trigger: dict = SERVICE_TRIGGER, size: str = "1 minute", slide: str | None = None,
                  delay: str = "1 minute", bounds: DataFrame | None = None,
-                 name: str | None = "silver") -> StreamingQuery:
+                 name: str | None = "silver", **source_options: str) -> StreamingQuery:
     """Bronze to closed event-time windows, enriched with the dimension.
 
     Windows are emitted once, when the watermark (greatest event time seen
@@ -55,7 +55,7 @@ def start_silver(spark: SparkSession, bronze: str, dim: DataFrame, target: str,
     """
     from fleetlens.operators.joins import fits_broadcast
 
-    events = stream_path(spark, bronze, BRONZE).withWatermark("event_time", delay)
+    events = stream_path(spark, bronze, BRONZE, **source_options).withWatermark("event_time", delay)
     if bounds is None:
         dim_cached = dim.select("vehicle_id", "driver_name", "route_id", "route_name", "vehicle_type",
                                 "max_speed_kmh", "home_depot").cache()
