@@ -79,6 +79,14 @@ def _stamps(clock: Column, status: Column) -> dict[str, Column]:
     }
 
 
+def alert_stamps(df: DataFrame, clock: Column) -> DataFrame:
+    """Add alert_status and the stamps: raised only when OPEN, resolved only when RESOLVED."""
+    d = with_status(df) if "alert_status" not in df.columns else df
+    for name, value in _stamps(clock, F.col("alert_status")).items():
+        d = d.withColumn(name, value)
+    return d
+
+
 def vehicle_changes(feed: DataFrame, guarded: bool = True) -> DataFrame:
     """Per vehicle: the final applied winner and the first batch's winner.
 

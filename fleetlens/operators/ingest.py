@@ -44,6 +44,11 @@ def parse_event_time(text: Column) -> Column:
     return parse_iso_instant(text)
 
 
+def stamp_ingestion(df: DataFrame, now: Column | None = None) -> DataFrame:
+    """Add ``ingestion_time``: ``now`` if given (for replays and tests), else the write time."""
+    return df.withColumn("ingestion_time", now if now is not None else F.current_timestamp())
+
+
 def drop_unkeyed(df: DataFrame, key: str = "vehicle_id") -> DataFrame:
     return df.where(F.col(key).isNotNull())
 

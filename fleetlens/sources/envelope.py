@@ -30,6 +30,42 @@ def encode_envelope(bronze: DataFrame) -> DataFrame:
                          F.encode(value, "UTF-8").alias("value"))
 
 
-def write_messages(messages: DataFrame, path: str) -> None:
-    """File sink for encoded messages (a broker sink takes the same two columns)."""
-    messages.write.mode("errorifexists").parquet(path)
+
+
+def envelope_source(spark, format: str = "parquet", path: str | None = None,
+                    options: dict[str, str] | None = None):
+    """Stream broker messages with key, value, topic, partition, offset and timestamp.
+
+    ``format='kafka'`` subscribes through the Kafka source (``options`` carry
+    the brokers, topic, ``startingOffsets`` and security settings, and
+    ``failOnDataLoss``); any file format streams envelope files from ``path``.
+    """
+    from fleetlens.schemas import ENVELOPE, names
+    from fleetlens.sources.tables import stream_path
+
+    options = dict(options or {})
+    if format == "kafka":
+        reader = spark.readStream.format("kafka")
+        for k, v in options.items():
+            reader = reader.option(k, v)
+        return reader.load().select(*names(ENVELOPE))
+    if path is None:
+        raise ValueError("a file message source needs a path")
+    if format != "parquet":
+        reader = spark.readStream.schema(ENVELOPE).format(format)
+        for k, v in options.items():
+            reader = reader.option(k, v)
+        return reader.load(path)
+    return stream_path(spark, path, ENVELOPE, **options)
+
+
+def publish_messages(messages, format: str = "parquet", path: str | None = None,
+                     options: dict[str, str] | None = None) -> None:
+    """Write encoded messages to a broker (``format='kafka'``, topic in options) or to files."""
+    writer = messages.write
+    for k, v in (options or {}).items():
+        writer = writer.option(k, v)
+    if format == "kafka":
+        writer.format("kafka").save()
+    else:
+        writer.mode("errorifexists").format(format).save(path)

@@ -51,18 +51,26 @@ def _ddl(schema: StructType) -> str:
 
 
 def create_layers(spark: SparkSession, location: str | None = None) -> None:
-    """Create the four databases and tables only if missing (Parquet tables)."""
+    """Create the four databases and tables only if missing (Parquet tables).
+
+    With ``location`` every table lives at ``<location>/<db>.db/<table>`` as
+    an external table, so a new session finds the tables an earlier one
+    wrote instead of failing on their folders.
+    """
     for db in ("bronze", "silver", "gold", "reference"):
         where = f" LOCATION '{location.rstrip('/')}/{db}.db'" if location else ""
         spark.sql(f"CREATE DATABASE IF NOT EXISTS {db}{where}")
     for table, (comment, schema) in LAYER_TABLES.items():
-        spark.sql(f"CREATE TABLE IF NOT EXISTS {table} ({_ddl(schema)}) USING parquet "
+        db, name = table.split(".")
+        where = f" LOCATION '{location.rstrip('/')}/{db}.db/{name}'" if location else ""
+        spark.sql(f"CREATE TABLE IF NOT EXISTS {table} ({_ddl(schema)}) USING parquet{where} "
                   f"COMMENT '{comment}'")
 
 
-def load_dimension_table(spark: SparkSession, dim: DataFrame,
-                         table: str = "reference.vehicle_dimension") -> None:
-    """Replace the dimension table whole with ``dim``'s rows."""
+def load_dimension_table(spark: SparkSession, dim, table: str = "reference.vehicle_dimension") -> None:
+    """Replace the dimension table whole with ``dim``'s rows (a DataFrame or a list of tuples)."""
+    if not isinstance(dim, DataFrame):
+        dim = spark.createDataFrame(list(dim), DIMENSION)
     ordered, _ = enforce_schema(dim, DIMENSION)
     ordered.write.insertInto(table, overwrite=True)
 

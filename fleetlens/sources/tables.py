@@ -42,3 +42,13 @@ def stream_table(spark: SparkSession, tables_dir: str, name: str, schema: Struct
                  **options: str) -> DataFrame:
     """Incremental read of an append-only table of the folder."""
     return stream_path(spark, table_path(tables_dir, name), schema, **options)
+
+
+def table_stream_source(spark: SparkSession, table: str, schema: StructType, **options: str) -> DataFrame:
+    """Incremental read of an append-only table, by catalog name or by folder path."""
+    if "/" not in table and ":" not in table:
+        reader = spark.readStream
+        for k, v in options.items():
+            reader = reader.option(k, v)
+        return reader.table(table)
+    return stream_path(spark, table, schema, **options)

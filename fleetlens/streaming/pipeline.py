@@ -154,3 +154,17 @@ def stream_status(spark: SparkSession, queries: dict[str, StreamingQuery]) -> Da
     schema = ("name string, id string, run_id string, message string, is_data_available boolean, "
               "is_trigger_active boolean, last_batch_input_rows bigint")
     return spark.createDataFrame(rows, schema)
+
+
+def watermark_drops(spark: SparkSession, query: StreamingQuery) -> DataFrame:
+    """Per recent micro-batch of a stateful stream: its watermark and rows dropped as late.
+
+    Spark counts the dropped rows after partial aggregation, so the number can
+    be below the number of late events; ``plans.audits.late_event_drop`` lists
+    the events themselves.
+    """
+    rows = []
+    for p in query.recentProgress:
+        dropped = sum(int(op.get("numRowsDroppedByWatermark", 0)) for op in p.get("stateOperators", []))
+        rows.append((int(p["batchId"]), p.get("eventTime", {}).get("watermark"), int(p["numInputRows"]), dropped))
+    return spark.createDataFrame(rows, "batch_id bigint, watermark string, input_rows bigint, dropped_rows bigint")

@@ -7,9 +7,11 @@ from pyspark.sql.streaming import StreamingQuery
 
 from fleetlens.operators.ingest import bronze_rows, rejected_messages
 from fleetlens.operators.windows import silver_rows, threshold_silver_rows
-from fleetlens.schemas import BRONZE, ENVELOPE, REJECTS, SILVER
+from fleetlens.schemas import BRONZE, REJECTS, SILVER
 from fleetlens.sources.layers import enforce_schema
-from fleetlens.sources.tables import stream_path
+from fleetlens.sources.dimension import dimension_scan
+from fleetlens.sources.envelope import envelope_source
+from fleetlens.sources.tables import table_stream_source
 
 SERVICE_TRIGGER = {"processingTime": "30 seconds"}
 BACKFILL_TRIGGER = {"availableNow": True}
@@ -17,11 +19,16 @@ BACKFILL_TRIGGER = {"availableNow": True}
 
 def append_sink(stream: DataFrame, target: str, checkpoint: str, trigger: dict,
                 name: str | None = None) -> StreamingQuery:
-    """Append each micro-batch to a Parquet table folder exactly once."""
+    """Append each micro-batch to a Parquet table exactly once.
+
+    ``target`` is a folder path, or a catalog table name (``db.table``).
+    """
     w = (stream.writeStream.outputMode("append").format("parquet")
                .option("checkpointLocation", checkpoint).trigger(**trigger))
     if name:
         w = w.queryName(name)
+    if "/" not in target and ":" not in target:
+        return w.toTable(target)
     return w.start(target)
 
 
@@ -29,7 +36,7 @@ def start_bronze(spark: SparkSession, source: str, target: str, checkpoint: str,
                  trigger: dict = SERVICE_TRIGGER, name: str | None = "bronze",
                  **source_options: str) -> StreamingQuery:
     """Broker messages (a folder of envelope files) to the bronze table."""
-    envelope = stream_path(spark, source, ENVELOPE, **source_options)
+    envelope = envelope_source(spark, "parquet", source, source_options)
     rows, _ = enforce_schema(bronze_rows(envelope), BRONZE)
     return append_sink(rows, target, checkpoint, trigger, name)
 
@@ -37,7 +44,7 @@ def start_bronze(spark: SparkSession, source: str, target: str, checkpoint: str,
 def start_rejects(spark: SparkSession, source: str, target: str, checkpoint: str,
                   trigger: dict = SERVICE_TRIGGER, name: str | None = "bronze_rejects") -> StreamingQuery:
     """The messages bronze drops, with the reason, to a quarantine table beside bronze."""
-    envelope = stream_path(spark, source, ENVELOPE)
+    envelope = envelope_source(spark, "parquet", source)
     rows, _ = enforce_schema(rejected_messages(envelope), REJECTS)
     return append_sink(rows, target, checkpoint, trigger, name)
 
@@ -55,10 +62,9 @@ def start_silver(spark: SparkSession, bronze: str, dim: DataFrame, target: str,
     """
     from fleetlens.operators.joins import fits_broadcast
 
-    events = stream_path(spark, bronze, BRONZE, **source_options).withWatermark("event_time", delay)
+    events = table_stream_source(spark, bronze, BRONZE, **source_options).withWatermark("event_time", delay)
     if bounds is None:
-        dim_cached = dim.select("vehicle_id", "driver_name", "route_id", "route_name", "vehicle_type",
-                                "max_speed_kmh", "home_depot").cache()
+        dim_cached = dimension_scan(dim)
         rows = silver_rows(events, dim_cached, size, slide, broadcast_ok=fits_broadcast(dim_cached))
     else:
         dim_cached, bounds_cached = dim.cache(), bounds.cache()
