@@ -125,3 +125,23 @@ def threshold_silver_rows(events: DataFrame, dim: DataFrame, bounds: DataFrame,
     stamped = (speed_utilization(stats)
                .withColumn("ingestion_time", now if now is not None else F.current_timestamp()))
     return stamped.select(*names(SILVER))
+
+
+def latest_window_stats(events: DataFrame, size: str = "1 minute") -> DataFrame:
+    """Statistics of each vehicle's newest window only (one row per vehicle).
+
+    The newest window of a vehicle is the one holding its greatest event
+    time, so a hash aggregate finds it and only the rows inside it reach
+    the window aggregation, instead of aggregating every window of the
+    whole history and discarding all but one.  When several routes share
+    that window, the smallest route_id wins, nulls last.
+    """
+    from fleetlens.operators.alerts import latest_per_vehicle
+
+    timed = events.where(F.col("event_time").isNotNull())
+    newest = (timed.groupBy("vehicle_id").agg(F.max("event_time").alias("_newest"))
+                   .select("vehicle_id", F.window("_newest", size).start.alias("_latest_start")))
+    inside = (timed.join(newest, "vehicle_id")
+                   .where(F.window("event_time", size).start == F.col("_latest_start"))
+                   .drop("_latest_start"))
+    return latest_per_vehicle(window_stats(inside, size))

@@ -27,7 +27,7 @@ from fleetlens.operators.rules import (
     window_escalation,
     with_dimension,
 )
-from fleetlens.operators.sequences import previous_non_null, running_max_before
+from fleetlens.operators.sequences import previous_non_null, previous_non_nulls, running_max_before
 from fleetlens.operators.windows import anomaly_flag
 
 # Offsets per scan range of the offset audit.
@@ -182,55 +182,66 @@ def unmatched_vehicles(bronze: DataFrame, dim: DataFrame, dim_ok: bool | None =
     return join_small(per, known, "vehicle_id", "left_anti", checked=dim_ok)
 
 
+def _rule_rows(agg: DataFrame, rules: list[str]) -> DataFrame:
+    """Turn a one-row aggregate with ``<rule>_checked`` / ``<rule>_violations`` into rule rows."""
+    structs = [F.struct(F.lit(r).alias("rule"), F.col(f"{r}_checked").cast("bigint").alias("checked"),
+                        F.col(f"{r}_violations").cast("bigint").alias("violations")) for r in rules]
+    return agg.select(F.inline(F.array(*structs)))
+
+
 def telemetry_quality(bronze: DataFrame, dim: DataFrame, bounds: DataFrame,
                       dim_ok: bool | None = None, bounds_ok: bool | None = None) -> DataFrame:
-    """Rows checked and violations for each telemetry rule, one row per rule."""
+    """Rows checked and violations for each telemetry rule, one row per rule.
+
+    Two passes: bronze joined with a one-row-per-vehicle dimension summary
+    and the route boxes, and one bucketed scan of the readings for the
+    odometer and fuel sequences.  Rules that count per dimension row count
+    through the summary's arrays instead of multiplying the rows.
+    """
     payload = ["vehicle_id", "event_time", "lat", "lon", "speed_kmh", "fuel_pct", "engine_temp_c",
                "odometer_km", "alert_type", "route_id"]
     any_null = None
     for c in payload:
         any_null = F.col(c).isNull() if any_null is None else any_null | F.col(c).isNull()
-    fuel = F.col("fuel_pct")
-    basic = bronze.agg(
-        F.count(F.lit(1)).alias("m_checked"), F.count_if(any_null).alias("m_viol"),
-        F.count_if(fuel.isNotNull()).alias("f_checked"),
-        F.count_if(fuel.isNotNull() & ((fuel < 0) | (fuel > 100))).alias("f_viol"))
-    rules = [
-        basic.select(F.lit("missing_field").alias("rule"), F.col("m_checked").alias("checked"),
-                     F.col("m_viol").alias("violations")),
-        basic.select(F.lit("fuel_out_of_range").alias("rule"), F.col("f_checked").alias("checked"),
-                     F.col("f_viol").alias("violations")),
-    ]
-    known = dim.select("vehicle_id").distinct()
-    route_rows = join_small(bronze.where(F.col("route_id").isNotNull()), known, "vehicle_id", "left_semi",
-                            checked=dim_ok)
-    rm = route_mismatches(bronze, dim, dim_ok)
-    rules.append(route_rows.agg(F.count(F.lit(1)).alias("checked"))
-                 .crossJoin(rm.agg(F.coalesce(F.sum("events"), F.lit(0)).cast("bigint").alias("violations")))
-                 .select(F.lit("route_mismatch").alias("rule"), "checked", "violations"))
-    sb = speed_breach_candidates(bronze, dim, dim_ok)
-    rules.append(sb.agg(F.count(F.lit(1)).alias("checked"),
-                        F.count_if(~exceeds_pct(F.col("speed_kmh"), F.col("max_speed_kmh"),
-                                                SPEED_BREACH_ABOVE_PCT)).alias("violations"))
-                 .select(F.lit("false_speed_breach").alias("rule"), "checked", "violations"))
-    nc = normal_rule_checks(bronze, dim, bounds, dim_ok, bounds_ok)
-    brk = F.coalesce(F.col("over_speed"), F.lit(False)) | F.coalesce(F.col("outside_route"), F.lit(False))
-    rules.append(bronze.where(F.col("alert_type") == "normal").agg(F.count(F.lit(1)).alias("checked"))
-                 .crossJoin(nc.agg(F.count_if(brk).alias("violations")))
-                 .select(F.lit("normal_rule_break").alias("rule"), "checked", "violations"))
-    odo = readings(bronze, ["odometer_km"]).where(F.col("odometer_km").isNotNull())
-    rules.append(odo.agg(F.count(F.lit(1)).alias("checked"))
-                 .crossJoin(odometer_rollbacks(bronze).agg(F.count(F.lit(1)).alias("violations")))
-                 .select(F.lit("odometer_rollback").alias("rule"), "checked", "violations"))
-    fr = readings(bronze, ["fuel_pct", "alert_type"]).where(
-        (F.col("alert_type") == "normal") & F.col("fuel_pct").isNotNull())
-    rules.append(fr.agg(F.count(F.lit(1)).alias("checked"))
-                 .crossJoin(fuel_rises(bronze).agg(F.count(F.lit(1)).alias("violations")))
-                 .select(F.lit("fuel_rise").alias("rule"), "checked", "violations"))
-    out = rules[0]
-    for r in rules[1:]:
-        out = out.unionByName(r)
-    return out.select("rule", F.col("checked").cast("bigint"), F.col("violations").cast("bigint"))
+    summary = dim.groupBy(F.col("vehicle_id").alias("_dim_vehicle")).agg(
+        F.count(F.lit(1)).alias("_dim_rows"),
+        F.collect_list("max_speed_kmh").alias("_rated"),
+        F.collect_set("route_id").alias("_routes"))
+    rows = route_geofence(bronze, bounds, bounds_ok)
+    rows = join_small(rows, summary, rows["vehicle_id"] == summary["_dim_vehicle"], "left", checked=dim_ok)
+    has_dim = F.col("_dim_vehicle").isNotNull()
+    fuel, speed, label = F.col("fuel_pct"), F.col("speed_kmh"), F.col("alert_type")
+    outside = F.coalesce(F.col("outside_route"), F.lit(False))
+    breach = SPEED_BREACH_ABOVE_PCT
+    speed_rows = F.when((label == "speed_breach") & speed.isNotNull() & has_dim, F.size("_rated")).otherwise(0)
+    false_breaches = F.when((label == "speed_breach") & speed.isNotNull() & has_dim, F.size(F.filter(
+        "_rated", lambda r: ~(speed.cast("double") * 100.0 > r.cast("double") * float(breach))))).otherwise(0)
+    over = F.size(F.filter("_rated", lambda r: speed > r))
+    normal_breaks = F.when(label == "normal", F.when(~has_dim, outside.cast("int"))
+                           .when(outside, F.col("_dim_rows")).otherwise(over)).otherwise(0)
+    route_checked = has_dim & F.col("route_id").isNotNull()
+    first = rows.agg(
+        F.count(F.lit(1)).alias("missing_field_checked"),
+        F.count_if(any_null).alias("missing_field_violations"),
+        F.count_if(fuel.isNotNull()).alias("fuel_out_of_range_checked"),
+        F.count_if(fuel.isNotNull() & ((fuel < 0) | (fuel > 100))).alias("fuel_out_of_range_violations"),
+        F.count_if(route_checked).alias("route_mismatch_checked"),
+        F.count_if(route_checked & ~F.array_contains("_routes", F.col("route_id"))).alias("route_mismatch_violations"),
+        F.sum(speed_rows).alias("false_speed_breach_checked"),
+        F.sum(false_breaches).alias("false_speed_breach_violations"),
+        F.count_if(label == "normal").alias("normal_rule_break_checked"),
+        F.sum(normal_breaks).alias("normal_rule_break_violations"))
+    r = previous_non_nulls(readings(bronze, ["odometer_km", "fuel_pct", "alert_type"]), "vehicle_id",
+                           "event_time", _LINEAGE, {"odometer_km": "_prev_km", "fuel_pct": "_prev_fuel"})
+    normal_fuel = (F.col("alert_type") == "normal") & F.col("fuel_pct").isNotNull()
+    second = r.agg(
+        F.count_if(F.col("odometer_km").isNotNull()).alias("odometer_rollback_checked"),
+        F.count_if(F.col("odometer_km") < F.col("_prev_km")).alias("odometer_rollback_violations"),
+        F.count_if(normal_fuel).alias("fuel_rise_checked"),
+        F.count_if(normal_fuel & (F.col("fuel_pct") > F.col("_prev_fuel"))).alias("fuel_rise_violations"))
+    return _rule_rows(first, ["missing_field", "fuel_out_of_range", "route_mismatch", "false_speed_breach",
+                              "normal_rule_break"]).unionByName(
+        _rule_rows(second, ["odometer_rollback", "fuel_rise"]))
 
 
 def out_of_order_windows(feed: DataFrame) -> DataFrame:

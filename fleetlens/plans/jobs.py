@@ -18,7 +18,7 @@ from fleetlens.operators.ingest import payload_rows
 from fleetlens.operators.rules import route_geofence as geofence_op
 from fleetlens.operators.rules import threshold_alerts as threshold_op
 from fleetlens.operators.rules import window_escalation as escalation_op
-from fleetlens.operators.windows import enrich_vehicle, silver_rows, speed_utilization, window_stats
+from fleetlens.operators.windows import enrich_vehicle, latest_window_stats, silver_rows, speed_utilization
 from fleetlens.plans import audits, reports
 from fleetlens.plans.context import FleetTables
 from fleetlens.schemas import BRONZE, SILVER
@@ -272,7 +272,7 @@ def daily_vehicle_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
 def attention_now(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each vehicle's latest one-minute window, enriched, most severe first."""
     t = _t(spark, tables_dir)
-    latest = alert_ops.latest_per_vehicle(window_stats(t.bronze(), "1 minute"))
+    latest = latest_window_stats(t.bronze(), "1 minute")
     enriched = speed_utilization(enrich_vehicle(latest, t.dimension(), t.is_small("vehicle_reference")))
     return reports.attention_now(enriched)
 
