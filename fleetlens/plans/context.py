@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from fleetlens.operators.ingest import bronze_rows
 from fleetlens.operators.joins import fits_broadcast
 from fleetlens.schemas import DIMENSION, ENVELOPE, GOLD, ROUTE_BOUNDS, SILVER
-from fleetlens.sources.tables import read_table
+from fleetlens.sources.tables import read_table, spread
 from fleetlens.sources.workspace import new_run_dir
 
 _LOCK = threading.Lock()
@@ -61,7 +61,7 @@ class FleetTables:
             path = _BRONZE.get(key)
             if path is None:
                 path = new_run_dir(self.spark, "bronze") + "/raw_telemetry"
-                bronze_rows(self.messages()).write.mode("errorifexists").parquet(path)
+                bronze_rows(spread(self.messages())).write.mode("errorifexists").parquet(path)
                 _BRONZE[key] = path
         from fleetlens.schemas import BRONZE
         return self.spark.read.schema(BRONZE).parquet(path)

@@ -52,3 +52,16 @@ def table_stream_source(spark: SparkSession, table: str, schema: StructType, **o
             reader = reader.option(k, v)
         return reader.table(table)
     return stream_path(spark, table, schema, **options)
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Round-robin ``df`` over the default parallelism when its scan yields fewer splits.
+
+    A source of few large files (or one row group) would otherwise parse in
+    a handful of tasks; a large source already has many more splits than
+    cores and is returned unchanged, without a shuffle.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
