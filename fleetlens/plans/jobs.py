@@ -20,6 +20,7 @@ from fleetlens.operators.rules import threshold_alerts as threshold_op
 from fleetlens.operators.rules import window_escalation as escalation_op
 from fleetlens.operators.windows import enrich_vehicle, latest_window_stats, silver_rows, speed_utilization
 from fleetlens.plans import audits, reports
+from fleetlens.plans import trips as trips_plan
 from fleetlens.plans.context import FleetTables
 from fleetlens.schemas import BRONZE, SILVER
 from fleetlens.sources import dimension as dimension_src
@@ -253,6 +254,12 @@ def layer_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return out
 
 
+def sla_breach_prediction(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Open trips at the latest event time, predicted to miss their route's usual deadline or not."""
+    t = _t(spark, tables_dir)
+    return trips_plan.sla_breach_prediction(t.bronze(), t.dimension(), dim_ok=t.is_small("vehicle_reference"))
+
+
 # ---------------------------------------------------------------- windows in batch
 
 def silver_backfill(spark: SparkSession, tables_dir: str) -> DataFrame:
