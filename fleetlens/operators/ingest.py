@@ -20,16 +20,44 @@ _PAYLOAD_COL = "_payload"
 _TEXT_COL = "_value_text"
 
 
+# Parsed text of a non-string JSON value: a number, a boolean, an object or an array.
+_CONVERTED_TEXT = r"^(-?[0-9]|\{|\[|true$|false$)"
+
+
+def _strict_string(text: Column, parsed: Column, field: str) -> Column:
+    """``parsed`` unless the raw JSON gives ``field`` a non-string value.
+
+    ``from_json`` reads any JSON value into a string field as its text.
+    Only values that look converted are checked against the raw text, so
+    ordinary messages pay one short regular expression per field.
+    """
+    wrong_type = text.rlike(f'"{field}"\\s*:\\s*[-0-9tf\\[{{]')
+    return F.when(parsed.rlike(_CONVERTED_TEXT) & wrong_type, F.lit(None).cast("string")).otherwise(parsed)
+
+
 def parse_payload(envelope: DataFrame) -> DataFrame:
     """Decode ``value`` as UTF-8 and parse it against the payload schema.
 
     Fields are read by name; a missing field, a JSON null or a value of the
     wrong type gives null for that field only, and extra fields are ignored.
-    Adds ``_value_text`` and the struct ``_payload``.
+    A non-string timestamp never passes the ISO-8601 test, so only the
+    other text fields need the strict check.  Adds ``_value_text`` and the
+    struct ``_payload``.
     """
-    text = F.col("value").cast("string")
-    return envelope.withColumn(_TEXT_COL, text).withColumn(
-        _PAYLOAD_COL, F.from_json(F.col(_TEXT_COL), PAYLOAD))
+    text = F.col(_TEXT_COL)
+    raw = F.col("_raw_payload")
+    fields = []
+    for f in PAYLOAD.fields:
+        value = raw[f.name]
+        if f.name in ("vehicle_id", "event_type", "route_id"):
+            value = _strict_string(text, value, f.name)
+        fields.append(value.alias(f.name))
+    # Parsing inside a one-element generator keeps later filters on parsed
+    # fields above it; pushed below a projection they would parse twice.
+    with_text = envelope.withColumn(_TEXT_COL, F.col("value").cast("string"))
+    parsed = with_text.select("*", F.explode(F.array(F.from_json(text, PAYLOAD))).alias("_raw_payload"))
+    return (parsed.withColumn(_PAYLOAD_COL, F.when(raw.isNotNull(), F.struct(*fields)))
+                  .drop("_raw_payload"))
 
 
 def attach_lineage(df: DataFrame) -> DataFrame:

@@ -90,3 +90,16 @@ def test_encode_then_parse_round_trips(spark):
     assert any('"timestamp":"2024-01-01T00:00:10+00:00"' in t for t in texts)
     assert any('"timestamp":"2024-01-01T00:00:10.250000+00:00"' in t for t in texts)
     assert any('"lat":null' in t for t in texts)
+
+
+def test_non_string_values_of_text_fields_are_null(spark):
+    # Made-up payloads with numbers, booleans and objects where text belongs.
+    rows = bronze_rows(envelope(spark, [
+        {**GOOD, "route_id": 101},
+        {**GOOD, "event_type": {"kind": "normal"}},
+        {**GOOD, "event_type": True, "route_id": "101"},
+        {**GOOD, "vehicle_id": 7},
+    ])).orderBy("kafka_offset").collect()
+    assert [(r.route_id, r.alert_type) for r in rows] == [(None, "normal"), ("R101", None), ("101", None)]
+    rejects = rejected_messages(envelope(spark, [{**GOOD, "vehicle_id": 7}])).collect()
+    assert [r.reason for r in rejects] == ["missing_vehicle_id"]
