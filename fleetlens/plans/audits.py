@@ -27,7 +27,7 @@ from fleetlens.operators.rules import (
     window_escalation,
     with_dimension,
 )
-from fleetlens.operators.sequences import previous_non_null, previous_non_nulls, running_max_before
+from fleetlens.operators.sequences import previous_non_nulls, running_max_before
 from fleetlens.operators.windows import anomaly_flag
 
 # Offsets per scan range of the offset audit.
@@ -106,24 +106,27 @@ def ingest_lag_percentiles(bronze: DataFrame, bucket_seconds: int = 3600,
 
 
 def readings(bronze: DataFrame, cols: list[str]) -> DataFrame:
-    """A vehicle's readings: rows with a time, copies at one (time, partition, offset) once."""
+    """Rows with a time; copies at one (time, partition, offset) are dropped by the scans."""
     keys = ["vehicle_id", "event_time"] + _LINEAGE
-    return (bronze.where(F.col("event_time").isNotNull()).select(*keys, *cols)
-                  .dropDuplicates(keys))
+    return bronze.where(F.col("event_time").isNotNull()).select(*keys, *cols)
+
+
+def previous_readings(bronze: DataFrame, cols: list[str], values: dict[str, str]) -> DataFrame:
+    """Each distinct reading of a vehicle with the previous non-null values of ``values``."""
+    return previous_non_nulls(readings(bronze, cols), "vehicle_id", "event_time", _LINEAGE, values,
+                              drop_repeats=True)
 
 
 def odometer_rollbacks(bronze: DataFrame) -> DataFrame:
     """Readings whose odometer is below the vehicle's previous odometer reading."""
-    r = previous_non_null(readings(bronze, ["odometer_km"]), "vehicle_id", "event_time", _LINEAGE,
-                          "odometer_km", "previous_km")
+    r = previous_readings(bronze, ["odometer_km"], {"odometer_km": "previous_km"})
     return (r.where(F.col("odometer_km") < F.col("previous_km"))
              .select("vehicle_id", "event_time", *_LINEAGE, "previous_km", "odometer_km"))
 
 
 def fuel_rises(bronze: DataFrame) -> DataFrame:
     """Normal readings whose fuel is above the vehicle's previous fuel reading."""
-    r = previous_non_null(readings(bronze, ["fuel_pct", "alert_type"]), "vehicle_id", "event_time",
-                          _LINEAGE, "fuel_pct", "previous_fuel_pct")
+    r = previous_readings(bronze, ["fuel_pct", "alert_type"], {"fuel_pct": "previous_fuel_pct"})
     return (r.where((F.col("alert_type") == "normal") & (F.col("fuel_pct") > F.col("previous_fuel_pct")))
              .select("vehicle_id", "event_time", *_LINEAGE, "previous_fuel_pct", "fuel_pct"))
 
@@ -231,8 +234,8 @@ def telemetry_quality(bronze: DataFrame, dim: DataFrame, bounds: DataFrame,
         F.sum(false_breaches).alias("false_speed_breach_violations"),
         F.count_if(label == "normal").alias("normal_rule_break_checked"),
         F.sum(normal_breaks).alias("normal_rule_break_violations"))
-    r = previous_non_nulls(readings(bronze, ["odometer_km", "fuel_pct", "alert_type"]), "vehicle_id",
-                           "event_time", _LINEAGE, {"odometer_km": "_prev_km", "fuel_pct": "_prev_fuel"})
+    r = previous_readings(bronze, ["odometer_km", "fuel_pct", "alert_type"],
+                          {"odometer_km": "_prev_km", "fuel_pct": "_prev_fuel"})
     normal_fuel = (F.col("alert_type") == "normal") & F.col("fuel_pct").isNotNull()
     second = r.agg(
         F.count_if(F.col("odometer_km").isNotNull()).alias("odometer_rollback_checked"),

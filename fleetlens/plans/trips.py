@@ -31,9 +31,9 @@ _ORDER = ["kafka_partition", "kafka_offset"]
 def trips(bronze: DataFrame, gap_minutes: int = 20) -> DataFrame:
     """One row per trip: start, last reading, readings, and first and last odometer."""
     keys = TRIP_KEYS + ["event_time"] + _ORDER
-    readings = (bronze.where(F.col("event_time").isNotNull())
-                      .select(*keys, "odometer_km").dropDuplicates(keys))
-    prev = previous_non_nulls(readings, TRIP_KEYS, "event_time", _ORDER, {"event_time": "_prev_time"})
+    readings = bronze.where(F.col("event_time").isNotNull()).select(*keys, "odometer_km")
+    prev = previous_non_nulls(readings, TRIP_KEYS, "event_time", _ORDER, {"event_time": "_prev_time"},
+                              drop_repeats=True)
     gap = F.lit(gap_minutes * 60.0)
     starts = prev.withColumn(
         "_start_mark", F.when(F.col("_prev_time").isNull()
