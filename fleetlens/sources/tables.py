@@ -65,3 +65,29 @@ def spread(df: DataFrame) -> DataFrame:
     if df.rdd.getNumPartitions() < cores:
         return df.repartition(cores)
     return df
+
+
+def estimated_splits(spark: SparkSession, path: str) -> int:
+    """Scan splits a file source at ``path`` yields now: files, or bytes over the split size."""
+    from fleetlens.sources.workspace import _fs, data_files
+
+    fs, p = _fs(spark, path)
+    if fs.exists(p) and fs.getFileStatus(p).isFile():
+        files = [(path, int(fs.getFileStatus(p).getLen()))]
+    else:
+        files = data_files(spark, path)
+    split = int(spark._jsparkSession.sessionState().conf().filesMaxPartitionBytes())
+    total = sum(size for _, size in files)
+    return max(len(files), -(-total // split) if split else len(files))
+
+
+def spread_stream(spark: SparkSession, stream: DataFrame, path: str) -> DataFrame:
+    """Round-robin a file stream over the cores when its source holds fewer splits than cores.
+
+    A broker source splits offset ranges itself (Kafka's ``minPartitions``);
+    a folder of many files already yields many tasks and is left alone.
+    """
+    cores = spark.sparkContext.defaultParallelism
+    if estimated_splits(spark, path) < cores:
+        return stream.repartition(cores)
+    return stream

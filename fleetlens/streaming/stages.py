@@ -11,7 +11,7 @@ from fleetlens.schemas import BRONZE, REJECTS, SILVER
 from fleetlens.sources.layers import enforce_schema
 from fleetlens.sources.dimension import dimension_scan
 from fleetlens.sources.envelope import envelope_source
-from fleetlens.sources.tables import table_stream_source
+from fleetlens.sources.tables import spread_stream, table_stream_source
 
 SERVICE_TRIGGER = {"processingTime": "30 seconds"}
 BACKFILL_TRIGGER = {"availableNow": True}
@@ -36,7 +36,7 @@ def start_bronze(spark: SparkSession, source: str, target: str, checkpoint: str,
                  trigger: dict = SERVICE_TRIGGER, name: str | None = "bronze",
                  **source_options: str) -> StreamingQuery:
     """Broker messages (a folder of envelope files) to the bronze table."""
-    envelope = envelope_source(spark, "parquet", source, source_options)
+    envelope = spread_stream(spark, envelope_source(spark, "parquet", source, source_options), source)
     rows, _ = enforce_schema(bronze_rows(envelope), BRONZE)
     return append_sink(rows, target, checkpoint, trigger, name)
 
@@ -44,7 +44,7 @@ def start_bronze(spark: SparkSession, source: str, target: str, checkpoint: str,
 def start_rejects(spark: SparkSession, source: str, target: str, checkpoint: str,
                   trigger: dict = SERVICE_TRIGGER, name: str | None = "bronze_rejects") -> StreamingQuery:
     """The messages bronze drops, with the reason, to a quarantine table beside bronze."""
-    envelope = envelope_source(spark, "parquet", source)
+    envelope = spread_stream(spark, envelope_source(spark, "parquet", source), source)
     rows, _ = enforce_schema(rejected_messages(envelope), REJECTS)
     return append_sink(rows, target, checkpoint, trigger, name)
 
