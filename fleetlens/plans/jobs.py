@@ -222,7 +222,13 @@ def telemetry_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def late_event_drop(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return audits.late_event_drop(_t(spark, tables_dir).bronze())
+    """Rows dropped as late; the per-micro-batch counts are written to ``<run>/dropped_per_batch``."""
+    root = new_run_dir(spark, "late_event_drop")
+    dropped = audits.late_event_drop(_t(spark, tables_dir).bronze())
+    dropped.write.parquet(f"{root}/dropped_rows")
+    written = spark.read.parquet(f"{root}/dropped_rows")
+    audits.late_drop_counts(written).write.parquet(f"{root}/dropped_per_batch")
+    return written
 
 
 def route_geofence(spark: SparkSession, tables_dir: str) -> DataFrame:
