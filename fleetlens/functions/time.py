@@ -32,9 +32,22 @@ def seconds_between(later: Column, earlier: Column) -> Column:
 
 
 def iso_utc_text(ts: Column) -> Column:
-    """``yyyy-MM-ddTHH:mm:ss[.ffffff]+00:00`` in UTC; the fraction only when non-zero."""
-    utc = F.to_utc_timestamp(ts, F.current_timezone())
-    whole = F.date_format(utc, "yyyy-MM-dd'T'HH:mm:ss")
-    frac = F.date_format(utc, ".SSSSSS")
-    has_frac = F.pmod(F.unix_micros(ts), F.lit(1_000_000)) != 0
-    return F.concat(whole, F.when(has_frac, frac).otherwise(F.lit("")), F.lit("+00:00"))
+    """``yyyy-MM-ddTHH:mm:ss[.ffffff]+00:00`` in UTC; the fraction only when non-zero.
+
+    Built from epoch microseconds (calendar day plus time of day), so no
+    session time zone, daylight-saving gap or repeated hour is involved.
+    """
+    micros = F.unix_micros(ts)
+    day = F.floor(micros / F.lit(86_400_000_000)).cast("int")
+    in_day = micros - day.cast("bigint") * F.lit(86_400_000_000)
+    secs = F.floor(in_day / F.lit(1_000_000)).cast("bigint")
+    frac = in_day - secs * F.lit(1_000_000)
+
+    def two(c: Column) -> Column:
+        return F.lpad(c.cast("string"), 2, "0")
+
+    clock = F.concat_ws(":", two(F.floor(secs / 3600)), two(F.floor(F.pmod(secs, F.lit(3600)) / 60)),
+                        two(F.pmod(secs, F.lit(60))))
+    fraction = F.when(frac != 0, F.concat(F.lit("."), F.lpad(frac.cast("string"), 6, "0"))).otherwise(F.lit(""))
+    return F.when(ts.isNotNull(), F.concat(F.date_from_unix_date(day).cast("string"), F.lit("T"), clock,
+                                           fraction, F.lit("+00:00")))

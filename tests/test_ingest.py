@@ -103,3 +103,24 @@ def test_non_string_values_of_text_fields_are_null(spark):
     assert [(r.route_id, r.alert_type) for r in rows] == [(None, "normal"), ("R101", None), ("101", None)]
     rejects = rejected_messages(envelope(spark, [{**GOOD, "vehicle_id": 7}])).collect()
     assert [r.reason for r in rejects] == ["missing_vehicle_id"]
+
+
+def test_encoded_time_is_utc_in_any_session_zone(spark):
+    values = [{**GOOD, "timestamp": t} for t in
+              ["2024-10-27T00:30:00.000001Z", "2024-10-27T01:30:00Z", "2024-03-31T01:30:00.5+00:00"]]
+    expected = {"2024-10-27T00:30:00.000001+00:00", "2024-10-27T01:30:00+00:00",
+                "2024-03-31T01:30:00.500000+00:00"}
+    for zone in ("Europe/Berlin", "America/Los_Angeles", "UTC"):
+        spark.conf.set("spark.sql.session.timeZone", zone)
+        try:
+            enc = encode_envelope(bronze_rows(envelope(spark, values)))
+            got = {json_time(r.value) for r in enc.collect()}
+        finally:
+            spark.conf.set("spark.sql.session.timeZone", "UTC")
+        assert got == expected, zone
+
+
+def json_time(value: bytes) -> str:
+    import json
+
+    return json.loads(value.decode())["timestamp"]
