@@ -260,6 +260,15 @@ def layer_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return out
 
 
+def vehicle_trips(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Trips: runs of a vehicle's readings on one route without a gap above 20 minutes."""
+    t = trips_plan.trips(_t(spark, tables_dir).bronze())
+    return t.select(*trips_plan.TRIP_KEYS, "trip_start", "last_reading", "readings",
+                    F.round((F.unix_micros("last_reading") - F.unix_micros("trip_start")) / F.lit(60_000_000.0), 3)
+                    .alias("duration_min"),
+                    (F.col("last_odometer_km") - F.col("first_odometer_km")).cast("double").alias("distance_km"))
+
+
 def sla_breach_prediction(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Open trips at the latest event time, predicted to miss their route's usual deadline or not."""
     t = _t(spark, tables_dir)
