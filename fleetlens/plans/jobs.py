@@ -272,7 +272,10 @@ def vehicle_trips(spark: SparkSession, tables_dir: str) -> DataFrame:
 def sla_breach_prediction(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Open trips at the latest event time, predicted to miss their route's usual deadline or not."""
     t = _t(spark, tables_dir)
-    return trips_plan.sla_breach_prediction(t.bronze(), t.dimension(), dim_ok=t.is_small("vehicle_reference"))
+    path = new_run_dir(spark, "sla_breach_prediction") + "/trips"
+    trips_plan.trips(t.bronze()).write.parquet(path)
+    return trips_plan.sla_breach_prediction(t.bronze(), t.dimension(), dim_ok=t.is_small("vehicle_reference"),
+                                            trip_table=spark.read.parquet(path))
 
 
 # ---------------------------------------------------------------- windows in batch

@@ -33,14 +33,14 @@ def trips(bronze: DataFrame, gap_minutes: int = 20) -> DataFrame:
     keys = TRIP_KEYS + ["event_time"] + _ORDER
     readings = bronze.where(F.col("event_time").isNotNull()).select(*keys, "odometer_km")
     prev = previous_non_nulls(readings, TRIP_KEYS, "event_time", _ORDER, {"event_time": "_prev_time"},
-                              drop_repeats=True)
+                              drop_repeats=True, keep_bucket=True)
     gap = F.lit(gap_minutes * 60.0)
     starts = prev.withColumn(
         "_start_mark", F.when(F.col("_prev_time").isNull()
                               | (seconds_between(F.col("event_time"), F.col("_prev_time")) > gap),
                               F.col("event_time")))
     marked = previous_non_nulls(starts, TRIP_KEYS, "event_time", _ORDER, {"_start_mark": "_prev_start"})
-    marked = marked.withColumn("trip_start", F.coalesce("_start_mark", "_prev_start"))
+    marked = marked.withColumn("trip_start", F.coalesce("_start_mark", "_prev_start")).drop("_bucket", "_seq_key")
     odo_order = F.when(F.col("odometer_km").isNotNull(), F.struct("event_time", *_ORDER))
     return marked.groupBy(*TRIP_KEYS, "trip_start").agg(
         F.max("event_time").alias("last_reading"),
@@ -67,22 +67,27 @@ def route_norms(closed: DataFrame, min_trips: int = 5) -> DataFrame:
 
 def sla_breach_prediction(bronze: DataFrame, dim: DataFrame, as_of: dt.datetime | None = None,
                           gap_minutes: int = 20, min_progress: float = 0.1,
-                          dim_ok: bool | None = None) -> DataFrame:
+                          dim_ok: bool | None = None, trip_table: DataFrame | None = None) -> DataFrame:
     """Open trips at ``as_of`` (default: the latest event time) with a breach prediction.
 
     ``progress`` is distance covered over the route's median trip distance
     (capped at 1); the projected duration is elapsed time over progress.
     Trips with less than ``min_progress`` or on routes without enough
-    history get a null prediction.
+    history get a null prediction.  ``trip_table`` passes trips already
+    computed (and written) from ``bronze``, which both the history and the
+    open trips read.
     """
+    all_trips = trip_table if trip_table is not None else trips(bronze, gap_minutes)
     if as_of is None:
-        as_of = bronze.agg(F.max("event_time")).first()[0]
+        as_of = all_trips.agg(F.max("last_reading")).first()[0]
     cutoff = F.lit(as_of).cast("timestamp") - F.expr(f"INTERVAL {gap_minutes} MINUTES")
-    t = _with_measures(trips(bronze, gap_minutes)).where(F.col("trip_start") <= F.lit(as_of).cast("timestamp"))
+    t = _with_measures(all_trips).where(F.col("trip_start") <= F.lit(as_of).cast("timestamp"))
     closed = t.where(F.col("last_reading") < cutoff)
     open_trips = t.where(F.col("last_reading") >= cutoff)
     norms = route_norms(closed)
-    j = join_small(open_trips, norms, "route_id", "left", checked=None)
+    # The norms are computed, one row per route: adaptive execution sees their
+    # real size and broadcasts them, without a count that would recompute the trips.
+    j = open_trips.join(norms, "route_id", "left")
     progress = F.least(F.try_divide(F.col("distance_km"), F.col("route_median_km")), F.lit(1.0))
     projected = F.when(progress >= min_progress, F.col("elapsed_min") / progress)
     drivers = dim.groupBy("vehicle_id").agg(F.min("driver_name").alias("driver_name"))
