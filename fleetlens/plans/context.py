@@ -54,6 +54,11 @@ class FleetTables:
             self._small[name] = fits_broadcast(frame)
         return self._small[name]
 
+    def bronze_path(self) -> str:
+        """Folder of the bronze layer table derived from the folder's messages (written once)."""
+        self.bronze()
+        return _BRONZE[(self.spark.sparkContext.applicationId, self.tables_dir)]
+
     def bronze(self) -> DataFrame:
         """Bronze rows of the folder's messages, written once per session and read back."""
         key = (self.spark.sparkContext.applicationId, self.tables_dir)

@@ -332,10 +332,11 @@ def bronze_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def _silver_stream(spark: SparkSession, tables_dir: str, job: str, slide: str | None = None,
                    size: str = "1 minute", threshold: bool = False) -> DataFrame:
+    """Stream the bronze layer table into closed windows, in one micro-batch, and read them back."""
+    t = _t(spark, tables_dir)
     chain = _chain(spark, tables_dir, job, threshold=threshold)
     p = chain.paths
-    start_bronze(spark, chain.messages, p.bronze, p.checkpoint("bronze"), BACKFILL_TRIGGER).awaitTermination()
-    start_silver(spark, p.bronze, chain.dim, p.silver, p.checkpoint("silver"), BACKFILL_TRIGGER,
+    start_silver(spark, t.bronze_path(), chain.dim, p.silver, p.checkpoint("silver"), BACKFILL_TRIGGER,
                  size=size, slide=slide, bounds=chain.bounds).awaitTermination()
     return chain.silver()
 
