@@ -7,9 +7,10 @@ Shapes used for scale:
   from a per-range summary.
 * resent payloads are found on (partition, 64-bit hash, length) first;
   only candidate rows carry their full bytes into the exact grouping.
-* per-vehicle "previous reading" scans use ``sequences.previous_non_null``,
+* per-vehicle "previous reading" scans use ``sequences.previous_non_nulls``,
   bucketed by hour, so a gateway sending a large share of all messages is
-  split across many tasks.
+  split across many tasks; repeated readings are dropped inside that scan
+  rather than by a separate de-duplication shuffle.
 * per-batch feed audits pre-aggregate to one row per (vehicle, batch)
   before any window over a vehicle.
 """

@@ -96,7 +96,8 @@ class AlertUpsert:
         rows, rejected = enforce_schema(batch_df, SILVER, key="vehicle_id")
         batch = rows.persist()
         try:
-            rejected.write.mode("overwrite").parquet(f"{self.gold}/_rejected/batch_id={batch_id}")
+            if not rejected.isEmpty():
+                rejected.write.mode("overwrite").parquet(f"{self.gold}/_rejected/batch_id={batch_id}")
             target = self._apply(batch, batch_id)
             if self.replay_check:
                 first = table_checksum(self.spark.read.parquet(target))
