@@ -8,6 +8,7 @@ from fleetlens.operators.ingest import bronze_rows, payload_rows, rejected_messa
 from fleetlens.sources.envelope import encode_envelope
 from tests.helpers import envelope, ts
 
+# A made-up valid payload for the tests.
 GOOD = {"vehicle_id": "VH1", "timestamp": "2024-01-01T00:00:10.250000+00:00", "lat": 12.5, "lon": 77.25,
         "speed_kmh": 60, "fuel_pct": 50.5, "engine_temp_c": 80.25, "odometer_km": 1000.5,
         "event_type": "normal", "route_id": "R101"}
