@@ -77,3 +77,14 @@ def test_stream_status_reports_three_streams(spark, sf0001):
     rows = {r["name"]: r for r in status.collect()}
     assert set(rows) == {"bronze", "silver", "gold"}
     assert all(r["id"] and r["run_id"] and r["message"] for r in rows.values())
+
+
+def test_threshold_chain_gold_is_latest_closed_threshold_window(spark, sf001, tables):
+    gold = jobs.threshold_fleet_chain(spark, sf001)
+    silver = _closed(threshold_silver_rows(tables.bronze(), tables.dimension(), tables.bounds()), tables.bronze())
+    latest = with_status(latest_per_vehicle(silver))
+    cols = ["vehicle_id", "alert_type", "severity", "alert_status", "avg_speed_kmh", "min_fuel_pct",
+            "anomaly_event_count", "window_start", "window_end"]
+    assert_same_rows(_rows(gold, cols), _rows(latest, cols), digits=9)
+    assert gold.where("alert_type NOT IN ('normal', 'engine_overheat', 'fuel_critical', 'speed_breach', "
+                      "'route_deviation', 'gps_signal_loss')").count() == 0
