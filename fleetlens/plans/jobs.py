@@ -50,78 +50,96 @@ def _t(spark: SparkSession, tables_dir: str) -> FleetTables:
 # ---------------------------------------------------------------- alert table reports
 
 def alert_board(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every vehicle's current alert with rounded metrics, most severe first."""
     return reports.alert_board(_t(spark, tables_dir).alerts())
 
 
 def alert_board_brief(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The alert board without temperature and update time, critical then medium first."""
     return reports.alert_board_brief(_t(spark, tables_dir).alerts())
 
 
 def alert_board_check(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Vehicle, driver, severity, type and status of every alert, critical and high first."""
     return reports.alert_board_check(_t(spark, tables_dir).alerts())
 
 
 def fleet_status(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Current alert, rounded metrics, rated speed and last position per vehicle, for the live map."""
     return reports.fleet_status(_t(spark, tables_dir).alerts())
 
 
 def fleet_kpis(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Fleet size, open alerts, critical alerts and the share of resolved vehicles."""
     return reports.fleet_kpis(_t(spark, tables_dir).alerts())
 
 
 def severity_share(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Vehicles and percentage per severity level."""
     return reports.severity_share(_t(spark, tables_dir).alerts())
 
 
 def route_risk(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Routes ranked by the total risk weight of their vehicles' current alerts."""
     return reports.route_risk(_t(spark, tables_dir).alerts())
 
 
 def top_risk_vehicles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten open alerts with the highest risk weight, then anomaly count."""
     return reports.top_risk_vehicles(_t(spark, tables_dir).alerts(), k=10)
 
 
 def fuel_critical_vehicles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Vehicles whose lowest fuel reading is below 15 percent, lowest first."""
     return reports.fuel_critical_vehicles(_t(spark, tables_dir).alerts(), below=15.0)
 
 
 # ---------------------------------------------------------------- window feed reports
 
 def recent_windows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten newest rows of the window feed."""
     return reports.recent_windows(_t(spark, tables_dir).feed(), k=10)
 
 
 def silver_label_distribution(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Window rows per last label and severity, largest first."""
     return reports.label_distribution(_t(spark, tables_dir).feed())
 
 
 def route_sla(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Share of clean windows per route in the hour before the report clock (later windows count too)."""
     return reports.route_sla(_t(spark, tables_dir).feed(), REPORT_NOW, REPORT_PERIOD)
 
 
 def speed_histogram(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Windows per bucket of speed as a share of rated speed, over the same period as route_sla."""
     return reports.speed_histogram(_t(spark, tables_dir).feed(), REPORT_NOW, REPORT_PERIOD)
 
 
 def window_escalation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Two-level escalation of every feed window from its worst readings."""
     e = escalation_op(_t(spark, tables_dir).feed())
     return e.select("vehicle_id", "route_id", "window_start", "window_end", "escalation_level",
                     "escalation_type")
 
 
 def latest_escalation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per vehicle: escalation of its latest window, the worst level reached and level counts."""
     return audits.latest_escalation(_t(spark, tables_dir).feed())
 
 
 def out_of_order_windows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Feed windows older than the vehicle's newest window of an earlier batch."""
     return audits.out_of_order_windows(_t(spark, tables_dir).feed())
 
 
 def multi_route_windows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """(vehicle, minute) pairs reported on more than one route."""
     return audits.multi_route_windows(_t(spark, tables_dir).feed())
 
 
 def status_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per feed batch: rows received, vehicles kept, and open and resolved winners."""
     return alert_ops.status_counts(_t(spark, tables_dir).feed())
 
 
@@ -144,22 +162,27 @@ def _gold_run(spark: SparkSession, tables_dir: str, job: str, **options) -> Data
 
 
 def gold_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The alert table after streaming the window feed into the stored alerts, batch by batch."""
     return _gold_run(spark, tables_dir, "gold_alerts")
 
 
 def gold_alerts_keep_raised(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The alert upsert that keeps an alert's first opening time while it stays open."""
     return _gold_run(spark, tables_dir, "gold_alerts_keep_raised", keep_raised=True)
 
 
 def gold_alerts_unguarded(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The alert upsert without the recency test: a late older window overwrites newer state."""
     return _gold_run(spark, tables_dir, "gold_alerts_unguarded", guarded=False)
 
 
 def gold_replay(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The alert upsert with every micro-batch applied twice, failing if the replay changes anything."""
     return _gold_run(spark, tables_dir, "gold_replay", replay_check=True)
 
 
 def alert_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Change feed between the stored alerts and the alerts after the upsert run."""
     before = _t(spark, tables_dir).alerts()
     return alert_ops.alert_changes(before, gold_alerts(spark, tables_dir))
 
@@ -167,55 +190,67 @@ def alert_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- bronze audits
 
 def bronze_label_distribution(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Bronze rows per sent label and severity, largest first."""
     return reports.label_distribution(_t(spark, tables_dir).bronze().select("alert_type", "severity"))
 
 
 def offset_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Missing offset runs and repeated offsets per broker partition in bronze."""
     return audits.offset_audit(_t(spark, tables_dir).bronze())
 
 
 def resent_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Payloads held at more than one offset of a partition (at-least-once duplicates)."""
     return audits.resent_messages(_t(spark, tables_dir).messages())
 
 
 def ingest_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per minute of broker time: throughput, anomaly share and event, broker and ingest lags."""
     return audits.ingest_metrics(_t(spark, tables_dir).bronze())
 
 
 def ingest_lag_percentiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Approximate median, 95th and 99th percentile of event-to-broker lag per hour."""
     return audits.ingest_lag_percentiles(_t(spark, tables_dir).bronze())
 
 
 def odometer_rollbacks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Readings whose odometer is below the vehicle's previous reading."""
     return audits.odometer_rollbacks(_t(spark, tables_dir).bronze())
 
 
 def fuel_rises(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Normal readings whose fuel is above the vehicle's previous reading."""
     return audits.fuel_rises(_t(spark, tables_dir).bronze())
 
 
 def route_mismatches(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Vehicles whose events name a route that none of their dimension rows lists."""
     t = _t(spark, tables_dir)
     return audits.route_mismatches(t.bronze(), t.dimension(), t.is_small("vehicle_reference"))
 
 
 def false_speed_breaches(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """speed_breach events not above 115 percent of the rated speed."""
     t = _t(spark, tables_dir)
     return audits.false_speed_breaches(t.bronze(), t.dimension(), t.is_small("vehicle_reference"))
 
 
 def normal_rule_breaks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Normal events above rated speed or outside their route box."""
     t = _t(spark, tables_dir)
     return audits.normal_rule_breaks(t.bronze(), t.dimension(), t.bounds(),
                                      t.is_small("vehicle_reference"), t.is_small("route_bounds"))
 
 
 def unmatched_vehicles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Vehicles that send telemetry but have no dimension row."""
     t = _t(spark, tables_dir)
     return audits.unmatched_vehicles(t.bronze(), t.dimension(), t.is_small("vehicle_reference"))
 
 
 def telemetry_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rows checked and violations for each telemetry rule."""
     t = _t(spark, tables_dir)
     return audits.telemetry_quality(t.bronze(), t.dimension(), t.bounds(),
                                     t.is_small("vehicle_reference"), t.is_small("route_bounds"))
@@ -232,6 +267,7 @@ def late_event_drop(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def route_geofence(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every bronze position flagged against its route's bounding box."""
     t = _t(spark, tables_dir)
     g = geofence_op(t.bronze(), t.bounds(), t.is_small("route_bounds"))
     return g.select("vehicle_id", "route_id", "event_time", "kafka_partition", "kafka_offset", "lat", "lon",
@@ -239,6 +275,7 @@ def route_geofence(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def threshold_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every bronze event labelled by the threshold rules, beside the label the device sent."""
     t = _t(spark, tables_dir)
     c = threshold_op(t.bronze(), t.dimension(), t.bounds(), dim_ok=t.is_small("vehicle_reference"),
                      bounds_ok=t.is_small("route_bounds"))
@@ -247,10 +284,12 @@ def threshold_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def label_rule_agreement(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How often the sent label agrees with the threshold label."""
     return audits.label_rule_agreement(threshold_alerts(spark, tables_dir))
 
 
 def layer_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Row counts of the bronze, silver, dimension and gold layers."""
     t = _t(spark, tables_dir)
     parts = [("bronze", t.bronze()), ("silver", t.feed()), ("dimension", t.dimension()), ("gold", t.alerts())]
     out = None
@@ -290,6 +329,7 @@ def silver_backfill(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def daily_vehicle_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One-day windows per vehicle and route over all bronze rows."""
     t = _t(spark, tables_dir)
     return silver_rows(t.bronze(), t.dimension(), "1 day", broadcast_ok=t.is_small("vehicle_reference"))
 
@@ -323,6 +363,7 @@ def bronze_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def bronze_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Messages the ingest drops, streamed into the quarantine table with the reason."""
     chain = _chain(spark, tables_dir, "bronze_rejects", quarantine=True)
     p = chain.paths
     start_rejects(spark, chain.messages, p.rejects, p.checkpoint("bronze_rejects"),
@@ -342,24 +383,29 @@ def _silver_stream(spark: SparkSession, tables_dir: str, job: str, slide: str |
 
 
 def silver_windows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Bronze streamed into closed one-minute windows under a one-minute watermark, enriched."""
     return _silver_stream(spark, tables_dir, "silver_windows")
 
 
 def sliding_window_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Five-minute windows sliding by one minute, emitted when closed."""
     return _silver_stream(spark, tables_dir, "sliding_window_stats", size="5 minutes", slide="1 minute")
 
 
 def threshold_silver_windows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The silver windows with labels derived from readings by the threshold rules."""
     return _silver_stream(spark, tables_dir, "threshold_silver_windows", threshold=True)
 
 
 def fleet_stream_chain(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Bronze, silver and gold streams run to completion; the resulting alert table."""
     chain = _chain(spark, tables_dir, "fleet_stream_chain")
     chain.run_backfill()
     return chain.gold()
 
 
 def threshold_fleet_chain(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The stream chain on the threshold path; the resulting alert table."""
     chain = _chain(spark, tables_dir, "threshold_fleet_chain", threshold=True)
     chain.run_backfill()
     return chain.gold()
@@ -388,10 +434,12 @@ def setup_layers(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def dimension_key_check(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """vehicle_ids with more than one dimension row (none means the key is unique)."""
     return dimension_src.check_dimension_key(_t(spark, tables_dir).dimension(), fail=False)
 
 
 def encode_envelope(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Bronze events encoded back into broker messages (key and JSON value)."""
     return encode_op(_t(spark, tables_dir).bronze())
 
 
@@ -403,12 +451,14 @@ def envelope_roundtrip(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def partitioned_bronze(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Bronze written with one folder per route and read back."""
     target = new_run_dir(spark, "partitioned_bronze") + "/raw_telemetry"
     partitioned_write(_t(spark, tables_dir).bronze(), target, "route_id")
     return read_partitioned(spark, target, BRONZE)
 
 
 def route_pruned_scan(spark: SparkSession, tables_dir: str, route: str = "R101") -> DataFrame:
+    """One route's bronze rows, read from the route-partitioned layout (partition pruning)."""
     target = new_run_dir(spark, "route_pruned_scan") + "/raw_telemetry"
     partitioned_write(_t(spark, tables_dir).bronze(), target, "route_id")
     return read_partitioned(spark, target, BRONZE).where(F.col("route_id") == route)
