@@ -21,6 +21,7 @@ from fleetlens.sources.workspace import new_run_dir
 
 _LOCK = threading.Lock()
 _BRONZE: dict[tuple[str, str], str] = {}
+_SMALL: dict[tuple[str, str, str], bool] = {}
 
 
 class FleetTables:
@@ -30,7 +31,6 @@ class FleetTables:
     def __init__(self, spark: SparkSession, tables_dir: str):
         self.spark = spark
         self.tables_dir = tables_dir.rstrip("/")
-        self._small: dict[str, bool] = {}
 
     def messages(self) -> DataFrame:
         return read_table(self.spark, self.tables_dir, "telemetry_messages", ENVELOPE)
@@ -48,11 +48,12 @@ class FleetTables:
         return read_table(self.spark, self.tables_dir, "fleet_alerts", GOLD)
 
     def is_small(self, name: str) -> bool:
-        """Whether a reference table passes the broadcast size check (checked once)."""
-        if name not in self._small:
+        """Whether a reference table passes the broadcast size check (once per session and folder)."""
+        key = (self.spark.sparkContext.applicationId, self.tables_dir, name)
+        if key not in _SMALL:
             frame = {"vehicle_reference": self.dimension, "route_bounds": self.bounds}[name]()
-            self._small[name] = fits_broadcast(frame)
-        return self._small[name]
+            _SMALL[key] = fits_broadcast(frame)
+        return _SMALL[key]
 
     def bronze_path(self) -> str:
         """Folder of the bronze layer table derived from the folder's messages (written once)."""

@@ -356,8 +356,9 @@ def bronze_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Messages streamed into bronze (and rejects into quarantine), read back."""
     chain = _chain(spark, tables_dir, "bronze_ingest", quarantine=True)
     p = chain.paths
-    for q in (start_bronze(spark, chain.messages, p.bronze, p.checkpoint("bronze"), BACKFILL_TRIGGER),
-              start_rejects(spark, chain.messages, p.rejects, p.checkpoint("bronze_rejects"), BACKFILL_TRIGGER)):
+    queries = [start_bronze(spark, chain.messages, p.bronze, p.checkpoint("bronze"), BACKFILL_TRIGGER),
+               start_rejects(spark, chain.messages, p.rejects, p.checkpoint("bronze_rejects"), BACKFILL_TRIGGER)]
+    for q in queries:
         q.awaitTermination()
     return chain.bronze()
 

@@ -110,8 +110,19 @@ class FleetChain:
             time.sleep(0.2)
 
     def run_backfill(self) -> None:
-        """Run each stream once to completion, in pipeline order."""
-        for stage in self.stages():
+        """Run each stream once to completion, in pipeline order.
+
+        Bronze and its quarantine read the same source and write different
+        tables, so they run side by side.
+        """
+        stages = self.stages()
+        if "bronze_rejects" in stages:
+            first = [self._start("bronze", BACKFILL_TRIGGER), self._start("bronze_rejects", BACKFILL_TRIGGER)]
+            for name, q in zip(("bronze", "bronze_rejects"), first):
+                q.awaitTermination()
+                self.queries[name] = q
+            stages = [s for s in stages if s not in ("bronze", "bronze_rejects")]
+        for stage in stages:
             q = self._start(stage, BACKFILL_TRIGGER)
             q.awaitTermination()
             self.queries[stage] = q
