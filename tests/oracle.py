@@ -23,6 +23,30 @@ def duckdb_rows(sql: str, tables_dir: str) -> tuple[list[str], list[tuple]]:
     return cols, cur.fetchall()
 
 
+_SPARK_TYPE = {
+    "VARCHAR": "string", "BIGINT": "bigint", "INTEGER": "int", "DOUBLE": "double", "FLOAT": "float",
+    "TIMESTAMP WITH TIME ZONE": "timestamp", "BOOLEAN": "boolean", "BLOB": "binary",
+}
+
+
+def duckdb_types(sql: str, tables_dir: str) -> list[str]:
+    """Spark simple type names of the SQL's result columns."""
+    con = duckdb.connect()
+    con.execute("SET TimeZone = 'UTC'")
+    for t in TABLES:
+        path = os.path.join(tables_dir, f"{t}.parquet")
+        if os.path.exists(path):
+            con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{path}')")
+    out = []
+    for t in con.sql(sql).types:
+        name = str(t)
+        if name.endswith("[]"):
+            out.append(f"array<{_SPARK_TYPE.get(name[:-2], name[:-2])}>")
+        else:
+            out.append(_SPARK_TYPE.get(name, name))
+    return out
+
+
 def _norm(v, digits: int | None):
     if isinstance(v, dt.datetime):
         if v.tzinfo is not None:

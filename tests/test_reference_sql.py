@@ -6,7 +6,7 @@ import pytest
 
 from fleetlens.plans import jobs
 from fleetlens.plans.sql import reference_sql
-from tests.oracle import assert_same_rows, duckdb_rows, spark_rows
+from tests.oracle import assert_same_rows, duckdb_rows, duckdb_types, spark_rows
 
 SQL = reference_sql()
 
@@ -19,3 +19,9 @@ def test_job_matches_reference_sql(spark, request, folder, name):
     ref_cols, ref_rows = duckdb_rows(SQL[name], tables_dir)
     assert cols == ref_cols
     assert_same_rows(rows, ref_rows)
+
+
+@pytest.mark.parametrize("name", sorted(SQL))
+def test_job_types_match_reference_sql(spark, sf0001, name):
+    df = getattr(jobs, name)(spark, sf0001)
+    assert [f.dataType.simpleString() for f in df.schema.fields] == duckdb_types(SQL[name], sf0001)
