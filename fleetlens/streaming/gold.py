@@ -91,13 +91,18 @@ class AlertUpsert:
         return target
 
     def __call__(self, batch_df: DataFrame, batch_id: int) -> None:
-        if batch_df.isEmpty():
-            return
         rows, rejected = enforce_schema(batch_df, SILVER, key="vehicle_id")
         batch = rows.persist()
         try:
-            if not rejected.isEmpty():
+            # One pass counts the micro-batch and its keyless rows.
+            sizes = batch_df.agg(F.count(F.lit(1)).alias("n"),
+                                 F.count_if(F.col("vehicle_id").isNull()).alias("keyless")).first()
+            if sizes["n"] == 0:
+                return
+            if sizes["keyless"]:
                 rejected.write.mode("overwrite").parquet(f"{self.gold}/_rejected/batch_id={batch_id}")
+            if sizes["n"] == sizes["keyless"]:
+                return
             target = self._apply(batch, batch_id)
             if self.replay_check:
                 first = table_checksum(self.spark.read.parquet(target))
@@ -108,7 +113,7 @@ class AlertUpsert:
             counts = (vehicle_changes(batch, self.guarded)
                       .agg(F.count_if(F.col("final.alert_status") == "OPEN").alias("open_count"),
                            F.count_if(F.col("final.alert_status") == "RESOLVED").alias("resolved_count"))
-                      .select(F.lit(batch.count()).cast("bigint").alias("input_rows"),
+                      .select(F.lit(sizes["n"] - sizes["keyless"]).cast("bigint").alias("input_rows"),
                               "open_count", "resolved_count"))
             counts.write.mode("overwrite").parquet(f"{self.gold}/_batch_counts/batch_id={batch_id}")
             log.info("gold batch %s committed to %s", batch_id, target)

@@ -85,3 +85,21 @@ def test_alert_changes_pair_images(spark, sf001):
                                       .drop("change_type"))
     assert_same_rows([tuple(r) for r in rebuilt.select(*names(GOLD)).collect()],
                      [tuple(r) for r in after.collect()])
+
+
+def test_stream_reports_counts_per_micro_batch(spark, sf001):
+    from fleetlens.plans.context import FleetTables
+    from fleetlens.sources.tables import table_path
+    from fleetlens.sources.workspace import new_run_dir
+    from fleetlens.streaming.gold import batch_counts, start_gold
+    from fleetlens.streaming.stages import BACKFILL_TRIGGER
+
+    t = FleetTables(spark, sf001)
+    root = new_run_dir(spark, "gold-counts-test")
+    start_gold(spark, table_path(sf001, "vehicle_window_stats"), f"{root}/gold", f"{root}/ck", BACKFILL_TRIGGER,
+               initial=table_path(sf001, "fleet_alerts")).awaitTermination()
+    counts = batch_counts(spark, f"{root}/gold").collect()
+    assert len(counts) == 1
+    feed = t.feed()
+    assert counts[0].input_rows == feed.count()
+    assert counts[0].open_count + counts[0].resolved_count == feed.select("vehicle_id").distinct().count()
