@@ -50,12 +50,6 @@ def _key(*parts: Column) -> Column:
     return F.struct(*[p.alias(f"k{i}") for i, p in enumerate(parts)])
 
 
-def pick_first(df: DataFrame, by: list[str], key: Column, value_cols: list[str],
-               alias: str) -> Column:
-    """``min_by`` of a struct of ``value_cols`` under an ascending ``key`` (aggregate)."""
-    return F.min_by(F.struct(*[F.col(c) for c in value_cols]), key).alias(alias)
-
-
 def latest_per_vehicle(df: DataFrame, key: str = "vehicle_id") -> DataFrame:
     """Each key's row with the greatest window_end, then smallest route_id (nulls last).
 

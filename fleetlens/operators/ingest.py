@@ -87,9 +87,8 @@ def classify_severity(df: DataFrame, mapping: Mapping[str, str] = SEVERITY_BY_LA
     return df.withColumn("severity", severity_of(F.col(label), mapping))
 
 
-def _payload_columns(mapping: Mapping[str, str]) -> list[Column]:
+def _payload_columns() -> list[Column]:
     p = F.col(_PAYLOAD_COL)
-    label = p["event_type"]
     return [
         p["vehicle_id"].alias("vehicle_id"),
         p["lat"].alias("lat"),
@@ -98,10 +97,9 @@ def _payload_columns(mapping: Mapping[str, str]) -> list[Column]:
         p["fuel_pct"].alias("fuel_pct"),
         p["engine_temp_c"].alias("engine_temp_c"),
         p["odometer_km"].alias("odometer_km"),
-        label.alias("alert_type"),
+        p["event_type"].alias("alert_type"),
         p["route_id"].alias("route_id"),
         parse_event_time(p["timestamp"]).alias("event_time"),
-        severity_of(label, mapping).alias("severity"),
     ]
 
 
@@ -112,14 +110,9 @@ def bronze_rows(envelope: DataFrame, now: Column | None = None,
     ``now`` stamps ``ingestion_time``; it defaults to the write time.
     """
     parsed = attach_lineage(parse_payload(envelope))
-    rows = parsed.select(
-        *_payload_columns(mapping),
-        F.col("kafka_partition"),
-        F.col("kafka_offset"),
-        F.col("kafka_enqueue_time"),
-        (now if now is not None else F.current_timestamp()).alias("ingestion_time"),
-    )
-    return drop_unkeyed(rows).select(*names(BRONZE))
+    rows = parsed.select(*_payload_columns(), "kafka_partition", "kafka_offset", "kafka_enqueue_time")
+    rows = classify_severity(stamp_ingestion(drop_unkeyed(rows), now), mapping)
+    return rows.select(*names(BRONZE))
 
 
 PAYLOAD_COLUMNS = ("vehicle_id", "lat", "lon", "speed_kmh", "fuel_pct", "engine_temp_c", "odometer_km",
@@ -128,7 +121,8 @@ PAYLOAD_COLUMNS = ("vehicle_id", "lat", "lon", "speed_kmh", "fuel_pct", "engine_
 
 def payload_rows(messages: DataFrame, mapping: Mapping[str, str] = SEVERITY_BY_LABEL) -> DataFrame:
     """Payload columns of (key, value) messages under the bronze rules, without broker lineage."""
-    return drop_unkeyed(parse_payload(messages).select(*_payload_columns(mapping)))
+    rows = drop_unkeyed(parse_payload(messages).select(*_payload_columns()))
+    return classify_severity(rows, mapping).select(*PAYLOAD_COLUMNS)
 
 
 def rejected_messages(envelope: DataFrame) -> DataFrame:

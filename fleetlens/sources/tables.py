@@ -38,12 +38,6 @@ def stream_path(spark: SparkSession, path: str, schema: StructType, **options: s
     return reader.parquet(path)
 
 
-def stream_table(spark: SparkSession, tables_dir: str, name: str, schema: StructType,
-                 **options: str) -> DataFrame:
-    """Incremental read of an append-only table of the folder."""
-    return stream_path(spark, table_path(tables_dir, name), schema, **options)
-
-
 def table_stream_source(spark: SparkSession, table: str, schema: StructType, **options: str) -> DataFrame:
     """Incremental read of an append-only table, by catalog name or by folder path."""
     if "/" not in table and ":" not in table:

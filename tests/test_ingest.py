@@ -125,3 +125,14 @@ def json_time(value: bytes) -> str:
     import json
 
     return json.loads(value.decode())["timestamp"]
+
+
+def test_published_messages_read_back_as_bronze(spark):
+    from fleetlens.sources.envelope import publish_messages
+    from fleetlens.sources.workspace import new_run_dir
+
+    b = bronze_rows(envelope(spark, [GOOD, {**GOOD, "vehicle_id": "VH2"}]))
+    path = new_run_dir(spark, "publish-test") + "/messages"
+    publish_messages(encode_envelope(b), "parquet", path)
+    back = payload_rows(spark.read.parquet(path))
+    assert sorted(r.vehicle_id for r in back.collect()) == ["VH1", "VH2"]

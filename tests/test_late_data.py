@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from fleetlens.plans.audits import late_drop_counts, late_event_drop
 from fleetlens.schemas import DIMENSION, SILVER
 from fleetlens.sources.workspace import new_run_dir
+from fleetlens.streaming.pipeline import watermark_drops
 from fleetlens.streaming.stages import BACKFILL_TRIGGER, start_silver
 from tests.helpers import bronze, ts
 
@@ -43,8 +44,12 @@ def test_stream_drops_late_rows_and_keeps_last_window_open(spark):
                 + dt.timedelta(seconds=30 * k)]
         bronze(spark, part).coalesce(1).write.mode("append").parquet(f"{root}/bronze/batch={k:02d}")
     dim = spark.createDataFrame([], DIMENSION)
-    start_silver(spark, f"{root}/bronze", dim, f"{root}/silver", f"{root}/_ck", BACKFILL_TRIGGER,
-                 maxFilesPerTrigger="1").awaitTermination()
+    q = start_silver(spark, f"{root}/bronze", dim, f"{root}/silver", f"{root}/_ck", BACKFILL_TRIGGER,
+                     maxFilesPerTrigger="1")
+    q.awaitTermination()
+    drops = {r.batch_id: r.dropped_rows for r in watermark_drops(spark, q).collect()}
+    # Spark counts rows dropped after partial aggregation: the two late events of batch 3 share a window.
+    assert drops.get(3) == 1 and sum(drops.values()) == 1
     out = spark.read.schema(SILVER).parquet(f"{root}/silver")
     got = {r.window_start.strftime("%H:%M"): r.event_count for r in out.collect()}
     assert got == {"00:00": 3, "00:01": 1, "00:02": 1}

@@ -88,3 +88,16 @@ def test_recency_guard_keeps_newer_state(spark):
     unguarded = {r.vehicle_id: r for r in upsert_alerts(empty, feed, guarded=False).collect()}
     assert guarded["VH001"].window_start.minute == 1 and guarded["VH001"].severity == "HIGH"
     assert unguarded["VH001"].window_start.minute == 0 and unguarded["VH001"].severity == "NORMAL"
+
+
+def test_alert_stamps_follow_status(spark):
+    from fleetlens.operators.alerts import alert_stamps
+
+    silver = silver_rows(_events(spark), _dim(spark), "1 minute")
+    clock = ts("2024-01-01 00:10:00")
+    rows = alert_stamps(silver, F.lit(clock)).collect()
+    for r in rows:
+        assert (r.alert_status == "OPEN") == (r.severity != "NORMAL")
+        assert (r.alert_raised_at is not None) == (r.alert_status == "OPEN")
+        assert (r.resolved_at is not None) == (r.alert_status == "RESOLVED")
+        assert r.last_updated_at is not None
