@@ -5,7 +5,6 @@ from __future__ import annotations
 import math
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from fleetlens.sources.workspace import data_files
@@ -17,9 +16,11 @@ TARGET_FILE_BYTES = 256 * 1024 * 1024
 def partitioned_write(df: DataFrame, path: str, by: str = "route_id") -> None:
     """Write with one folder per value of ``by`` (null gets its own folder).
 
-    Rows are clustered by the column first, so each task writes few folders.
+    The ``rebalance`` hint clusters rows by the column, so each task writes
+    few folders, and lets adaptive execution split a value holding a large
+    share of the rows over several tasks (and files) instead of one.
     """
-    df.repartition(by).write.mode("errorifexists").partitionBy(by).parquet(path)
+    df.hint("rebalance", by).write.mode("errorifexists").partitionBy(by).parquet(path)
 
 
 def read_partitioned(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
@@ -39,8 +40,10 @@ def compact_table(spark: SparkSession, source: str, target: str, schema: StructT
     total = sum(size for _, size in data_files(spark, source))
     files = max(1, math.ceil(total / target_file_bytes))
     df = spark.read.schema(schema).parquet(source)
-    out = df.repartition(files, F.col(by)) if by else df.repartition(files)
     if by:
-        out = out.sortWithinPartitions(by)
+        # Clustered by the column; adaptive execution splits a dominant value.
+        out = df.hint("rebalance", by).sortWithinPartitions(by)
+    else:
+        out = df.repartition(files)
     out.write.mode("errorifexists").parquet(target)
     return files
