@@ -88,3 +88,28 @@ def test_threshold_chain_gold_is_latest_closed_threshold_window(spark, sf001, ta
     assert_same_rows(_rows(gold, cols), _rows(latest, cols), digits=9)
     assert gold.where("alert_type NOT IN ('normal', 'engine_overheat', 'fuel_critical', 'speed_breach', "
                       "'route_deviation', 'gps_signal_loss')").count() == 0
+
+
+def test_service_mode_starts_empty_and_picks_up_new_files(spark, sf0001):
+    import time
+
+    from fleetlens.sources.workspace import new_run_dir
+    from fleetlens.streaming.pipeline import FleetChain, stream_status
+
+    t = FleetTables(spark, sf0001)
+    root = new_run_dir(spark, "service-test")
+    landing = f"{root}/landing"
+    spark.createDataFrame([], t.messages().schema).write.parquet(landing)
+    chain = FleetChain(spark, landing, t.dimension(), f"{root}/pipeline", quarantine=True)
+    queries = chain.start({"processingTime": "1 second"})
+    try:
+        assert {r.name for r in stream_status(spark, queries).collect()} == \
+            {"bronze", "bronze_rejects", "silver", "gold"}
+        t.messages().coalesce(1).write.mode("append").parquet(landing)
+        chain.drain()
+        time.sleep(2)
+        chain.drain()
+    finally:
+        chain.stop()
+    assert chain.bronze().count() + chain.rejects().count() == t.messages().count()
+    assert chain.silver().count() > 0 and chain.gold().count() > 0
