@@ -106,9 +106,13 @@ def test_service_mode_starts_empty_and_picks_up_new_files(spark, sf0001):
         assert {r.name for r in stream_status(spark, queries).collect()} == \
             {"bronze", "bronze_rejects", "silver", "gold"}
         t.messages().coalesce(1).write.mode("append").parquet(landing)
-        chain.drain()
-        time.sleep(2)
-        chain.drain()
+        # Windows close in a later trigger than the data that closes them; wait for gold to see them.
+        deadline = time.monotonic() + 60
+        while True:
+            chain.drain()
+            if chain.gold().count() > 0 or time.monotonic() > deadline:
+                break
+            time.sleep(1)
     finally:
         chain.stop()
     assert chain.bronze().count() + chain.rejects().count() == t.messages().count()
