@@ -1,10 +1,11 @@
 """The input tables of a folder and the layers derived from them once.
 
-The bronze layer is what the ingest stream appends; a batch job over a
-folder of raw messages derives it once per session and source, writes it
-under the session's checkpoint folder and reads it back, so every job over
-bronze reads parsed columns instead of parsing JSON again, and its lineage
-starts at that table.
+The bronze layer is what the ingest stream appends.  When the folder holds
+it (``raw_telemetry.parquet``, as the stream writes it) jobs read it as it
+is.  Otherwise a batch job derives it from the raw messages once per session
+and source, writes it under the session's checkpoint folder and reads it
+back, so every job over bronze reads parsed columns instead of parsing JSON
+again, and its lineage starts at that table.
 """
 
 from __future__ import annotations
@@ -15,8 +16,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from fleetlens.operators.ingest import bronze_rows
 from fleetlens.operators.joins import fits_broadcast
-from fleetlens.schemas import DIMENSION, ENVELOPE, GOLD, ROUTE_BOUNDS, SILVER
-from fleetlens.sources.tables import read_table, spread
+from fleetlens.schemas import BRONZE, DIMENSION, ENVELOPE, GOLD, ROUTE_BOUNDS, SILVER
+from fleetlens.sources.tables import read_table, spread, table_path
+from fleetlens.sources.workspace import exists
 from fleetlens.sources.workspace import new_run_dir
 
 _LOCK = threading.Lock()
@@ -56,18 +58,20 @@ class FleetTables:
         return _SMALL[key]
 
     def bronze_path(self) -> str:
-        """Folder of the bronze layer table derived from the folder's messages (written once)."""
+        """Folder (or file) of the bronze layer table: the folder's own, or one derived once."""
         self.bronze()
         return _BRONZE[(self.spark.sparkContext.applicationId, self.tables_dir)]
 
     def bronze(self) -> DataFrame:
-        """Bronze rows of the folder's messages, written once per session and read back."""
+        """Bronze rows: the folder's bronze table if present, else derived once per session."""
         key = (self.spark.sparkContext.applicationId, self.tables_dir)
         with _LOCK:
             path = _BRONZE.get(key)
+            stored = table_path(self.tables_dir, "raw_telemetry")
+            if path is None and exists(self.spark, stored):
+                path = _BRONZE[key] = stored
             if path is None:
                 path = new_run_dir(self.spark, "bronze") + "/raw_telemetry"
                 bronze_rows(spread(self.messages())).write.mode("errorifexists").parquet(path)
                 _BRONZE[key] = path
-        from fleetlens.schemas import BRONZE
         return self.spark.read.schema(BRONZE).parquet(path)
