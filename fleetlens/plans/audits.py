@@ -231,10 +231,10 @@ def telemetry_quality(bronze: DataFrame, dim: DataFrame, bounds: DataFrame,
         F.count_if(fuel.isNotNull() & ((fuel < 0) | (fuel > 100))).alias("fuel_out_of_range_violations"),
         F.count_if(route_checked).alias("route_mismatch_checked"),
         F.count_if(route_checked & ~F.array_contains("_routes", F.col("route_id"))).alias("route_mismatch_violations"),
-        F.sum(speed_rows).alias("false_speed_breach_checked"),
-        F.sum(false_breaches).alias("false_speed_breach_violations"),
+        F.coalesce(F.sum(speed_rows), F.lit(0)).alias("false_speed_breach_checked"),
+        F.coalesce(F.sum(false_breaches), F.lit(0)).alias("false_speed_breach_violations"),
         F.count_if(label == "normal").alias("normal_rule_break_checked"),
-        F.sum(normal_breaks).alias("normal_rule_break_violations"))
+        F.coalesce(F.sum(normal_breaks), F.lit(0)).alias("normal_rule_break_violations"))
     r = previous_readings(bronze, ["odometer_km", "fuel_pct", "alert_type"],
                           {"odometer_km": "_prev_km", "fuel_pct": "_prev_fuel"})
     normal_fuel = (F.col("alert_type") == "normal") & F.col("fuel_pct").isNotNull()
