@@ -144,8 +144,13 @@ def status_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def enforce_window_schema(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Fails on columns outside the silver schema; returns the rows it would reject."""
-    _, rejected = enforce_schema(_t(spark, tables_dir).feed(), SILVER, key="vehicle_id")
+    """Fails on columns outside the silver schema; returns the rows it would reject.
+
+    The feed is read with the schema its files carry, not the declared one,
+    so an extra or retyped column is seen instead of silently dropped.
+    """
+    feed = spark.read.parquet(table_path(tables_dir, "vehicle_window_stats"))
+    _, rejected = enforce_schema(feed, SILVER, key="vehicle_id")
     return rejected
 
 

@@ -44,3 +44,29 @@ def test_setup_layers_is_idempotent(spark, sf0001):
     assert first == second and len(first) == 66
     dim = FleetTables(spark, sf0001).dimension()
     assert spark.table("reference.vehicle_dimension").count() == dim.count()
+
+
+def test_window_feed_with_unexpected_columns_is_refused(spark, sf0001):
+    import os
+
+    import pytest
+    from pyspark.sql import functions as F
+
+    from fleetlens.sources.layers import SchemaMismatchError
+    from fleetlens.streaming.gold import start_gold
+    from fleetlens.streaming.stages import BACKFILL_TRIGGER
+
+    feed = spark.read.parquet(f"{sf0001}/vehicle_window_stats.parquet")
+    for variant, frame in (("extra", feed.withColumn("extra", F.lit(1))),
+                           ("retyped", feed.withColumn("event_count", F.col("event_count").cast("string")))):
+        folder = new_run_dir(spark, f"feed-{variant}")
+        os.makedirs(folder, exist_ok=True)
+        for name in ("fleet_alerts", "vehicle_reference", "route_bounds", "telemetry_messages"):
+            os.symlink(f"{sf0001}/{name}.parquet", f"{folder}/{name}.parquet")
+        frame.write.parquet(f"{folder}/vehicle_window_stats.parquet")
+        with pytest.raises(SchemaMismatchError):
+            jobs.enforce_window_schema(spark, folder)
+        with pytest.raises(SchemaMismatchError):
+            start_gold(spark, f"{folder}/vehicle_window_stats.parquet", f"{folder}/gold", f"{folder}/ck",
+                       BACKFILL_TRIGGER)
+    assert jobs.enforce_window_schema(spark, sf0001).count() == 0
