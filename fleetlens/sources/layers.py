@@ -46,6 +46,22 @@ def enforce_schema(df: DataFrame, schema: StructType, key: str | None = None) ->
     return ordered.where(F.col(key).isNotNull()), ordered.where(F.col(key).isNull())
 
 
+def check_table_files(spark: SparkSession, path: str, schema: StructType) -> None:
+    """Raise when the files already at ``path`` carry columns or types outside ``schema``.
+
+    Streams read with a declared schema, which would drop an unexpected
+    column without a word, so a stream over a layer table checks its files
+    once at start.
+    """
+    from fleetlens.sources.workspace import data_files, exists
+
+    if not exists(spark, path) or not data_files(spark, path):
+        return
+    problems = schema_problems(spark.read.parquet(path), schema)
+    if problems:
+        raise SchemaMismatchError("; ".join(problems))
+
+
 def _ddl(schema: StructType) -> str:
     return ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields)
 

@@ -20,7 +20,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from fleetlens.operators.alerts import upsert_alerts, vehicle_changes
 from fleetlens.schemas import GOLD, SILVER, names
-from fleetlens.sources.layers import enforce_schema
+from fleetlens.sources.layers import check_table_files, enforce_schema
 from fleetlens.sources.tables import stream_path
 from fleetlens.sources.workspace import exists, list_dirs, remove_own
 
@@ -128,19 +128,6 @@ class AlertUpsert:
         self._written = [i for i in self._written if keep_from <= i < batch_id] + [batch_id]
 
 
-def check_feed_files(spark: SparkSession, feed: str) -> None:
-    """Raise when the feed's files carry columns or types outside the silver schema."""
-    from fleetlens.sources.layers import SchemaMismatchError, schema_problems
-    from fleetlens.sources.workspace import data_files
-
-    if not exists(spark, feed) or not data_files(spark, feed):
-        return
-    found = spark.read.parquet(feed)
-    problems = schema_problems(found, SILVER)
-    if problems:
-        raise SchemaMismatchError("; ".join(problems))
-
-
 def start_gold(spark: SparkSession, feed: str, gold: str, checkpoint: str, trigger: dict,
                initial: str | None = None, guarded: bool = True, keep_raised: bool = False,
                replay_check: bool = False, name: str | None = "gold") -> StreamingQuery:
@@ -150,7 +137,7 @@ def start_gold(spark: SparkSession, feed: str, gold: str, checkpoint: str, trigg
     first: a stream reads with the declared schema and would drop an
     unexpected column without a word.
     """
-    check_feed_files(spark, feed)
+    check_table_files(spark, feed, SILVER)
     stream = stream_path(spark, feed, SILVER)
     sink = AlertUpsert(spark, gold, initial, guarded, keep_raised, replay_check)
     w = stream.writeStream.foreachBatch(sink).option("checkpointLocation", checkpoint).trigger(**trigger)

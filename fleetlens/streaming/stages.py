@@ -8,7 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 from fleetlens.operators.ingest import bronze_rows, rejected_messages
 from fleetlens.operators.windows import silver_rows, threshold_silver_rows
 from fleetlens.schemas import BRONZE, REJECTS, SILVER
-from fleetlens.sources.layers import enforce_schema
+from fleetlens.sources.layers import check_table_files, enforce_schema
 from fleetlens.sources.dimension import dimension_scan
 from fleetlens.sources.envelope import envelope_source
 from fleetlens.sources.tables import spread_stream, table_stream_source
@@ -62,6 +62,8 @@ def start_silver(spark: SparkSession, bronze: str, dim: DataFrame, target: str,
     """
     from fleetlens.operators.joins import fits_broadcast
 
+    if "/" in bronze or ":" in bronze:
+        check_table_files(spark, bronze, BRONZE)
     events = table_stream_source(spark, bronze, BRONZE, **source_options).withWatermark("event_time", delay)
     if bounds is None:
         dim_cached = dimension_scan(dim)

@@ -42,7 +42,8 @@ def test_stream_drops_late_rows_and_keeps_last_window_open(spark):
         part = [r for r in all_rows if r["kafka_enqueue_time"] < ts("2024-01-01 00:00:00")
                 + dt.timedelta(seconds=30 * (k + 1)) and r["kafka_enqueue_time"] >= ts("2024-01-01 00:00:00")
                 + dt.timedelta(seconds=30 * k)]
-        bronze(spark, part).coalesce(1).write.mode("append").parquet(f"{root}/bronze/batch={k:02d}")
+        # One file per micro-batch, appended in arrival order.
+        bronze(spark, part).coalesce(1).write.mode("append").parquet(f"{root}/bronze")
     dim = spark.createDataFrame([], DIMENSION)
     q = start_silver(spark, f"{root}/bronze", dim, f"{root}/silver", f"{root}/_ck", BACKFILL_TRIGGER,
                      maxFilesPerTrigger="1")
