@@ -440,8 +440,20 @@ def setup_layers(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def dimension_key_check(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """vehicle_ids with more than one dimension row (none means the key is unique)."""
-    return dimension_src.check_dimension_key(_t(spark, tables_dir).dimension(), fail=False)
+    """vehicle_ids with more than one dimension row (none means the key is unique).
+
+    The outcome of the load check is recorded under ``<run>/load_status``:
+    ``failed`` with the number of repeated keys, or ``passed``.
+    """
+    root = new_run_dir(spark, "dimension_key_check")
+    dups = dimension_src.check_dimension_key(_t(spark, tables_dir).dimension(), fail=False)
+    dups.write.parquet(f"{root}/repeated_keys")
+    found = spark.read.parquet(f"{root}/repeated_keys")
+    (found.agg(F.count(F.lit(1)).alias("repeated_keys"))
+          .select(F.when(F.col("repeated_keys") > 0, "failed").otherwise("passed").alias("status"),
+                  "repeated_keys")
+          .write.parquet(f"{root}/load_status"))
+    return found
 
 
 def encode_envelope(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -83,11 +83,20 @@ def create_layers(spark: SparkSession, location: str | None = None) -> None:
                   f"COMMENT '{comment}'")
 
 
-def load_dimension_table(spark: SparkSession, dim, table: str = "reference.vehicle_dimension") -> None:
-    """Replace the dimension table whole with ``dim``'s rows (a DataFrame or a list of tuples)."""
+def load_dimension_table(spark: SparkSession, dim, table: str = "reference.vehicle_dimension",
+                         check_key: bool = False) -> None:
+    """Replace the dimension table whole with ``dim``'s rows (a DataFrame or a list of tuples).
+
+    With ``check_key`` a dimension with a repeated vehicle_id fails the load
+    before anything is written.
+    """
+    from fleetlens.sources.dimension import check_dimension_key
+
     if not isinstance(dim, DataFrame):
         dim = spark.createDataFrame(list(dim), DIMENSION)
     ordered, _ = enforce_schema(dim, DIMENSION)
+    if check_key:
+        check_dimension_key(ordered, fail=True)
     ordered.write.insertInto(table, overwrite=True)
 
 

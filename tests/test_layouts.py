@@ -70,3 +70,16 @@ def test_window_feed_with_unexpected_columns_is_refused(spark, sf0001):
             start_gold(spark, f"{folder}/vehicle_window_stats.parquet", f"{folder}/gold", f"{folder}/ck",
                        BACKFILL_TRIGGER)
     assert jobs.enforce_window_schema(spark, sf0001).count() == 0
+
+
+def test_dimension_load_with_repeated_keys_fails(spark, odd):
+    import pytest
+
+    from fleetlens.sources.dimension import DuplicateKeyError
+    from fleetlens.sources.layers import create_layers, load_dimension_table
+
+    dim = FleetTables(spark, odd).dimension()
+    assert jobs.dimension_key_check(spark, odd).count() > 0
+    create_layers(spark, location=new_run_dir(spark, "layers-dup-test"))
+    with pytest.raises(DuplicateKeyError):
+        load_dimension_table(spark, dim, check_key=True)
