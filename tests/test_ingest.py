@@ -136,3 +136,32 @@ def test_published_messages_read_back_as_bronze(spark):
     publish_messages(encode_envelope(b), "parquet", path)
     back = payload_rows(spark.read.parquet(path))
     assert sorted(r.vehicle_id for r in back.collect()) == ["VH1", "VH2"]
+
+
+def test_iso_instants_parse_and_format_round_trip(spark):
+    import datetime as dt
+    import random
+
+    from pyspark.sql import functions as F
+
+    from fleetlens.functions import iso_utc_text, parse_iso_instant
+
+    rnd = random.Random(17)
+    rows = []
+    for _ in range(300):
+        micros = rnd.randint(-2_000_000_000, 4_000_000_000) * 1_000_000 + rnd.choice([0, rnd.randint(0, 999_999)])
+        offset_min = rnd.choice([0, 330, -480, 60, 345, -210])
+        instant = dt.datetime(1970, 1, 1, tzinfo=dt.timezone.utc) + dt.timedelta(microseconds=micros)
+        local = instant.astimezone(dt.timezone(dt.timedelta(minutes=offset_min)))
+        text = local.replace(tzinfo=None).isoformat()
+        if offset_min == 0 and rnd.random() < 0.5:
+            text += "Z"
+        else:
+            sign = "+" if offset_min >= 0 else "-"
+            text += f"{sign}{abs(offset_min) // 60:02d}:{abs(offset_min) % 60:02d}"
+        rows.append((text, micros))
+    df = spark.createDataFrame(rows, "text string, micros bigint")
+    parsed = df.select("text", "micros", F.unix_micros(parse_iso_instant(F.col("text"))).alias("got"),
+                       iso_utc_text(parse_iso_instant(F.col("text"))).alias("utc"))
+    out = parsed.select("micros", "got", F.unix_micros(parse_iso_instant(F.col("utc"))).alias("again")).collect()
+    assert all(r.got == r.micros and r.again == r.micros for r in out)
