@@ -59,8 +59,9 @@ class FleetPaths:
 class FleetChain:
     """Bronze, silver and gold streams linked only through their tables.
 
-    ``messages`` is a folder (or file) of broker envelopes; ``dim`` the
-    vehicle dimension; with ``bounds`` the silver labels come from the
+    ``messages`` is a folder (or file) of broker envelopes, or with
+    ``source_format='kafka'`` the broker given by ``source_options``; ``dim``
+    the vehicle dimension; with ``bounds`` the silver labels come from the
     threshold rules.  ``quarantine`` adds the rejected-message stream.
     """
 
@@ -68,7 +69,8 @@ class FleetChain:
 
     def __init__(self, spark: SparkSession, messages: str, dim: DataFrame, root: str,
                  bounds: DataFrame | None = None, quarantine: bool = False,
-                 window: str = "1 minute", delay: str = "1 minute"):
+                 window: str = "1 minute", delay: str = "1 minute",
+                 source_format: str = "parquet", source_options: dict[str, str] | None = None):
         self.spark = spark
         self.messages = messages
         self.dim = dim
@@ -77,14 +79,18 @@ class FleetChain:
         self.quarantine = quarantine
         self.window = window
         self.delay = delay
+        self.source_format = source_format
+        self.source_options = dict(source_options or {})
         self.queries: dict[str, StreamingQuery] = {}
 
     def _start(self, stage: str, trigger: dict) -> StreamingQuery:
         p = self.paths
+        src = dict(source_format=self.source_format, **self.source_options)
         if stage == "bronze":
-            return start_bronze(self.spark, self.messages, p.bronze, p.checkpoint("bronze"), trigger)
+            return start_bronze(self.spark, self.messages, p.bronze, p.checkpoint("bronze"), trigger, **src)
         if stage == "bronze_rejects":
-            return start_rejects(self.spark, self.messages, p.rejects, p.checkpoint("bronze_rejects"), trigger)
+            return start_rejects(self.spark, self.messages, p.rejects, p.checkpoint("bronze_rejects"), trigger,
+                                 **src)
         if stage == "silver":
             return start_silver(self.spark, p.bronze, self.dim, p.silver, p.checkpoint("silver"), trigger,
                                 size=self.window, delay=self.delay, bounds=self.bounds)

@@ -32,19 +32,30 @@ def append_sink(stream: DataFrame, target: str, checkpoint: str, trigger: dict,
     return w.start(target)
 
 
+def _messages(spark: SparkSession, source: str, source_format: str, options: dict[str, str]) -> DataFrame:
+    envelope = envelope_source(spark, source_format, source, options)
+    # A broker source splits offset ranges itself (minPartitions); files may need spreading.
+    return envelope if source_format == "kafka" else spread_stream(spark, envelope, source)
+
+
 def start_bronze(spark: SparkSession, source: str, target: str, checkpoint: str,
                  trigger: dict = SERVICE_TRIGGER, name: str | None = "bronze",
-                 **source_options: str) -> StreamingQuery:
-    """Broker messages (a folder of envelope files) to the bronze table."""
-    envelope = spread_stream(spark, envelope_source(spark, "parquet", source, source_options), source)
+                 source_format: str = "parquet", **source_options: str) -> StreamingQuery:
+    """Broker messages to the bronze table.
+
+    ``source`` is a folder (or file) of envelope files, or with
+    ``source_format='kafka'`` ignored in favour of the broker options.
+    """
+    envelope = _messages(spark, source, source_format, source_options)
     rows, _ = enforce_schema(bronze_rows(envelope), BRONZE)
     return append_sink(rows, target, checkpoint, trigger, name)
 
 
 def start_rejects(spark: SparkSession, source: str, target: str, checkpoint: str,
-                  trigger: dict = SERVICE_TRIGGER, name: str | None = "bronze_rejects") -> StreamingQuery:
+                  trigger: dict = SERVICE_TRIGGER, name: str | None = "bronze_rejects",
+                  source_format: str = "parquet", **source_options: str) -> StreamingQuery:
     """The messages bronze drops, with the reason, to a quarantine table beside bronze."""
-    envelope = spread_stream(spark, envelope_source(spark, "parquet", source), source)
+    envelope = _messages(spark, source, source_format, source_options)
     rows, _ = enforce_schema(rejected_messages(envelope), REJECTS)
     return append_sink(rows, target, checkpoint, trigger, name)
 
