@@ -48,7 +48,12 @@ def envelope_source(spark, format: str = "parquet", path: str | None = None,
         reader = spark.readStream.format("kafka")
         for k, v in options.items():
             reader = reader.option(k, v)
-        return reader.load().select(*names(ENVELOPE))
+        try:
+            return reader.load().select(*names(ENVELOPE))
+        except Exception as exc:
+            if "kafka" in str(exc).lower() and "data source" in str(exc).lower():
+                raise RuntimeError("the Kafka source needs the spark-sql-kafka connector on the classpath") from exc
+            raise
     if path is None:
         raise ValueError("a file message source needs a path")
     if format != "parquet":

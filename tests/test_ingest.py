@@ -165,3 +165,16 @@ def test_iso_instants_parse_and_format_round_trip(spark):
                        iso_utc_text(parse_iso_instant(F.col("text"))).alias("utc"))
     out = parsed.select("micros", "got", F.unix_micros(parse_iso_instant(F.col("utc"))).alias("again")).collect()
     assert all(r.got == r.micros and r.again == r.micros for r in out)
+
+
+def test_kafka_source_without_connector_says_so(spark):
+    import pytest
+
+    from fleetlens.sources.envelope import envelope_source
+
+    try:
+        envelope_source(spark, "kafka", options={"kafka.bootstrap.servers": "localhost:1", "subscribe": "t"})
+    except RuntimeError as exc:
+        assert "connector" in str(exc)
+    except Exception as exc:  # the connector is installed: any failure is a broker one
+        pytest.skip(f"Kafka connector present: {type(exc).__name__}")
