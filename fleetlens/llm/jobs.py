@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetlens.llm import bpe, decontamination, line_dedup, secrets, token_counts
+from fleetlens.llm import bpe, decontamination, line_dedup, near_dedup, secrets, token_counts
 from fleetlens.sources.tables import read_table
 
 TOKENIZER_FILE = "byte_bpe_50k.json"
@@ -43,6 +43,12 @@ def contaminated_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
                          decontamination.is_contaminated().alias("contaminated"))
 
 
+def near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The group of near-duplicates that every document belongs to, and whether it is the one to keep."""
+    groups = near_dedup.near_duplicate_groups(read_table(spark, tables_dir, "documents"))
+    return groups.withColumn("kept", F.col("doc_id") == F.col("component_id"))
+
+
 def deduplicated_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     """What is left of every document once lines shared with earlier documents are gone."""
     docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")
