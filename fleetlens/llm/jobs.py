@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetlens.llm import bpe, decontamination, line_dedup, near_dedup, secrets, token_counts
+from fleetlens.llm import bpe, decontamination, line_dedup, near_dedup, secrets, token_counts, toxicity
 from fleetlens.sources.tables import read_table
 
 TOKENIZER_FILE = "byte_bpe_50k.json"
@@ -43,6 +43,16 @@ def contaminated_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
                          decontamination.is_contaminated().alias("contaminated"))
 
 
+def document_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How toxic every document is, learned from the labelled ones outside the held-out fifth."""
+    docs = read_table(spark, tables_dir, "documents")
+    model = toxicity.fit(docs, read_table(spark, tables_dir, "labels"))
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0
+    return toxicity.score(docs.select("doc_id", "text"), model).select(
+        "doc_id", held_out.alias("held_out"), F.col("toxicity").alias("score"),
+        (F.col("toxicity") >= 0.5).cast("int").alias("predicted"))
+
+
 def near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The group of near-duplicates that every document belongs to, and whether it is the one to keep."""
     groups = near_dedup.near_duplicate_groups(read_table(spark, tables_dir, "documents"))
