@@ -7,11 +7,15 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetlens.llm import bpe, decontamination, line_dedup, near_dedup, secrets, token_counts, toxicity
+from fleetlens.llm import (bpe, decontamination, line_dedup, near_dedup, neighbours, secrets, token_counts, toxicity,
+                           url_rules, wrappers)
 from fleetlens.sources.tables import read_table
 
 TOKENIZER_FILE = "byte_bpe_50k.json"
 TOKEN_LIMIT = 1024
+# Which parts of the web the corpus takes: host, path and verdict.
+URL_RULES = [("com", "/", "allow"), ("example.com", "/en/", "block"), ("www.example.com", "/en/", "allow"),
+             ("net", "/es/", "block"), ("net", "/fr/", "block")]
 
 
 def tokenizer_path() -> str:
@@ -43,6 +47,23 @@ def contaminated_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
                          decontamination.is_contaminated().alias("contaminated"))
 
 
+def page_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Whether every page's address may be used, and by which rule."""
+    rules = spark.createDataFrame(URL_RULES, "host string, path string, verdict string")
+    return url_rules.judge_urls(read_table(spark, tables_dir, "pages"), rules)
+
+
+def page_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The main text of every page."""
+    return wrappers.extract_text(read_table(spark, tables_dir, "pages")).withColumn(
+        "n_chars", F.length("text").cast("long"))
+
+
+def nearest_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten nearest vectors of every hundredth embedding."""
+    return neighbours.nearest(read_table(spark, tables_dir, "embeddings"), F.col("vec_id") % 100 == 0)
+
+
 def document_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How toxic every document is, learned from the labelled ones outside the held-out fifth."""
     docs = read_table(spark, tables_dir, "documents")
