@@ -3,8 +3,10 @@
 Trees are grown on a bounded sample; each split is the plane half way between
 two sampled vectors.  Every vector is then sorted into one leaf of each tree.
 A query walks all trees through one priority queue, nearest branches first,
-until the leaves it has reached hold ``search`` vectors, and is compared
-exactly with all of them.
+until the leaves it has reached hold enough vectors, and is compared exactly
+with all of them.  How many are enough is a share of the table: vectors
+without clusters need a large one for nine in ten true neighbours, and tables
+of clustered embeddings do with far less.
 
 Vectors that are null, zero, of another length than most, or hold null or
 non-finite components take no part, nor do rows without an id.  Of rows that
@@ -28,7 +30,8 @@ from pyspark.sql.window import Window
 SAMPLE = 20_000
 TREES = 12
 LEAF = 64  # sampled vectors in a leaf
-SEARCH = 4000
+# Vectors in the leaves a query reaches, counted once for each tree: at least so many, and this share of all.
+SEARCH, SHARE = 4000, 0.8
 BLOCK = 20_000  # vectors of a leaf compared in one task
 
 
@@ -73,9 +76,9 @@ class Tree:
         return -node - 1
 
 
-def search_leaves(trees: list[Tree], sizes: list[np.ndarray], query: np.ndarray, wanted: int) -> list[tuple[int, int]]:
+def search_leaves(trees: list[Tree], sizes: list[np.ndarray], query: np.ndarray, wanted: float) -> list[tuple[int, int]]:
     """(tree, leaf) in the order of one shared queue, until they hold ``wanted`` vectors."""
-    heap = [(-np.inf, t, 0 if len(tree.normals) else -1) for t, tree in enumerate(trees)]
+    heap = [(0.0, t, 0 if len(tree.normals) else -1) for t, tree in enumerate(trees)]
     margins = [tree.normals @ query - tree.offsets for tree in trees]
     out, held = [], 0
     while heap and held < wanted:
@@ -83,7 +86,7 @@ def search_leaves(trees: list[Tree], sizes: list[np.ndarray], query: np.ndarray,
         while node >= 0:
             margin = margins[t][node]
             near = int(margin > 0)
-            heapq.heappush(heap, (max(far, abs(margin)), t, int(trees[t].children[node, 1 - near])))
+            heapq.heappush(heap, (far + margin * margin, t, int(trees[t].children[node, 1 - near])))
             node = int(trees[t].children[node, near])
         out.append((t, -node - 1))
         held += int(sizes[t][-node - 1])
@@ -105,7 +108,7 @@ def usable_vectors(table: DataFrame) -> DataFrame:
             .groupBy("vec_id").agg(F.min("embedding").alias("embedding")))
 
 
-def nearest(table: DataFrame, is_query: F.Column, k: int = 10, search: int = SEARCH) -> DataFrame:
+def nearest(table: DataFrame, is_query: F.Column, k: int = 10, share: float = SHARE) -> DataFrame:
     """(query_id, rank, vec_id, score): the ``k`` nearest rows found for each query, by Euclidean distance."""
     spark = table.sparkSession
     vectors = usable_vectors(table)
@@ -134,6 +137,7 @@ def nearest(table: DataFrame, is_query: F.Column, k: int = 10, search: int = SEA
     for row in indexed.groupBy("leaf").count().collect():  # one row for each leaf of the forest
         counts[row.leaf] = row["count"]
     sizes = np.split(counts, firsts[1:-1])
+    search = max(SEARCH, share * counts.sum() / TREES)
 
     def walk(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
