@@ -127,13 +127,13 @@ def drop_repeated_lines(docs: DataFrame, min_chars: int = MIN_CHARS) -> DataFram
     """
     own = [c for c in docs.columns if c not in ("n_lines", "n_dropped")]
     joined = (docs.select(*own, F.coalesce("doc_id", F.lit(_NO_ID)).cast("long").alias("__doc"))
-              .join(repeated_lines(docs, min_chars).withColumnRenamed("doc", "__doc"), "__doc", "left"))
+              .join(repeated_lines(docs, min_chars).toDF("__doc", "__lines"), "__doc", "left"))
 
     def rebuild(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in blocks(batches):
             texts, n_lines, n_dropped = [], [], []
             for text, lost in zip(block.column("text").cast(pa.binary()).to_pylist(),
-                                  block.column("lines").to_pylist()):
+                                  block.column("__lines").to_pylist()):
                 lines = kept = (text or b"").split(b"\n")
                 if lost:
                     gone = {np.array([x["high"], x["low"]], "<i8").tobytes() for x in lost}
@@ -148,4 +148,4 @@ def drop_repeated_lines(docs: DataFrame, min_chars: int = MIN_CHARS) -> DataFram
 
     schema = T.StructType([*docs.select(*own).schema, T.StructField("n_lines", T.LongType()),
                            T.StructField("n_dropped", T.LongType())])
-    return joined.select(*own, "lines").mapInArrow(rebuild, schema)
+    return joined.select(*own, "__lines").mapInArrow(rebuild, schema)
