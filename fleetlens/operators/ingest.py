@@ -12,6 +12,7 @@ from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
 from fleetlens.functions import parse_iso_instant, severity_of
 from fleetlens.schemas import BRONZE, PAYLOAD, SEVERITY_BY_LABEL, names
@@ -35,6 +36,10 @@ def _strict_string(text: Column, parsed: Column, field: str) -> Column:
     return F.when(parsed.rlike(_CONVERTED_TEXT) & wrong_type, F.lit(None).cast("string")).otherwise(parsed)
 
 
+# JSON has no single-quoted text and no NaN or Infinity.
+_STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+
+
 def parse_payload(envelope: DataFrame) -> DataFrame:
     """Decode ``value`` as UTF-8 and parse it against the payload schema.
 
@@ -45,7 +50,9 @@ def parse_payload(envelope: DataFrame) -> DataFrame:
     struct ``_payload``.
     """
     text = F.col(_TEXT_COL)
-    raw = F.col("_raw_payload")
+    # Inside brackets, text after the object is an error or a second element.
+    listed = F.col("_raw_payload")
+    raw = F.when(F.size(listed) == 1, listed[0])
     fields = []
     for f in PAYLOAD.fields:
         value = raw[f.name]
@@ -55,7 +62,8 @@ def parse_payload(envelope: DataFrame) -> DataFrame:
     # Parsing inside a one-element generator keeps later filters on parsed
     # fields above it; pushed below a projection they would parse twice.
     with_text = envelope.withColumn(_TEXT_COL, F.col("value").cast("string"))
-    parsed = with_text.select("*", F.explode(F.array(F.from_json(text, PAYLOAD))).alias("_raw_payload"))
+    parsed = with_text.select("*", F.explode(F.array(F.from_json(
+        F.concat(F.lit("["), text, F.lit("]")), ArrayType(PAYLOAD), _STRICT_JSON))).alias("_raw_payload"))
     return (parsed.withColumn(_PAYLOAD_COL, F.when(raw.isNotNull(), F.struct(*fields)))
                   .drop("_raw_payload"))
 
@@ -136,7 +144,7 @@ def rejected_messages(envelope: DataFrame) -> DataFrame:
     text = F.col(_TEXT_COL)
     dropped = parsed.where(F.col("value").isNull() | F.col(_PAYLOAD_COL)["vehicle_id"].isNull())
     reason = (F.when(F.col("value").isNull(), F.lit("null_value"))
-               .when(F.json_object_keys(text).isNull(), F.lit("malformed"))
+               .when(F.col(_PAYLOAD_COL).isNull(), F.lit("malformed"))
                .otherwise(F.lit("missing_vehicle_id")))
     return dropped.select("partition", "offset", "timestamp", reason.alias("reason"),
                           text.alias("raw_value"))

@@ -1,11 +1,13 @@
 """The input tables of a folder and the layers derived from them once.
 
 The bronze layer is what the ingest stream appends.  When the folder holds
-it (``raw_telemetry.parquet``, as the stream writes it) jobs read it as it
-is.  Otherwise a batch job derives it from the raw messages once per session
+only that (``raw_telemetry.parquet``, as the stream writes it) and no raw
+messages, jobs read it as it is.  Otherwise a batch job derives it from the raw messages once per session
 and source, writes it under the session's checkpoint folder and reads it
 back, so every job over bronze reads parsed columns instead of parsing JSON
-again, and its lineage starts at that table.
+again, and its lineage starts at that table.  Messages that arrive later
+are added before the next job reads; if old files changed, the table is
+derived anew.
 """
 
 from __future__ import annotations
@@ -18,12 +20,12 @@ from fleetlens.operators.ingest import bronze_rows
 from fleetlens.operators.joins import fits_broadcast
 from fleetlens.schemas import BRONZE, DIMENSION, ENVELOPE, GOLD, ROUTE_BOUNDS, SILVER
 from fleetlens.sources.tables import read_table, spread, table_path
-from fleetlens.sources.workspace import exists
-from fleetlens.sources.workspace import new_run_dir
+from fleetlens.sources.workspace import exists, file_states, new_run_dir
 
 _LOCK = threading.Lock()
-_BRONZE: dict[tuple[str, str], str] = {}
-_SMALL: dict[tuple[str, str, str], bool] = {}
+# Derived bronze tables, with the state of the message files they hold.
+_BRONZE: dict[tuple[str, str], tuple[str, dict[str, tuple[int, int]]]] = {}
+_SMALL: dict[tuple[str, str, str], tuple[dict[str, tuple[int, int]], bool]] = {}
 
 
 class FleetTables:
@@ -50,28 +52,33 @@ class FleetTables:
         return read_table(self.spark, self.tables_dir, "fleet_alerts", GOLD)
 
     def is_small(self, name: str) -> bool:
-        """Whether a reference table passes the broadcast size check (once per session and folder)."""
+        """Whether a reference table passes the broadcast size check, counted again when its files change."""
         key = (self.spark.sparkContext.applicationId, self.tables_dir, name)
-        if key not in _SMALL:
+        state = file_states(self.spark, table_path(self.tables_dir, name))
+        if key not in _SMALL or _SMALL[key][0] != state:
             frame = {"vehicle_reference": self.dimension, "route_bounds": self.bounds}[name]()
-            _SMALL[key] = fits_broadcast(frame)
-        return _SMALL[key]
+            _SMALL[key] = state, fits_broadcast(frame)
+        return _SMALL[key][1]
 
     def bronze_path(self) -> str:
-        """Folder (or file) of the bronze layer table: the folder's own, or one derived once."""
-        self.bronze()
-        return _BRONZE[(self.spark.sparkContext.applicationId, self.tables_dir)]
-
-    def bronze(self) -> DataFrame:
-        """Bronze rows: the folder's bronze table if present, else derived once per session."""
+        """Folder (or file) of the bronze layer table, holding every message that is there now."""
         key = (self.spark.sparkContext.applicationId, self.tables_dir)
         with _LOCK:
-            path = _BRONZE.get(key)
+            now = file_states(self.spark, table_path(self.tables_dir, "telemetry_messages"))
             stored = table_path(self.tables_dir, "raw_telemetry")
-            if path is None and exists(self.spark, stored):
-                path = _BRONZE[key] = stored
-            if path is None:
-                path = new_run_dir(self.spark, "bronze") + "/raw_telemetry"
-                bronze_rows(spread(self.messages())).write.mode("errorifexists").parquet(path)
-                _BRONZE[key] = path
-        return self.spark.read.schema(BRONZE).parquet(path)
+            if not now and exists(self.spark, stored):
+                return stored
+            path, held = _BRONZE.get(key, ("", {}))
+            if path and held == now:
+                return path
+            if path and held.items() <= now.items():
+                new = self.spark.read.schema(ENVELOPE).parquet(*sorted(now.keys() - held.keys()))
+            else:
+                path, new = new_run_dir(self.spark, "bronze") + "/raw_telemetry", self.messages()
+            bronze_rows(spread(new)).write.mode("append").parquet(path)
+            _BRONZE[key] = path, now
+        return path
+
+    def bronze(self) -> DataFrame:
+        """All bronze rows."""
+        return self.spark.read.schema(BRONZE).parquet(self.bronze_path())

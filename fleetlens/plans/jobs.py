@@ -25,6 +25,7 @@ from fleetlens.plans.context import FleetTables
 from fleetlens.schemas import BRONZE, SILVER
 from fleetlens.sources import dimension as dimension_src
 from fleetlens.sources.envelope import encode_envelope as encode_op
+from fleetlens.sources.envelope import publish_messages
 from fleetlens.sources.layers import (
     create_layers,
     describe_layers,
@@ -149,7 +150,7 @@ def enforce_window_schema(spark: SparkSession, tables_dir: str) -> DataFrame:
     The feed is read with the schema its files carry, not the declared one,
     so an extra or retyped column is seen instead of silently dropped.
     """
-    feed = spark.read.parquet(table_path(tables_dir, "vehicle_window_stats"))
+    feed = spark.read.option("mergeSchema", "true").parquet(table_path(tables_dir, "vehicle_window_stats"))
     _, rejected = enforce_schema(feed, SILVER, key="vehicle_id")
     return rejected
 
@@ -457,14 +458,16 @@ def dimension_key_check(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def encode_envelope(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Bronze events encoded back into broker messages (key and JSON value)."""
-    return encode_op(_t(spark, tables_dir).bronze())
+    """Bronze events encoded back into broker messages (key and JSON value), written to files and read back."""
+    target = new_run_dir(spark, "encode_envelope") + "/messages"
+    publish_messages(encode_op(_t(spark, tables_dir).bronze()), path=target)
+    return spark.read.parquet(target)
 
 
 def envelope_roundtrip(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Bronze encoded as messages, written, read back and parsed by the bronze rules."""
     target = new_run_dir(spark, "envelope_roundtrip") + "/messages"
-    encode_op(_t(spark, tables_dir).bronze()).write.parquet(target)
+    publish_messages(encode_op(_t(spark, tables_dir).bronze()), path=target)
     return payload_rows(spark.read.parquet(target))
 
 
@@ -479,5 +482,5 @@ def route_pruned_scan(spark: SparkSession, tables_dir: str, route: str = "R101")
     """One route's bronze rows, read from the route-partitioned layout (partition pruning)."""
     target = new_run_dir(spark, "route_pruned_scan") + "/raw_telemetry"
     partitioned_write(_t(spark, tables_dir).bronze(), target, "route_id")
-    return read_partitioned(spark, target, BRONZE).where(F.col("route_id") == route)
+    return read_partitioned(spark, target, BRONZE, value=route)
 

@@ -14,6 +14,7 @@ SCAN_COLUMNS = ("vehicle_id", "driver_name", "route_id", "route_name", "vehicle_
 _CSV_OPTIONS = {
     "header": "true",
     "encoding": "UTF-8",
+    "escape": '"',
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
 }

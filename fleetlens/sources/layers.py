@@ -57,7 +57,7 @@ def check_table_files(spark: SparkSession, path: str, schema: StructType) -> Non
 
     if not exists(spark, path) or not data_files(spark, path):
         return
-    problems = schema_problems(spark.read.parquet(path), schema)
+    problems = schema_problems(spark.read.option("mergeSchema", "true").parquet(path), schema)
     if problems:
         raise SchemaMismatchError("; ".join(problems))
 

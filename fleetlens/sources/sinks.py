@@ -4,8 +4,9 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 from fleetlens.sources.workspace import data_files
 
@@ -13,19 +14,29 @@ from fleetlens.sources.workspace import data_files
 TARGET_FILE_BYTES = 256 * 1024 * 1024
 
 
+def _folder(value: Column) -> Column:
+    """Folder name for a partition value: folders cannot tell empty text from null, so text gets a prefix."""
+    return F.coalesce(F.concat(F.lit("="), value.cast("string")), F.lit("null"))
+
+
 def partitioned_write(df: DataFrame, path: str, by: str = "route_id") -> None:
-    """Write with one folder per value of ``by`` (null gets its own folder).
+    """Write with one folder per value of ``by`` (null gets its own folder); the column itself stays in the files.
 
     The ``rebalance`` hint clusters rows by the column, so each task writes
     few folders, and lets adaptive execution split a value holding a large
     share of the rows over several tasks (and files) instead of one.
     """
-    df.hint("rebalance", by).write.mode("errorifexists").partitionBy(by).parquet(path)
+    (df.withColumn(f"{by}_folder", _folder(F.col(by))).hint("rebalance", f"{by}_folder")
+     .write.mode("errorifexists").partitionBy(f"{by}_folder").parquet(path))
 
 
-def read_partitioned(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    """Read a partitioned layout back with the declared schema and column order."""
-    return spark.read.schema(schema).parquet(path).select(*[f.name for f in schema.fields])
+def read_partitioned(spark: SparkSession, path: str, schema: StructType, by: str = "route_id",
+                     value: str | None = None) -> DataFrame:
+    """A partitioned layout with the declared schema; with ``value``, only that value's folder is read."""
+    rows = spark.read.schema(StructType([*schema.fields, StructField(f"{by}_folder", StringType())])).parquet(path)
+    if value is not None:
+        rows = rows.where(F.col(f"{by}_folder") == f"={value}")
+    return rows.select(*[f.name for f in schema.fields])
 
 
 def compact_table(spark: SparkSession, source: str, target: str, schema: StructType,

@@ -59,45 +59,3 @@ def spread(df: DataFrame) -> DataFrame:
     if df.rdd.getNumPartitions() < cores:
         return df.repartition(cores)
     return df
-
-
-def estimated_splits(spark: SparkSession, path: str, enough: int) -> int:
-    """Scan splits a file source at ``path`` yields now (files, or bytes over the split size).
-
-    Listing stops once ``enough`` splits are found, so a large landing
-    folder costs a short walk, not a full listing.
-    """
-    from fleetlens.sources.workspace import _fs
-
-    fs, p = _fs(spark, path)
-    if not fs.exists(p):
-        return 0
-    split = max(1, int(spark._jsparkSession.sessionState().conf().filesMaxPartitionBytes()))
-    status = fs.getFileStatus(p)
-    if status.isFile():
-        return -(-int(status.getLen()) // split)
-    root = status.getPath().toString().rstrip("/")
-    files, total = 0, 0
-    it = fs.listFiles(p, True)
-    while it.hasNext():
-        f = it.next()
-        rel = f.getPath().toString()[len(root):].strip("/")
-        if any(part.startswith(("_", ".")) for part in rel.split("/")):
-            continue
-        files += 1
-        total += int(f.getLen())
-        if max(files, -(-total // split)) >= enough:
-            return enough
-    return max(files, -(-total // split))
-
-
-def spread_stream(spark: SparkSession, stream: DataFrame, path: str) -> DataFrame:
-    """Round-robin a file stream over the cores when its source holds fewer splits than cores.
-
-    A broker source splits offset ranges itself (Kafka's ``minPartitions``);
-    a folder of many files already yields many tasks and is left alone.
-    """
-    cores = spark.sparkContext.defaultParallelism
-    if estimated_splits(spark, path, cores) < cores:
-        return stream.repartition(cores)
-    return stream

@@ -76,6 +76,21 @@ def data_files(spark: SparkSession, path: str) -> list[tuple[str, int]]:
     return out
 
 
+def file_states(spark: SparkSession, path: str) -> dict[str, tuple[int, int]]:
+    """Length and modification time of each data file at or below ``path``, by full path."""
+    fs, p = _fs(spark, path)
+    if not fs.exists(p):
+        return {}
+    out, files = {}, fs.listFiles(p, True)
+    root = fs.getFileStatus(p).getPath().toString()
+    while files.hasNext():
+        f = files.next()
+        name = f.getPath().toString()
+        if not any(part.startswith(("_", ".")) for part in name[len(root):].split("/")):
+            out[name] = int(f.getLen()), int(f.getModificationTime())
+    return out
+
+
 def remove_own(spark: SparkSession, path: str) -> None:
     """Delete a folder this process wrote in the same run."""
     fs, p = _fs(spark, path)

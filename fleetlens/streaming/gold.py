@@ -2,11 +2,11 @@
 
 Parquet cannot be updated in place, and a job must not overwrite the files
 it reads.  Each micro-batch therefore writes the whole (one row per
-vehicle) alert table to ``<gold>/v=<batch id>``, built from the newest
-committed snapshot with a lower id, or from the initial state.  Spark's
+vehicle) alert table to ``<gold>/v=<version>``, built from the newest
+committed snapshot, or from the initial state.  Spark's
 ``_SUCCESS`` marker commits a snapshot; readers take the newest committed
-one.  A batch replayed after a crash rebuilds its own snapshot from the
-same base and clock, so the table comes out the same.  Snapshots this
+one.  A batch replayed after a crash carries the same clock, and folding it
+in a second time changes nothing.  Snapshots this
 writer replaced in the same run are removed once a newer one is committed.
 """
 
@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from fleetlens.operators.alerts import upsert_alerts, vehicle_changes
+from fleetlens.operators.alerts import status_counts, upsert_alerts
 from fleetlens.schemas import GOLD, SILVER, names
 from fleetlens.sources.layers import check_table_files, enforce_schema
 from fleetlens.sources.tables import stream_path
@@ -29,8 +29,8 @@ log = logging.getLogger("fleetlens.gold")
 _PREFIX = "v="
 
 
-def _snapshot_dir(gold: str, batch_id: int) -> str:
-    return f"{gold.rstrip('/')}/{_PREFIX}{batch_id:020d}"
+def _snapshot_dir(gold: str, version: int) -> str:
+    return f"{gold.rstrip('/')}/{_PREFIX}{version:020d}"
 
 
 def committed_snapshots(spark: SparkSession, gold: str) -> list[int]:
@@ -41,10 +41,9 @@ def committed_snapshots(spark: SparkSession, gold: str) -> list[int]:
     return sorted(ids)
 
 
-def read_gold(spark: SparkSession, gold: str, before: int | None = None,
-              initial: str | None = None) -> DataFrame:
-    """The newest committed alert table (with an id below ``before``, if given)."""
-    ids = [i for i in committed_snapshots(spark, gold) if before is None or i < before]
+def read_gold(spark: SparkSession, gold: str, initial: str | None = None) -> DataFrame:
+    """The newest committed alert table."""
+    ids = committed_snapshots(spark, gold)
     if ids:
         return spark.read.schema(GOLD).parquet(_snapshot_dir(gold, ids[-1]))
     if initial is not None:
@@ -83,11 +82,19 @@ class AlertUpsert:
         self.replay_check = replay_check
         self._written: list[int] = []
 
-    def _apply(self, batch: DataFrame, batch_id: int) -> str:
-        base = read_gold(self.spark, self.gold, before=batch_id, initial=self.initial)
+    def _apply(self, batch: DataFrame) -> str:
+        """Fold the batch into the newest table, whichever run wrote it, as the next version.
+
+        Versions do not follow batch numbers, which start again with a new
+        checkpoint.  A batch that comes again after a crash meets a table
+        that may hold it already, and changes nothing there.
+        """
+        base = read_gold(self.spark, self.gold, initial=self.initial)
         table = upsert_alerts(base, batch, guarded=self.guarded, keep_raised=self.keep_raised)
-        target = _snapshot_dir(self.gold, batch_id)
+        version = max(committed_snapshots(self.spark, self.gold), default=-1) + 1
+        target = _snapshot_dir(self.gold, version)
         table.write.mode("overwrite").parquet(target)
+        self._written.append(version)
         return target
 
     def __call__(self, batch_df: DataFrame, batch_id: int) -> None:
@@ -103,29 +110,21 @@ class AlertUpsert:
                 rejected.write.mode("overwrite").parquet(f"{self.gold}/_rejected/batch_id={batch_id}")
             if sizes["n"] == sizes["keyless"]:
                 return
-            target = self._apply(batch, batch_id)
+            target = self._apply(batch)
             if self.replay_check:
                 first = table_checksum(self.spark.read.parquet(target))
-                self._apply(batch, batch_id)
+                target = self._apply(batch)
                 second = table_checksum(self.spark.read.parquet(target))
                 if first != second:
                     raise ReplayMismatchError(f"batch {batch_id}: {first} != {second}")
-            counts = (vehicle_changes(batch, self.guarded)
-                      .agg(F.count_if(F.col("final.alert_status") == "OPEN").alias("open_count"),
-                           F.count_if(F.col("final.alert_status") == "RESOLVED").alias("resolved_count"))
-                      .select(F.lit(sizes["n"] - sizes["keyless"]).cast("bigint").alias("input_rows"),
-                              "open_count", "resolved_count"))
-            counts.write.mode("overwrite").parquet(f"{self.gold}/_batch_counts/batch_id={batch_id}")
+            status_counts(batch).write.mode("overwrite").parquet(f"{self.gold}/_batch_counts/batch_id={batch_id}")
             log.info("gold batch %s committed to %s", batch_id, target)
         finally:
             batch.unpersist()
-        # Keep the newest snapshot and its base, which a replay of this batch reads.
-        base = [i for i in self._written if i < batch_id]
-        keep_from = base[-1] if base else batch_id
-        for old in self._written:
-            if old < keep_from:
-                remove_own(self.spark, _snapshot_dir(self.gold, old))
-        self._written = [i for i in self._written if keep_from <= i < batch_id] + [batch_id]
+        # Keep the newest table and the one before it, which readers may still hold.
+        for old in self._written[:-2]:
+            remove_own(self.spark, _snapshot_dir(self.gold, old))
+        self._written = self._written[-2:]
 
 
 def start_gold(spark: SparkSession, feed: str, gold: str, checkpoint: str, trigger: dict,
@@ -147,5 +146,5 @@ def start_gold(spark: SparkSession, feed: str, gold: str, checkpoint: str, trigg
 
 
 def batch_counts(spark: SparkSession, gold: str) -> DataFrame:
-    """Per micro-batch: input rows and OPEN and RESOLVED vehicles."""
+    """For each batch of the feed: input rows, vehicles, and how many of them are open and resolved."""
     return spark.read.parquet(f"{gold.rstrip('/')}/_batch_counts")

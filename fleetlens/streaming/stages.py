@@ -11,7 +11,7 @@ from fleetlens.schemas import BRONZE, REJECTS, SILVER
 from fleetlens.sources.layers import check_table_files, enforce_schema
 from fleetlens.sources.dimension import dimension_scan
 from fleetlens.sources.envelope import envelope_source
-from fleetlens.sources.tables import spread_stream, table_stream_source
+from fleetlens.sources.tables import table_stream_source
 
 SERVICE_TRIGGER = {"processingTime": "30 seconds"}
 BACKFILL_TRIGGER = {"availableNow": True}
@@ -33,9 +33,8 @@ def append_sink(stream: DataFrame, target: str, checkpoint: str, trigger: dict,
 
 
 def _messages(spark: SparkSession, source: str, source_format: str, options: dict[str, str]) -> DataFrame:
-    envelope = envelope_source(spark, source_format, source, options)
-    # A broker source splits offset ranges itself (minPartitions); files may need spreading.
-    return envelope if source_format == "kafka" else spread_stream(spark, envelope, source)
+    """File splits, or a broker's ``minPartitions``, set how many tasks parse."""
+    return envelope_source(spark, source_format, source, options)
 
 
 def start_bronze(spark: SparkSession, source: str, target: str, checkpoint: str,

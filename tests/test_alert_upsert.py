@@ -99,7 +99,42 @@ def test_stream_reports_counts_per_micro_batch(spark, sf001):
     start_gold(spark, table_path(sf001, "vehicle_window_stats"), f"{root}/gold", f"{root}/ck", BACKFILL_TRIGGER,
                initial=table_path(sf001, "fleet_alerts")).awaitTermination()
     counts = batch_counts(spark, f"{root}/gold").collect()
-    assert len(counts) == 1
     feed = t.feed()
-    assert counts[0].input_rows == feed.count()
-    assert counts[0].open_count + counts[0].resolved_count == feed.select("vehicle_id").distinct().count()
+    assert len(counts) == feed.select("ingestion_time").distinct().count()
+    assert sum(c.input_rows for c in counts) == feed.count()
+    assert all(c.open_count + c.resolved_count == c.vehicles for c in counts)
+
+
+def _fold(spark, feed, root, checkpoint, **options):
+    from fleetlens.streaming.gold import start_gold
+    from fleetlens.streaming.stages import BACKFILL_TRIGGER
+
+    start_gold(spark, feed, f"{root}/gold", f"{root}/{checkpoint}", BACKFILL_TRIGGER, **options).awaitTermination()
+
+
+def test_new_checkpoint_keeps_stored_alerts(spark, sf0001):
+    from fleetlens.sources.workspace import new_run_dir
+    from fleetlens.streaming.gold import read_gold
+
+    root = new_run_dir(spark, "gold-checkpoint-test")
+    feed = spark.read.parquet(f"{sf0001}/vehicle_window_stats.parquet").where("vehicle_id is not null")
+    ids = [r[0] for r in feed.select("vehicle_id").distinct().orderBy("vehicle_id").limit(4).collect()]
+    for k in (0, 1):
+        feed.where(feed.vehicle_id.isin(ids[2 * k:2 * k + 2])).write.parquet(f"{root}/feed{k}")
+        _fold(spark, f"{root}/feed{k}", root, f"checkpoint{k}")
+    assert sorted(r.vehicle_id for r in read_gold(spark, f"{root}/gold").collect()) == ids
+
+
+def test_replay_check_catches_a_merge_that_adds_up(spark, sf0001, monkeypatch):
+    import pytest
+    from pyspark.sql import functions as F
+
+    from fleetlens.sources.workspace import new_run_dir
+    from fleetlens.streaming import gold
+
+    merge = gold.upsert_alerts
+    monkeypatch.setattr(gold, "upsert_alerts", lambda base, batch, **options: merge(base, batch, **options).withColumn(
+        "anomaly_event_count", F.lit(base.count()).cast("long")))
+    with pytest.raises(Exception, match="ReplayMismatchError"):
+        _fold(spark, f"{sf0001}/vehicle_window_stats.parquet", new_run_dir(spark, "gold-replay-test"), "checkpoint",
+              replay_check=True)

@@ -24,7 +24,7 @@ def test_partitioned_bronze_round_trips(spark, odd):
 def test_route_scan_prunes_partitions(spark, sf001):
     scan = jobs.route_pruned_scan(spark, sf001)
     plan = scan._jdf.queryExecution().executedPlan().toString()
-    assert "PartitionFilters: [isnotnull(route_id" in plan and "= R101)" in plan
+    assert "PartitionFilters: [isnotnull(route_id_folder" in plan and "= =R101)" in plan
     b = FleetTables(spark, sf001).bronze()
     assert _bag(scan) == _bag(b.where("route_id = 'R101'"))
 
