@@ -321,12 +321,3 @@ def label_rule_agreement(classified: DataFrame) -> DataFrame:
     return (classified.groupBy("sent_type", "rule_type").agg(F.count(F.lit(1)).alias("events"))
                       .withColumn("agree", F.coalesce(F.col("sent_type") == F.col("rule_type"), F.lit(False)))
                       .orderBy(F.col("events").desc(), F.col("sent_type").asc_nulls_last(), "rule_type"))
-
-
-def dimension_key_check(dim: DataFrame) -> DataFrame:
-    """vehicle_ids with more than one dimension row, and their distinct routes."""
-    return (dim.groupBy("vehicle_id")
-               .agg(F.count(F.lit(1)).alias("row_count"),
-                    F.array_sort(F.collect_set("route_id")).alias("route_ids"))
-               .where(F.col("row_count") > 1))
-
