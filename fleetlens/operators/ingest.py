@@ -148,3 +148,28 @@ def rejected_messages(envelope: DataFrame) -> DataFrame:
                .otherwise(F.lit("missing_vehicle_id")))
     return dropped.select("partition", "offset", "timestamp", reason.alias("reason"),
                           text.alias("raw_value"))
+
+
+# A scalar that stands where the vehicle id belongs; an escaped quote inside a text never matches.
+_ID_MEMBER = r'^((?s:.*?))"vehicle_id"\s*:\s*(?:null|true|false|-?[0-9][-+.0-9eE]*)'
+
+
+def repaired_messages(envelope: DataFrame) -> DataFrame:
+    """Messages dropped for want of a vehicle id, with the id taken from the message key.
+
+    The id is set inside the JSON text, so every other field, known or not,
+    keeps its value.  Messages without a key, and those dropped for another
+    reason, are not repaired.  Columns are those of the envelope.
+    """
+    text = F.col(_TEXT_COL)
+    keyed = parse_payload(envelope).where(F.col(_PAYLOAD_COL).isNotNull() & F.col("key").isNotNull()
+                                          & F.col(_PAYLOAD_COL)["vehicle_id"].isNull())
+    member = F.expr("to_json(named_struct('vehicle_id', cast(key AS string)))")
+    member = F.substring(member, F.lit(2), F.length(member) - 2)
+    before, found = F.regexp_extract(text, _ID_MEMBER, 1), F.regexp_extract(text, _ID_MEMBER, 0)
+    in_place = F.concat(before, member, F.substring(text, F.length(found) + 1, F.length(text)))
+    # Of two members with one name the last counts, so a new one goes to the end.
+    appended = F.concat(F.regexp_replace(text, r"\s*\}\s*$", ""),
+                        F.when(F.size(F.json_object_keys(text)) > 0, ",").otherwise(""), member, F.lit("}"))
+    return keyed.withColumn("value", F.when(found != "", in_place).otherwise(appended).cast("binary")).select(
+        *envelope.columns)

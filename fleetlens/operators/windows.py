@@ -133,7 +133,8 @@ def latest_window_stats(events: DataFrame, size: str = "1 minute") -> DataFrame:
     The newest window of a vehicle is the one holding its greatest event
     time, so a hash aggregate finds it and only the rows inside it reach
     the window aggregation, instead of aggregating every window of the
-    whole history and discarding all but one.  When several routes share
+    whole history and discarding all but one.  The newest times, one row per
+    vehicle, are counted first and broadcast if few, so the events stay in place.  When several routes share
     that window, the smallest route_id wins, nulls last.
     """
     from fleetlens.operators.alerts import latest_per_vehicle
@@ -141,7 +142,7 @@ def latest_window_stats(events: DataFrame, size: str = "1 minute") -> DataFrame:
     timed = events.where(F.col("event_time").isNotNull())
     newest = (timed.groupBy("vehicle_id").agg(F.max("event_time").alias("_newest"))
                    .select("vehicle_id", F.window("_newest", size).start.alias("_latest_start")))
-    inside = (timed.join(newest, "vehicle_id")
+    inside = (join_small(timed, newest, "vehicle_id", "inner")
                    .where(F.window("event_time", size).start == F.col("_latest_start"))
                    .drop("_latest_start"))
     return latest_per_vehicle(window_stats(inside, size))

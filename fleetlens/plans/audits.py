@@ -321,3 +321,18 @@ def label_rule_agreement(classified: DataFrame) -> DataFrame:
     return (classified.groupBy("sent_type", "rule_type").agg(F.count(F.lit(1)).alias("events"))
                       .withColumn("agree", F.coalesce(F.col("sent_type") == F.col("rule_type"), F.lit(False)))
                       .orderBy(F.col("events").desc(), F.col("sent_type").asc_nulls_last(), "rule_type"))
+
+
+def layer_reconciliation(bronze: DataFrame, silver: DataFrame, gold: DataFrame) -> DataFrame:
+    """Per vehicle of bronze: its events, its windows and their events, and its current alert.
+
+    A window that the dimension doubled counts once.
+    """
+    events = bronze.groupBy("vehicle_id").agg(F.count(F.lit(1)).alias("bronze_events"))
+    windows = (silver.groupBy("vehicle_id", "window_start", "route_id").agg(F.max("event_count").alias("_events"))
+               .groupBy("vehicle_id").agg(F.count(F.lit(1)).alias("windows"), F.sum("_events").alias("window_events")))
+    return (events.join(windows, "vehicle_id", "left")
+            .join(gold.select("vehicle_id", "alert_status", "severity"), "vehicle_id", "left")
+            .select("vehicle_id", "bronze_events", F.coalesce("windows", F.lit(0)).cast("bigint").alias("windows"),
+                    F.coalesce("window_events", F.lit(0)).cast("bigint").alias("window_events"),
+                    "alert_status", "severity"))

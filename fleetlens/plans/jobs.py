@@ -14,12 +14,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetlens.operators import alerts as alert_ops
-from fleetlens.operators.ingest import payload_rows
+from fleetlens.operators.ingest import PAYLOAD_COLUMNS, payload_rows, repaired_messages
 from fleetlens.operators.rules import route_geofence as geofence_op
 from fleetlens.operators.rules import threshold_alerts as threshold_op
 from fleetlens.operators.rules import window_escalation as escalation_op
 from fleetlens.operators.windows import enrich_vehicle, latest_window_stats, silver_rows, speed_utilization
-from fleetlens.plans import audits, reports
+from fleetlens.plans import audits, deliveries, incidents, reports
 from fleetlens.plans import trips as trips_plan
 from fleetlens.plans.context import FleetTables
 from fleetlens.schemas import BRONZE, SILVER
@@ -27,13 +27,16 @@ from fleetlens.sources import dimension as dimension_src
 from fleetlens.sources.envelope import encode_envelope as encode_op
 from fleetlens.sources.envelope import publish_messages
 from fleetlens.sources.layers import (
+    BRONZE_TABLE,
+    GOLD_TABLE,
+    SILVER_TABLE,
     create_layers,
     describe_layers,
     enforce_schema,
     load_dimension_table,
 )
 from fleetlens.sources.sinks import partitioned_write, read_partitioned
-from fleetlens.sources.tables import table_path
+from fleetlens.sources.tables import read_table, table_path
 from fleetlens.sources.workspace import checkpoint_root, new_run_dir
 from fleetlens.streaming.gold import read_gold, start_gold
 from fleetlens.streaming.pipeline import FleetChain, stream_status as status_op
@@ -107,14 +110,16 @@ def silver_label_distribution(spark: SparkSession, tables_dir: str) -> DataFrame
     return reports.label_distribution(_t(spark, tables_dir).feed())
 
 
-def route_sla(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Share of clean windows per route in the hour before the report clock (later windows count too)."""
-    return reports.route_sla(_t(spark, tables_dir).feed(), REPORT_NOW, REPORT_PERIOD)
+def route_sla(spark: SparkSession, tables_dir: str, now: datetime = REPORT_NOW,
+              period: str = REPORT_PERIOD) -> DataFrame:
+    """Share of clean windows per route in the ``period`` before ``now`` (later windows count too)."""
+    return reports.route_sla(_t(spark, tables_dir).feed(), now, period)
 
 
-def speed_histogram(spark: SparkSession, tables_dir: str) -> DataFrame:
+def speed_histogram(spark: SparkSession, tables_dir: str, now: datetime = REPORT_NOW,
+                    period: str = REPORT_PERIOD) -> DataFrame:
     """Windows per bucket of speed as a share of rated speed, over the same period as route_sla."""
-    return reports.speed_histogram(_t(spark, tables_dir).feed(), REPORT_NOW, REPORT_PERIOD)
+    return reports.speed_histogram(_t(spark, tables_dir).feed(), now, period)
 
 
 def window_escalation(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -306,21 +311,52 @@ def layer_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def vehicle_trips(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Trips: runs of a vehicle's readings on one route without a gap above 20 minutes."""
-    t = trips_plan.trips(_t(spark, tables_dir).bronze())
-    return t.select(*trips_plan.TRIP_KEYS, "trip_start", "last_reading", "readings",
-                    F.round((F.unix_micros("last_reading") - F.unix_micros("trip_start")) / F.lit(60_000_000.0), 3)
-                    .alias("duration_min"),
-                    (F.col("last_odometer_km") - F.col("first_odometer_km")).cast("double").alias("distance_km"))
+    """Trips: runs of a vehicle's readings on one known route without a gap above 20 minutes."""
+    t = _t(spark, tables_dir)
+    routes = t.dimension().select("route_id").union(t.bounds().select("route_id")).distinct()
+    trips = trips_plan.trips(t.bronze(), routes)
+    return trips.select(*trips_plan.TRIP_KEYS, "trip_start", "last_reading", "readings",
+                        F.round((F.unix_micros("last_reading") - F.unix_micros("trip_start")) / F.lit(60_000_000.0), 3)
+                        .alias("duration_min"),
+                        (F.col("last_odometer_km") - F.col("first_odometer_km")).cast("double").alias("distance_km"))
+
+
+def _delivery_progress(spark: SparkSession, tables_dir: str, job: str) -> DataFrame:
+    booked, path = read_table(spark, tables_dir, "deliveries"), new_run_dir(spark, job) + "/leg_readings"
+    deliveries.leg_readings(_t(spark, tables_dir).bronze(), booked).write.parquet(path)
+    return deliveries.delivery_progress(booked, spark.read.parquet(path))
 
 
 def sla_breach_prediction(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Open trips at the latest event time, predicted to miss their route's usual deadline or not."""
+    """Each delivery under a deadline, judged half-way: when it should arrive, and whether that is too late."""
+    return _delivery_progress(spark, tables_dir, "sla_breach_prediction").drop("arrived_at")
+
+
+def delivery_sla_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per route: deliveries on time, late or not arrived, and how well the half-way prediction foresaw the late ones."""
+    return deliveries.delivery_sla_report(_delivery_progress(spark, tables_dir, "delivery_sla_report"))
+
+
+def alert_incidents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Incident log: when each vehicle's alerts opened and resolved, their worst severity and the delay until seen."""
+    return incidents.alert_incidents(_t(spark, tables_dir).feed())
+
+
+def fleet_last_seen(spark: SparkSession, tables_dir: str, now: datetime = REPORT_NOW) -> DataFrame:
+    """Every vehicle's last contact and last known position at ``now``, silent vehicles included."""
     t = _t(spark, tables_dir)
-    path = new_run_dir(spark, "sla_breach_prediction") + "/trips"
-    trips_plan.trips(t.bronze()).write.parquet(path)
-    return trips_plan.sla_breach_prediction(t.bronze(), t.dimension(), dim_ok=t.is_small("vehicle_reference"),
-                                            trip_table=spark.read.parquet(path))
+    return incidents.fleet_last_seen(t.bronze(), t.dimension(), now)
+
+
+def reject_recovery(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Messages dropped for want of a vehicle id, published again with the id of their key, and ingested."""
+    root = new_run_dir(spark, "reject_recovery")
+    publish_messages(repaired_messages(_t(spark, tables_dir).messages()), path=f"{root}/messages")
+    start_bronze(spark, f"{root}/messages", f"{root}/bronze/raw_telemetry", f"{root}/_checkpoints/bronze",
+                 BACKFILL_TRIGGER).awaitTermination()
+    recovered = spark.read.schema(BRONZE).parquet(f"{root}/bronze/raw_telemetry")
+    return recovered.select(*PAYLOAD_COLUMNS, F.col("kafka_partition").alias("source_partition"),
+                            F.col("kafka_offset").alias("source_offset"))
 
 
 # ---------------------------------------------------------------- windows in batch
@@ -351,11 +387,11 @@ def attention_now(spark: SparkSession, tables_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- streams
 
 def _chain(spark: SparkSession, tables_dir: str, job: str, threshold: bool = False,
-           quarantine: bool = False) -> FleetChain:
+           quarantine: bool = False, catalog: bool = False) -> FleetChain:
     t = _t(spark, tables_dir)
     return FleetChain(spark, table_path(t.tables_dir, "telemetry_messages"), t.dimension(),
                       new_run_dir(spark, job), bounds=t.bounds() if threshold else None,
-                      quarantine=quarantine)
+                      quarantine=quarantine, catalog=catalog)
 
 
 def bronze_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -411,6 +447,17 @@ def fleet_stream_chain(spark: SparkSession, tables_dir: str) -> DataFrame:
     return chain.gold()
 
 
+def fleet_catalog_run(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The three streams run into the catalogue tables, and those tables reconciled per vehicle.
+
+    Afterwards ``bronze.raw_telemetry``, ``silver.vehicle_window_stats`` and
+    ``gold.fleet_alerts`` show this run.
+    """
+    create_layers(spark, location=f"{checkpoint_root(spark)}/fleetlens-warehouse")
+    _chain(spark, tables_dir, "fleet_catalog_run", catalog=True).run_backfill()
+    return audits.layer_reconciliation(spark.table(BRONZE_TABLE), spark.table(SILVER_TABLE), spark.table(GOLD_TABLE))
+
+
 def threshold_fleet_chain(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The stream chain on the threshold path; the resulting alert table."""
     chain = _chain(spark, tables_dir, "threshold_fleet_chain", threshold=True)

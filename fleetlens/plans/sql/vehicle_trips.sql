@@ -1,4 +1,4 @@
--- Trips: runs of a vehicle's parsed readings on one route with no gap above 20 minutes.
+-- Trips: runs of a vehicle's parsed readings on one known route with no gap above 20 minutes.
 WITH raw AS (
     SELECT "partition" AS kafka_partition, "offset" AS kafka_offset, "timestamp" AS kafka_enqueue_time,
            CASE WHEN value IS NOT NULL AND json_valid(decode(value)) AND json_type(decode(value)) = 'OBJECT'
@@ -33,8 +33,11 @@ WITH raw AS (
     WHERE vehicle_id IS NOT NULL
 )
 , r AS (
-    SELECT DISTINCT vehicle_id, route_id, event_time, kafka_partition, kafka_offset, odometer_km
-    FROM bronze WHERE event_time IS NOT NULL
+    SELECT DISTINCT upper(trim(vehicle_id)) AS vehicle_id, route_id, event_time, kafka_partition, kafka_offset, odometer_km
+    FROM bronze
+    WHERE event_time IS NOT NULL
+      AND route_id IN (SELECT route_id FROM vehicle_reference WHERE route_id IS NOT NULL
+                       UNION SELECT route_id FROM route_bounds)
 ), g AS (
     SELECT *, lag(event_time) OVER (PARTITION BY vehicle_id, route_id
                                     ORDER BY event_time, kafka_partition, kafka_offset) AS prev_time

@@ -1,13 +1,9 @@
-"""Trips and mid-route deadline prediction.
+"""Trips: runs of a vehicle's readings on one known route.
 
-A trip is a run of a vehicle's readings on one route with no gap longer
-than ``gap_minutes``; readings arrive every few seconds while a vehicle
-drives.  The tables hold no delivery deadlines, so each route's service
-deadline is taken from its own history: the 90th percentile of the
-durations of its completed trips.  An open trip's final duration is
-projected from its progress, the distance it has covered against the
-route's median trip distance, and it is predicted to breach when the
-projection exceeds the route's deadline.
+A trip has no gap longer than ``gap_minutes``; readings arrive every few
+seconds while a vehicle drives.  A reading without a known route neither
+starts nor ends a trip and is not counted, and vehicle ids are compared
+without case and outer spaces, so dirty messages make no trips of their own.
 
 Trip boundaries come from the bucketed previous-reading scan, so a vehicle
 that sends a large share of all readings is split over many tasks.
@@ -15,23 +11,28 @@ that sends a large share of all readings is split over many tasks.
 
 from __future__ import annotations
 
-import datetime as dt
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fleetlens.functions import seconds_between
 from fleetlens.operators.joins import join_small
+from fleetlens.plans.deliveries import vehicle_key
 from fleetlens.operators.sequences import previous_non_nulls
 
 TRIP_KEYS = ["vehicle_id", "route_id"]
 _ORDER = ["kafka_partition", "kafka_offset"]
 
 
-def trips(bronze: DataFrame, gap_minutes: int = 20) -> DataFrame:
-    """One row per trip: start, last reading, readings, and first and last odometer."""
+def trips(bronze: DataFrame, routes: DataFrame, gap_minutes: int = 20, routes_ok: bool | None = None) -> DataFrame:
+    """One row per trip: start, last reading, readings, and first and last odometer.
+
+    ``routes`` lists the known ``route_id``s; ``routes_ok`` says that the
+    list is known to be small enough to broadcast.
+    """
     keys = TRIP_KEYS + ["event_time"] + _ORDER
-    readings = bronze.where(F.col("event_time").isNotNull()).select(*keys, "odometer_km")
+    timed = (bronze.where(F.col("event_time").isNotNull()).select(*keys, "odometer_km")
+             .withColumn("vehicle_id", vehicle_key(F.col("vehicle_id"))))
+    readings = join_small(timed, routes, "route_id", "left_semi", checked=routes_ok)
     prev = previous_non_nulls(readings, TRIP_KEYS, "event_time", _ORDER, {"event_time": "_prev_time"},
                               drop_repeats=True, keep_bucket=True)
     gap = F.lit(gap_minutes * 60.0)
@@ -47,57 +48,3 @@ def trips(bronze: DataFrame, gap_minutes: int = 20) -> DataFrame:
         F.count(F.lit(1)).alias("readings"),
         F.min_by("odometer_km", odo_order).alias("first_odometer_km"),
         F.max_by("odometer_km", odo_order).alias("last_odometer_km"))
-
-
-def _with_measures(t: DataFrame) -> DataFrame:
-    return (t.withColumn("elapsed_min", seconds_between(F.col("last_reading"), F.col("trip_start")) / 60.0)
-             .withColumn("distance_km", (F.col("last_odometer_km") - F.col("first_odometer_km")).cast("double")))
-
-
-def route_norms(closed: DataFrame, min_trips: int = 5) -> DataFrame:
-    """Per route: completed trips, median distance and duration, and the 90th-percentile deadline."""
-    return (closed.where(F.col("distance_km") > 0)
-                  .groupBy("route_id")
-                  .agg(F.count(F.lit(1)).alias("route_trips"),
-                       F.percentile_approx("distance_km", 0.5).alias("route_median_km"),
-                       F.percentile_approx("elapsed_min", 0.5).alias("route_median_min"),
-                       F.percentile_approx("elapsed_min", 0.9).alias("deadline_min"))
-                  .where(F.col("route_trips") >= min_trips))
-
-
-def sla_breach_prediction(bronze: DataFrame, dim: DataFrame, as_of: dt.datetime | None = None,
-                          gap_minutes: int = 20, min_progress: float = 0.1,
-                          dim_ok: bool | None = None, trip_table: DataFrame | None = None) -> DataFrame:
-    """Open trips at ``as_of`` (default: the latest event time) with a breach prediction.
-
-    ``progress`` is distance covered over the route's median trip distance
-    (capped at 1); the projected duration is elapsed time over progress.
-    Trips with less than ``min_progress`` or on routes without enough
-    history get a null prediction.  ``trip_table`` passes trips already
-    computed (and written) from ``bronze``, which both the history and the
-    open trips read.
-    """
-    all_trips = trip_table if trip_table is not None else trips(bronze, gap_minutes)
-    if as_of is None:
-        as_of = all_trips.agg(F.max("last_reading")).first()[0]
-    cutoff = F.lit(as_of).cast("timestamp") - F.expr(f"INTERVAL {gap_minutes} MINUTES")
-    t = _with_measures(all_trips).where(F.col("trip_start") <= F.lit(as_of).cast("timestamp"))
-    closed = t.where(F.col("last_reading") < cutoff)
-    open_trips = t.where(F.col("last_reading") >= cutoff)
-    norms = route_norms(closed)
-    # The norms are computed, one row per route: adaptive execution sees their
-    # real size and broadcasts them, without a count that would recompute the trips.
-    j = open_trips.join(norms, "route_id", "left")
-    progress = F.least(F.try_divide(F.col("distance_km"), F.col("route_median_km")), F.lit(1.0))
-    projected = F.when(progress >= min_progress, F.col("elapsed_min") / progress)
-    drivers = dim.groupBy("vehicle_id").agg(F.min("driver_name").alias("driver_name"))
-    out = (j.withColumn("progress", progress)
-            .withColumn("projected_min", projected)
-            .withColumn("predicted_breach", F.when(F.col("projected_min").isNotNull()
-                                                   & F.col("deadline_min").isNotNull(),
-                                                   F.col("projected_min") > F.col("deadline_min"))))
-    out = join_small(out, drivers, "vehicle_id", "left", checked=dim_ok)
-    return out.select("vehicle_id", "driver_name", "route_id", "trip_start", "last_reading", "readings",
-                      F.round("elapsed_min", 1).alias("elapsed_min"), F.round("distance_km", 1).alias("distance_km"),
-                      F.round("progress", 3).alias("progress"), F.round("projected_min", 1).alias("projected_min"),
-                      F.round("deadline_min", 1).alias("deadline_min"), "predicted_breach")

@@ -8,10 +8,12 @@ from pyspark.sql.types import StructType
 
 from fleetlens.schemas import BRONZE, DIMENSION, GOLD, SILVER
 
+BRONZE_TABLE, SILVER_TABLE, GOLD_TABLE = "bronze.raw_telemetry", "silver.vehicle_window_stats", "gold.fleet_alerts"
+
 LAYER_TABLES: dict[str, tuple[str, StructType]] = {
-    "bronze.raw_telemetry": ("Raw telemetry, one row per message, with broker lineage", BRONZE),
-    "silver.vehicle_window_stats": ("One-minute window statistics per vehicle and route", SILVER),
-    "gold.fleet_alerts": ("Current alert per vehicle", GOLD),
+    BRONZE_TABLE: ("Raw telemetry, one row per message, with broker lineage", BRONZE),
+    SILVER_TABLE: ("One-minute window statistics per vehicle and route", SILVER),
+    GOLD_TABLE: ("Current alert per vehicle", GOLD),
     "reference.vehicle_dimension": ("Vehicle dimension", DIMENSION),
 }
 
@@ -83,6 +85,12 @@ def create_layers(spark: SparkSession, location: str | None = None) -> None:
                   f"COMMENT '{comment}'")
 
 
+def locate_table(spark: SparkSession, table: str, path: str) -> None:
+    """Let a catalogue table show the files of ``path``; the files it showed before stay where they are."""
+    spark.sql(f"ALTER TABLE {table} SET LOCATION '{path}'")
+    spark.catalog.refreshTable(table)
+
+
 def load_dimension_table(spark: SparkSession, dim, table: str = "reference.vehicle_dimension",
                          check_key: bool = False) -> None:
     """Replace the dimension table whole with ``dim``'s rows (a DataFrame or a list of tuples).

@@ -20,7 +20,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from fleetlens.operators.alerts import status_counts, upsert_alerts
 from fleetlens.schemas import GOLD, SILVER, names
-from fleetlens.sources.layers import check_table_files, enforce_schema
+from fleetlens.sources.layers import check_table_files, enforce_schema, locate_table
 from fleetlens.sources.tables import stream_path
 from fleetlens.sources.workspace import exists, list_dirs, remove_own
 
@@ -69,18 +69,23 @@ class AlertUpsert:
     opening stamp of a still-open alert, and ``replay_check`` applies every
     micro-batch twice and fails if the second application changes anything.
     Rows without a vehicle_id are set aside under ``<gold>/_rejected``;
-    per-batch counts go to ``<gold>/_batch_counts``.
+    per-batch counts go to ``<gold>/_batch_counts``.  ``table`` names a
+    catalogue table that shows the newest snapshot from each commit on.
     """
 
     def __init__(self, spark: SparkSession, gold: str, initial: str | None = None,
-                 guarded: bool = True, keep_raised: bool = False, replay_check: bool = False):
+                 guarded: bool = True, keep_raised: bool = False, replay_check: bool = False,
+                 table: str | None = None):
         self.spark = spark
         self.gold = gold.rstrip("/")
         self.initial = initial
         self.guarded = guarded
         self.keep_raised = keep_raised
         self.replay_check = replay_check
+        self.table = table
         self._written: list[int] = []
+        if table:
+            locate_table(spark, table, _snapshot_dir(self.gold, max(committed_snapshots(spark, self.gold), default=0)))
 
     def _apply(self, batch: DataFrame) -> str:
         """Fold the batch into the newest table, whichever run wrote it, as the next version.
@@ -118,6 +123,8 @@ class AlertUpsert:
                 if first != second:
                     raise ReplayMismatchError(f"batch {batch_id}: {first} != {second}")
             status_counts(batch).write.mode("overwrite").parquet(f"{self.gold}/_batch_counts/batch_id={batch_id}")
+            if self.table:
+                locate_table(self.spark, self.table, target)
             log.info("gold batch %s committed to %s", batch_id, target)
         finally:
             batch.unpersist()
@@ -129,7 +136,8 @@ class AlertUpsert:
 
 def start_gold(spark: SparkSession, feed: str, gold: str, checkpoint: str, trigger: dict,
                initial: str | None = None, guarded: bool = True, keep_raised: bool = False,
-               replay_check: bool = False, name: str | None = "gold") -> StreamingQuery:
+               replay_check: bool = False, name: str | None = "gold",
+               table: str | None = None) -> StreamingQuery:
     """Stream the window feed (a folder or file of silver rows) into the alert table.
 
     The files already in the feed are checked against the silver schema
@@ -138,7 +146,7 @@ def start_gold(spark: SparkSession, feed: str, gold: str, checkpoint: str, trigg
     """
     check_table_files(spark, feed, SILVER)
     stream = stream_path(spark, feed, SILVER)
-    sink = AlertUpsert(spark, gold, initial, guarded, keep_raised, replay_check)
+    sink = AlertUpsert(spark, gold, initial, guarded, keep_raised, replay_check, table)
     w = stream.writeStream.foreachBatch(sink).option("checkpointLocation", checkpoint).trigger(**trigger)
     if name:
         w = w.queryName(name)

@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from fleetlens.schemas import BRONZE, REJECTS, SILVER
+from fleetlens.sources.layers import BRONZE_TABLE, GOLD_TABLE, SILVER_TABLE, locate_table
 from fleetlens.sources.workspace import exists
 from fleetlens.streaming.gold import read_gold, start_gold
 from fleetlens.streaming.stages import (
@@ -62,7 +63,9 @@ class FleetChain:
     ``messages`` is a folder (or file) of broker envelopes, or with
     ``source_format='kafka'`` the broker given by ``source_options``; ``dim``
     the vehicle dimension; with ``bounds`` the silver labels come from the
-    threshold rules.  ``quarantine`` adds the rejected-message stream.
+    threshold rules.  ``quarantine`` adds the rejected-message stream.  With
+    ``catalog`` the streams write the layers' catalogue tables by name, which
+    then show this pipeline's folders (``create_layers`` makes the tables).
     """
 
     ORDER = ("bronze", "bronze_rejects", "silver", "gold")
@@ -70,7 +73,8 @@ class FleetChain:
     def __init__(self, spark: SparkSession, messages: str, dim: DataFrame, root: str,
                  bounds: DataFrame | None = None, quarantine: bool = False,
                  window: str = "1 minute", delay: str = "1 minute",
-                 source_format: str = "parquet", source_options: dict[str, str] | None = None):
+                 source_format: str = "parquet", source_options: dict[str, str] | None = None,
+                 catalog: bool = False):
         self.spark = spark
         self.messages = messages
         self.dim = dim
@@ -82,19 +86,26 @@ class FleetChain:
         self.source_format = source_format
         self.source_options = dict(source_options or {})
         self.queries: dict[str, StreamingQuery] = {}
+        self.catalog = catalog
+        if catalog:
+            locate_table(spark, BRONZE_TABLE, self.paths.bronze)
+            locate_table(spark, SILVER_TABLE, self.paths.silver)
 
     def _start(self, stage: str, trigger: dict) -> StreamingQuery:
         p = self.paths
         src = dict(source_format=self.source_format, **self.source_options)
         if stage == "bronze":
-            return start_bronze(self.spark, self.messages, p.bronze, p.checkpoint("bronze"), trigger, **src)
+            return start_bronze(self.spark, self.messages, BRONZE_TABLE if self.catalog else p.bronze,
+                                p.checkpoint("bronze"), trigger, **src)
         if stage == "bronze_rejects":
             return start_rejects(self.spark, self.messages, p.rejects, p.checkpoint("bronze_rejects"), trigger,
                                  **src)
         if stage == "silver":
-            return start_silver(self.spark, p.bronze, self.dim, p.silver, p.checkpoint("silver"), trigger,
+            return start_silver(self.spark, p.bronze, self.dim, SILVER_TABLE if self.catalog else p.silver,
+                                p.checkpoint("silver"), trigger,
                                 size=self.window, delay=self.delay, bounds=self.bounds)
-        return start_gold(self.spark, p.silver, p.gold, p.checkpoint("gold"), trigger)
+        return start_gold(self.spark, p.silver, p.gold, p.checkpoint("gold"), trigger,
+                          table=GOLD_TABLE if self.catalog else None)
 
     def stages(self) -> list[str]:
         return [s for s in self.ORDER if s != "bronze_rejects" or self.quarantine]

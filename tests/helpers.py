@@ -15,6 +15,11 @@ def ts(text: str) -> dt.datetime:
     return dt.datetime.fromisoformat(text).replace(tzinfo=UTC)
 
 
+def instant(collected: dt.datetime | None) -> dt.datetime | None:
+    """A collected timestamp, which carries the machine's local time, as a UTC instant."""
+    return collected and collected.astimezone(UTC)
+
+
 def envelope(spark, values, partition: int = 0, start_offset: int = 0):
     """Broker messages with the given values (str, dict or None), one offset apart."""
     rows = []

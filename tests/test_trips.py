@@ -1,4 +1,4 @@
-"""Trip segmentation against a pandas sessionization, and the breach rule on a made-up route."""
+"""Trip segmentation against a pandas sessionization, and readings that make no trips."""
 
 from __future__ import annotations
 
@@ -7,52 +7,32 @@ import datetime as dt
 import pandas as pd
 
 from fleetlens.plans.context import FleetTables
-from fleetlens.plans.trips import sla_breach_prediction, trips
-from fleetlens.schemas import DIMENSION
-from tests.helpers import bronze, ts
+from fleetlens.plans.trips import trips
+from tests.helpers import bronze, instant, ts
 
 
 def test_trips_equal_pandas_sessions(spark, sf001):
-    b = FleetTables(spark, sf001).bronze()
+    t = FleetTables(spark, sf001)
+    b, routes = t.bronze(), t.bounds().select("route_id")
+    known = {r.route_id for r in routes.collect()}
     keys = ["vehicle_id", "route_id", "event_time", "kafka_partition", "kafka_offset"]
     pdf = pd.DataFrame([r.asDict() for r in b.where("event_time IS NOT NULL").select(*keys).collect()])
-    pdf = pdf.drop_duplicates(keys).sort_values(["vehicle_id", "route_id", "event_time", "kafka_partition",
-                                                 "kafka_offset"], na_position="first")
-    expected = []
-    for (_, _), g in pdf.groupby(["vehicle_id", "route_id"], dropna=False, sort=False):
-        gap = g["event_time"].diff() > pd.Timedelta(minutes=20)
-        expected.append(int(gap.sum()) + 1)
-    got = trips(b)
-    assert got.count() == sum(expected)
+    pdf = pdf[pdf["route_id"].isin(known)]
+    pdf["vehicle_id"] = pdf["vehicle_id"].str.strip(" ").str.upper()
+    pdf = pdf.drop_duplicates(keys).sort_values(keys)
+    expected = 0
+    for _, g in pdf.groupby(["vehicle_id", "route_id"], sort=False):
+        expected += int((g["event_time"].diff() > pd.Timedelta(minutes=20)).sum()) + 1
+    got = trips(b, routes)
+    assert got.count() == expected
     assert got.agg({"readings": "sum"}).first()[0] == len(pdf)
 
 
-def _trip(vehicle, start, minutes, km, route="R1", step_s=60):
-    rows = []
-    n = int(minutes * 60 / step_s)
-    for i in range(n + 1):
-        rows.append(dict(vehicle_id=vehicle, route_id=route, kafka_partition=0, kafka_offset=len(rows),
-                         event_time=start + dt.timedelta(seconds=i * step_s), odometer_km=1000.0 + km * i / n,
-                         alert_type="normal", severity="NORMAL"))
-    return rows
-
-
-def test_breach_rule_on_a_made_up_route(spark):
-    # Made-up history: six completed trips of 60 min and 30 km, one of 90 min.
-    day = ts("2025-03-03 00:00:00")
-    rows = []
-    for i in range(6):
-        rows += _trip(f"H{i}", day + dt.timedelta(hours=2 * i), 60, 30)
-    rows += _trip("H9", day + dt.timedelta(hours=14), 90, 30)
-    now = day + dt.timedelta(hours=20)
-    # Open trips: one at half the distance after 60 minutes (projects 120), one after 20 (projects 40).
-    rows += _trip("SLOW", now - dt.timedelta(minutes=60), 60, 15)
-    rows += _trip("FAST", now - dt.timedelta(minutes=20), 20, 15)
-    for i, r in enumerate(rows):
-        r["kafka_offset"] = i
-    dim = spark.createDataFrame([("SLOW", "Ana", "R1", "Route 1", "Van", 90, 1, "D")], DIMENSION)
-    out = {r.vehicle_id: r for r in sla_breach_prediction(bronze(spark, rows), dim, as_of=now).collect()}
-    assert set(out) == {"SLOW", "FAST"}
-    assert out["SLOW"].predicted_breach is True and out["FAST"].predicted_breach is False
-    assert abs(out["SLOW"].progress - 0.5) < 1e-6 and out["SLOW"].driver_name == "Ana"
-    assert 60.0 <= out["SLOW"].deadline_min <= 90.0
+def test_unknown_routes_and_id_spellings_make_no_trips(spark):
+    # Made-up readings: every third one names no route or an unknown one, every fifth spells the id otherwise.
+    start = ts("2025-03-03 08:00:00")
+    rows = [dict(vehicle_id="vh1 " if i % 5 == 0 else "VH1", route_id=("R1", "R1", None, "R1", "R1", "R999")[i % 6],
+                 kafka_partition=0, kafka_offset=i, event_time=start + dt.timedelta(seconds=10 * i),
+                 odometer_km=100.0 + i) for i in range(60)]
+    out = trips(bronze(spark, rows), spark.createDataFrame([("R1",)], "route_id string")).collect()
+    assert [(r.vehicle_id, r.route_id, instant(r.trip_start), r.readings) for r in out] == [("VH1", "R1", start, 40)]
