@@ -197,6 +197,44 @@ def _upsert_keep_raised(state: DataFrame, feed: DataFrame) -> DataFrame:
     return _merge(state, agg, True, raised_override=raised)
 
 
+def alert_history(state: DataFrame, feed: DataFrame) -> DataFrame:
+    """Every version of every alert row while ``feed``'s batches are folded into ``state``.
+
+    A stored row is version 1 of its vehicle, valid from the beginning (null
+    ``valid_from``).  Each batch whose winner is recent enough to be applied
+    gives the next version.  Only the winners, one per vehicle and batch,
+    are ordered per vehicle.
+    """
+    stored = state.select(F.col("vehicle_id"), F.struct(*names(GOLD)).alias("s"))
+    by_time = Window.partitionBy("vehicle_id").orderBy("ingestion_time")
+    earlier = by_time.rowsBetween(Window.unboundedPreceding, -1)
+    w = batch_winners(feed).drop("rows").join(stored, "vehicle_id", "left")
+    newest = F.greatest(F.max("w.window_end").over(earlier), F.col("s.window_end"))
+    w = (w.withColumn("_newest", newest)
+          .withColumn("first", F.first(F.struct("w.driver_name", "w.route_name", "w.home_depot", "ingestion_time"))
+                      .over(by_time))
+          .where(F.col("_newest").isNull() | (F.col("w.window_end") >= F.col("_newest"))))
+    stamps = _stamps(F.col("ingestion_time"), F.col("w.alert_status"))
+    columns = []
+    for c in names(GOLD):
+        if c == "alert_id":
+            value = uuid_from(F.col("vehicle_id"), F.unix_micros("first.ingestion_time"))
+        elif c == "vehicle_id":
+            value = F.col(c)
+        elif c in GOLD_INSERT_ONLY:
+            value = F.col(f"first.{c}")
+        else:
+            value = stamps[c] if c in stamps else F.col(f"w.{c}")
+        if c in GOLD_INSERT_ONLY:
+            value = F.when(F.col("s").isNotNull(), F.col(f"s.{c}")).otherwise(value)
+        columns.append(value.cast(GOLD[c].dataType).alias(c))
+    versions = state.select(*names(GOLD), F.lit(None).cast("timestamp").alias("valid_from")).unionByName(
+        w.select(*columns, F.col("ingestion_time").alias("valid_from")))
+    order = Window.partitionBy("vehicle_id").orderBy(F.col("valid_from").asc_nulls_first())
+    return versions.select(*names(GOLD), F.row_number().over(order).cast("bigint").alias("version"), "valid_from",
+                           F.lead("valid_from").over(order).alias("valid_to"))
+
+
 def alert_changes(before: DataFrame, after: DataFrame, key: str = "vehicle_id") -> DataFrame:
     """Change feed between two alert snapshots: insert, update pre/post images, delete."""
     cols = names(GOLD)

@@ -285,9 +285,9 @@ def latest_escalation(feed: DataFrame) -> DataFrame:
                       "critical_windows", "warning_windows")
 
 
-def late_event_drop(bronze: DataFrame, batch_seconds: int = 30, window_seconds: int = 60,
-                    delay_seconds: int = 60) -> DataFrame:
-    """Rows a watermark of ``delay`` drops when bronze arrives in fixed broker-time micro-batches.
+def with_late_mark(bronze: DataFrame, batch_seconds: int = 30, window_seconds: int = 60,
+                   delay_seconds: int = 60) -> DataFrame:
+    """Timed rows, with ``late`` where a watermark drops them as bronze arrives in broker-time micro-batches.
 
     The late filter of micro-batch k uses the watermark computed after
     batch k-1, which reflects event times up to batch k-2.  The per-batch
@@ -306,9 +306,15 @@ def late_event_drop(bronze: DataFrame, batch_seconds: int = 30, window_seconds:
     j = timed.join(thresholds, "batch_start")
     wstart = epoch_bucket(F.col("event_time"), window_seconds)
     wend = wstart + F.expr(f"INTERVAL {window_seconds} SECONDS")
-    return (j.where(wend <= F.col("late_threshold"))
-             .select("vehicle_id", "route_id", "event_time", *_LINEAGE, wstart.alias("window_start"),
-                     "batch_start", "late_threshold"))
+    return (j.withColumn("window_start", wstart)
+             .withColumn("late", F.coalesce(wend <= F.col("late_threshold"), F.lit(False))))
+
+
+def late_event_drop(bronze: DataFrame) -> DataFrame:
+    """The rows that a one-minute watermark drops when bronze arrives in 30-second micro-batches."""
+    return (with_late_mark(bronze).where("late")
+            .select("vehicle_id", "route_id", "event_time", *_LINEAGE, "window_start", "batch_start",
+                    "late_threshold"))
 
 
 def late_drop_counts(dropped: DataFrame) -> DataFrame:

@@ -19,7 +19,7 @@ from fleetlens.operators.rules import route_geofence as geofence_op
 from fleetlens.operators.rules import threshold_alerts as threshold_op
 from fleetlens.operators.rules import window_escalation as escalation_op
 from fleetlens.operators.windows import enrich_vehicle, latest_window_stats, silver_rows, speed_utilization
-from fleetlens.plans import audits, deliveries, incidents, reports
+from fleetlens.plans import audits, deliveries, incidents, repair, reports
 from fleetlens.plans import trips as trips_plan
 from fleetlens.plans.context import FleetTables
 from fleetlens.schemas import BRONZE, SILVER
@@ -40,7 +40,13 @@ from fleetlens.sources.tables import read_table, table_path
 from fleetlens.sources.workspace import checkpoint_root, new_run_dir
 from fleetlens.streaming.gold import read_gold, start_gold
 from fleetlens.streaming.pipeline import FleetChain, stream_status as status_op
-from fleetlens.streaming.stages import BACKFILL_TRIGGER, start_bronze, start_rejects, start_silver
+from fleetlens.streaming.stages import (
+    BACKFILL_TRIGGER,
+    start_bronze,
+    start_rejects,
+    start_silver,
+    start_unique_readings,
+)
 
 # Clock of the trailing-period reports over the stored feed.
 REPORT_NOW = datetime(2025, 3, 4, 12, 0, 0, tzinfo=timezone.utc)
@@ -198,6 +204,12 @@ def alert_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
     return alert_ops.alert_changes(before, gold_alerts(spark, tables_dir))
 
 
+def alert_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every state the alert table goes through in the upsert run, with the time each was valid."""
+    t = _t(spark, tables_dir)
+    return alert_ops.alert_history(t.alerts(), t.feed())
+
+
 # ---------------------------------------------------------------- bronze audits
 
 def bronze_label_distribution(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -370,6 +382,23 @@ def silver_backfill(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.read.schema(SILVER).parquet(target)
 
 
+def silver_late_repair(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Windows that lost late events, computed anew and put back into the silver table; the rows written."""
+    t, root = _t(spark, tables_dir), new_run_dir(spark, "silver_late_repair")
+    silver, repaired = f"{root}/silver/vehicle_window_stats", f"{root}/repaired_windows"
+    small = t.is_small("vehicle_reference")
+    marked = audits.with_late_mark(t.bronze())
+    closed = t.bronze().agg((F.max("event_time") - F.expr("INTERVAL 1 MINUTE")).alias("_closed_at"))
+    streamed = silver_rows(marked.where("NOT late"), t.dimension(), broadcast_ok=small)
+    # One row: the watermark after the last micro-batch.
+    repair.write_silver_by_hour(streamed.join(F.broadcast(closed), F.col("window_end") <= F.col("_closed_at")), silver)
+    repair.affected_windows(marked.where("late")).write.parquet(f"{root}/affected_windows")
+    affected = spark.read.parquet(f"{root}/affected_windows")
+    repair.repaired_windows(t.bronze(), t.dimension(), affected, small).write.parquet(repaired)
+    repair.replace_windows(spark, silver, spark.read.parquet(repaired))
+    return spark.read.parquet(repaired)
+
+
 def daily_vehicle_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One-day windows per vehicle and route over all bronze rows."""
     t = _t(spark, tables_dir)
@@ -440,6 +469,14 @@ def threshold_silver_windows(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _silver_stream(spark, tables_dir, "threshold_silver_windows", threshold=True)
 
 
+def unique_readings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Bronze streamed into a table that holds each reading once, and read back."""
+    root = new_run_dir(spark, "unique_readings")
+    start_unique_readings(spark, _t(spark, tables_dir).bronze_path(), f"{root}/unique_readings",
+                          f"{root}/_checkpoints/unique_readings", BACKFILL_TRIGGER).awaitTermination()
+    return spark.read.schema(BRONZE).parquet(f"{root}/unique_readings")
+
+
 def fleet_stream_chain(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Bronze, silver and gold streams run to completion; the resulting alert table."""
     chain = _chain(spark, tables_dir, "fleet_stream_chain")

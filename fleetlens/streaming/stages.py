@@ -59,6 +59,28 @@ def start_rejects(spark: SparkSession, source: str, target: str, checkpoint: str
     return append_sink(rows, target, checkpoint, trigger, name)
 
 
+# What makes two bronze rows one reading; the broker's own columns differ between deliveries.
+READING = ("vehicle_id", "event_time", "lat", "lon", "speed_kmh", "fuel_pct", "engine_temp_c", "odometer_km",
+           "alert_type", "route_id")
+_STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+
+
+def start_unique_readings(spark: SparkSession, bronze: str, target: str, checkpoint: str,
+                          trigger: dict = SERVICE_TRIGGER, name: str | None = "unique_readings") -> StreamingQuery:
+    """Bronze to a table that holds each reading once, however late a copy comes.
+
+    Since a copy may come at any time, the state keeps every reading; it is
+    held in RocksDB, on the executors' disks rather than in their memory.
+    """
+    rows = table_stream_source(spark, bronze, BRONZE).dropDuplicates(list(READING))
+    before = spark.conf.get(_STATE_STORE)
+    spark.conf.set(_STATE_STORE, "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider")
+    try:
+        return append_sink(rows, target, checkpoint, trigger, name)
+    finally:
+        spark.conf.set(_STATE_STORE, before)
+
+
 def start_silver(spark: SparkSession, bronze: str, dim: DataFrame, target: str, checkpoint: str,
                  trigger: dict = SERVICE_TRIGGER, size: str = "1 minute", slide: str | None = None,
                  delay: str = "1 minute", bounds: DataFrame | None = None,
