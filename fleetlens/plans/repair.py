@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField, StructType
 
 from fleetlens.functions import epoch_bucket
 from fleetlens.operators.joins import join_small
@@ -51,7 +52,7 @@ def replace_windows(spark: SparkSession, silver: str, repaired: DataFrame) -> No
     An hour is replaced whole once its new files are complete, and a second
     run gives the same table.
     """
-    stored = spark.read.parquet(silver)
+    stored = spark.read.schema(StructType([*SILVER.fields, StructField(_HOUR, LongType())])).parquet(silver)
     windows = repaired.select(*WINDOW).distinct()
     hours = repaired.select(F.unix_seconds(epoch_bucket(F.col("window_start"), 3600)).alias(_HOUR)).distinct()
     others = _same_window(join_small(stored, hours, _HOUR, "left_semi"), windows, "left_anti")
