@@ -35,7 +35,7 @@ from fleetlens.sources.layers import (
     enforce_schema,
     load_dimension_table,
 )
-from fleetlens.sources.sinks import partitioned_write, read_partitioned
+from fleetlens.sources.sinks import read_partitioned
 from fleetlens.sources.tables import read_table, table_path
 from fleetlens.sources.workspace import checkpoint_root, new_run_dir
 from fleetlens.streaming.gold import read_gold, start_gold
@@ -557,14 +557,10 @@ def envelope_roundtrip(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def partitioned_bronze(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Bronze written with one folder per route and read back."""
-    target = new_run_dir(spark, "partitioned_bronze") + "/raw_telemetry"
-    partitioned_write(_t(spark, tables_dir).bronze(), target, "route_id")
-    return read_partitioned(spark, target, BRONZE)
+    return read_partitioned(spark, _t(spark, tables_dir).route_layout_path(), BRONZE)
 
 
 def route_pruned_scan(spark: SparkSession, tables_dir: str, route: str = "R101") -> DataFrame:
     """One route's bronze rows, read from the route-partitioned layout (partition pruning)."""
-    target = new_run_dir(spark, "route_pruned_scan") + "/raw_telemetry"
-    partitioned_write(_t(spark, tables_dir).bronze(), target, "route_id")
-    return read_partitioned(spark, target, BRONZE, value=route)
+    return read_partitioned(spark, _t(spark, tables_dir).route_layout_path(), BRONZE, value=route)
 

@@ -19,7 +19,7 @@ def _folder(value: Column) -> Column:
     return F.coalesce(F.concat(F.lit("="), value.cast("string")), F.lit("null"))
 
 
-def partitioned_write(df: DataFrame, path: str, by: str = "route_id") -> None:
+def partitioned_write(df: DataFrame, path: str, by: str = "route_id", mode: str = "errorifexists") -> None:
     """Write with one folder per value of ``by`` (null gets its own folder); the column itself stays in the files.
 
     The ``rebalance`` hint clusters rows by the column, so each task writes
@@ -27,7 +27,7 @@ def partitioned_write(df: DataFrame, path: str, by: str = "route_id") -> None:
     share of the rows over several tasks (and files) instead of one.
     """
     (df.withColumn(f"{by}_folder", _folder(F.col(by))).hint("rebalance", f"{by}_folder")
-     .write.mode("errorifexists").partitionBy(f"{by}_folder").parquet(path))
+     .write.mode(mode).partitionBy(f"{by}_folder").parquet(path))
 
 
 def read_partitioned(spark: SparkSession, path: str, schema: StructType, by: str = "route_id",

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from fleetlens.operators.ingest import bronze_rows, rejected_messages
 from fleetlens.plans import jobs
+from fleetlens.plans.context import FleetTables
 from fleetlens.schemas import BRONZE, DIMENSION
 from fleetlens.sources.dimension import read_dimension_csv, write_dimension_csv
 from fleetlens.sources.layers import SchemaMismatchError
@@ -27,6 +28,18 @@ def test_messages_that_arrive_later_are_read(spark):
     assert jobs.encode_envelope(spark, root).count() == 1
 
 
+def test_route_layout_takes_in_later_messages(spark):
+    root = new_run_dir(spark, "route-layout-test")
+    table, tables = f"{root}/telemetry_messages.parquet", FleetTables(spark, root)
+    # Made-up readings on two routes, delivered one after the other.
+    for i, route in enumerate(["R1", "R2", "R1"]):
+        envelope(spark, [{"vehicle_id": f"VH{i}", "route_id": route}], start_offset=i).write.mode("append").parquet(table)
+        found = jobs.partitioned_bronze(spark, root).collect()
+        assert sorted(r.vehicle_id for r in found) == [f"VH{k}" for k in range(i + 1)]
+        assert tables.route_layout_path() == tables.route_layout_path()
+    assert sorted(r.vehicle_id for r in jobs.route_pruned_scan(spark, root, "R1").collect()) == ["VH0", "VH2"]
+
+
 def test_only_whole_json_objects_become_bronze(spark):
     # Deliberately broken messages, made up for the test.
     bad = ['{"vehicle_id":"VH1"} junk', '{"vehicle_id":"VH1"}}', "{'vehicle_id':'VH1'}", '[{"vehicle_id":"VH1"}]',
