@@ -30,8 +30,8 @@ def drop_shared_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One document, that with the smallest id, of each group of near duplicates."""
-    groups = near_dedup.near_duplicate_groups(docs)
+    """One document, that with the smallest id, of each group of documents that overlap by 80 % or more."""
+    groups = near_dedup.near_duplicate_groups(docs, percent=80)
     gone = groups.where("doc_id != component_id").select("doc_id").distinct()
     return docs.join(gone, "doc_id", "left_anti").select(*docs.columns)
 

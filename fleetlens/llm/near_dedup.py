@@ -5,9 +5,10 @@ Two documents are linked when their sets of word shingles overlap by at least
 
 1. Each document gets 256 minima of universal hash functions over its
    shingles.  Documents with equal sets go on as one.
-2. Documents that agree on all eight minima of a band meet in a bucket, where
-   short signatures (one byte of each minimum) are compared.  Only enough
-   pairs leave a bucket to connect what looks similar there.
+2. Documents that agree on all minima of a band meet in a bucket, where short
+   signatures (one byte of each minimum) are compared.  Only enough pairs leave
+   a bucket to connect what looks similar there.  Bands are as long as ``percent``
+   allows without missing pairs.
 3. The connected candidates form clusters.  Inside a cluster full shingle
    sets are compared, most promising pairs first, skipping pairs that are
    connected already.
@@ -36,14 +37,15 @@ from fleetlens.sources.workspace import new_run_dir
 
 SHINGLE_WORDS = 5
 PERCENT = 85
-BANDS, ROWS = 32, 8
+MINIMA = 256
+MAX_MISSED = 1e-4  # share of the pairs at exactly ``percent`` that may meet in no band
 ALPHABET = Alphabet(b" \t\n\r\x0b\x0c")
-# How far the share of equal minima may fall below the similarity it estimates (3.6 standard errors).
-MARGIN = 0.08
+# How far the share of equal minima may fall below the similarity it estimates, in standard errors.
+MARGIN = 3.6
 BLOCK_DOCS = 2000  # signatures compared at once
 BLOCK_SHINGLES = 2_000_000  # full sets compared at once
 
-_SEEDS = mix(np.arange(1, 2 * BANDS * ROWS + 1, dtype=np.uint64)).astype(np.uint32).reshape(2, -1)
+_SEEDS = mix(np.arange(1, 2 * MINIMA + 1, dtype=np.uint64)).astype(np.uint32).reshape(2, -1)
 _FACTORS, _SHIFTS = _SEEDS[0] | np.uint32(1), _SEEDS[1]
 
 
@@ -72,7 +74,13 @@ def minima(sets: list[np.ndarray]) -> np.ndarray:
     return out.T.copy()
 
 
-def _sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def band_rows(percent: int) -> int:
+    """The most minima in a band with which similar documents still meet."""
+    return max((rows for rows in range(1, 17)
+                if (1 - (percent / 100) ** rows) ** (MINIMA // rows) <= MAX_MISSED), default=1)
+
+
+def _sign(batches: Iterator[pa.RecordBatch], rows: int) -> Iterator[pa.RecordBatch]:
     for block in blocks(batches):
         sets = shingle_sets(block.column("text"))
         sizes = np.array([len(s) for s in sets])
@@ -85,7 +93,7 @@ def _sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             prints[0, full] = np.add.reduceat(mix(values), starts).view(np.int64)
             prints[1, full] = np.add.reduceat(mix(values ^ np.uint64(0x5851F42D4C957F2D)), starts).view(np.int64)
             low = minima(some)
-            keys = windows_of_rows(low)
+            keys = windows_of_rows(low, rows)
             for i, row, key in zip(full.tolist(), low.astype(np.uint8), keys):
                 bands[i], sketches[i] = key, row.tobytes()
         yield pa.RecordBatch.from_arrays(
@@ -94,11 +102,12 @@ def _sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             ["doc", "n_shingles", "print_a", "print_b", "bands", "sketch"])
 
 
-def windows_of_rows(low: np.ndarray) -> np.ndarray:
-    """One 64-bit key for each band of each row of minima."""
-    parts = low.reshape(len(low), BANDS, ROWS).astype(np.uint64)
-    keys = np.broadcast_to(np.arange(BANDS, dtype=np.uint64), parts.shape[:2]).copy()
-    for k in range(ROWS):
+def windows_of_rows(low: np.ndarray, rows: int) -> np.ndarray:
+    """One 64-bit key for each band, of ``rows`` minima, of each row of minima."""
+    bands = MINIMA // rows
+    parts = low[:, :bands * rows].reshape(len(low), bands, rows).astype(np.uint64)
+    keys = np.broadcast_to(np.arange(bands, dtype=np.uint64), parts.shape[:2]).copy()
+    for k in range(rows):
         keys = mix(keys * np.uint64(0x9E3779B97F4A7C15) + parts[:, :, k])
     return keys.view(np.int64)
 
@@ -183,14 +192,16 @@ def near_duplicate_groups(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
     """(doc_id, n_shingles, component_id) for each row of ``docs``; a group is named by its smallest id."""
     spark = docs.sparkSession
     folder = new_run_dir(spark, "near-dedup")
-    least = percent / 100 - MARGIN
+    share, rows = percent / 100, band_rows(percent)
+    least = share - MARGIN * (share * (1 - share) / MINIMA) ** 0.5
 
     def written(table: DataFrame, name: str) -> DataFrame:
         table.write.parquet(f"{folder}/{name}")
         return spark.read.parquet(f"{folder}/{name}")
 
     signed = written(docs.select(F.col("doc_id").cast("long").alias("doc"), "text").mapInArrow(
-        _sign, "doc long, n_shingles long, print_a long, print_b long, bands array<long>, sketch binary"), "signed")
+        lambda batches: _sign(batches, rows),
+        "doc long, n_shingles long, print_a long, print_b long, bands array<long>, sketch binary"), "signed")
     some = signed.where("doc is not null and n_shingles > 0")
     classes = some.groupBy("print_a", "print_b").agg(F.min("doc").alias("first"))
     firsts = (some.join(classes.withColumnRenamed("first", "doc"), ["print_a", "print_b", "doc"])

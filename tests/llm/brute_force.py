@@ -70,7 +70,7 @@ def plain_secrets(text: str | None) -> list[tuple[int, str, int]]:
     return [(a, ("assign", "access", "hex")[k], b) for a, k, b in sorted(found)]
 
 
-def near_duplicates(rows) -> list[tuple[int, int | None]]:
+def near_duplicates(rows, percent: int = 85) -> list[tuple[int, int | None]]:
     """(shingles, smallest linked id) of each (doc_id, text), comparing all pairs."""
     sets = []
     for _, text in rows:
@@ -87,8 +87,8 @@ def near_duplicates(rows) -> list[tuple[int, int | None]]:
         for b in range(a):
             if rows[a][0] is None or rows[b][0] is None or not sets[a] or not sets[b]:
                 continue
-            if min(len(sets[a]), len(sets[b])) * 100 >= 85 * max(len(sets[a]), len(sets[b])):
-                if 100 * len(sets[a] & sets[b]) >= 85 * len(sets[a] | sets[b]):
+            if min(len(sets[a]), len(sets[b])) * 100 >= percent * max(len(sets[a]), len(sets[b])):
+                if 100 * len(sets[a] & sets[b]) >= percent * len(sets[a] | sets[b]):
                     x, y = sorted((root(rows[a][0]), root(rows[b][0])))
                     parent[y] = x
     return [(len(s), None if i is None else root(i)) for (i, _), s in zip(rows, sets)]

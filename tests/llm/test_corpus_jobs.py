@@ -78,6 +78,22 @@ def test_large_groups_are_compared_in_blocks(spark, monkeypatch):
     assert bag(out, "*") == Counter((i, *r) for (i, _), r in zip(rows, plain.near_duplicates(rows)))
 
 
+def test_corpus_keeps_one_of_documents_that_overlap_by_80_percent(spark):
+    import corpus_pipeline
+
+    words = [f"w{i}" for i in range(100)]
+    rows = [(i, " ".join(words[:100 - n] + [f"x{i}.{j}" for j in range(n)])) for i, n in enumerate((0, 9, 12))]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")  # 83 % and 78 % of the first
+    kept = corpus_pipeline.drop_near_duplicates(spark, docs, "")
+    assert {r.doc_id for r in kept.collect()} == {root for _, root in plain.near_duplicates(rows, 80)} == {0, 2}
+
+
+@pytest.mark.parametrize("percent", [50, 70, 80, 85, 95])
+def test_bands_miss_hardly_any_similar_pair(percent):
+    rows = near_dedup.band_rows(percent)
+    assert (1 - (percent / 100) ** rows) ** (near_dedup.MINIMA // rows) <= 1e-4
+
+
 def test_secrets(spark):
     # Credentials made up for the test.
     texts = ["password=abc; Secret: 'abcdef'", "secret=token: abcdefgh", "AKIA" + "A" * 16 + " AKIA123", "f" * 24 + "g",
