@@ -2,7 +2,9 @@
 
 Three patterns find the plain cases.  Further credential contexts (``pwd:``,
 ``passphrase =``, ``Authorization: Bearer``, ``user:value@host``) are matched
-loosely, and a value there counts only if it would be hard to guess.  Its
+loosely, and a value there counts only if it would be hard to guess.  So does
+an assigned value that the plain pattern drops, because a special character
+stands near its start.  Its
 guess cost is that of the cheapest way to write it as words, dates, repeats,
 keyboard walks and brute-force characters, found by dynamic programming over
 the whole value in time linear in its length.
@@ -30,6 +32,10 @@ HEX = re.compile(r"[0-9a-f]{24,}")
 CONTEXT = re.compile(
     r"""(?ai:pwd|passphrase|passcode|credentials?|private_?key|access_?key|auth|bearer|client_?id)"""
     r"""["']?\x20*(?:[:=]\x20*|\x20(?=\S{12}))["']?([^\s"'<>,;]+)|://[^\s:/@]+:([^\s:/@]+)@""")
+# The contexts of ASSIGN with any value, for those that it cuts short at a special character and drops.
+ASSIGN_ANY = re.compile(
+    r"""(?ai:password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*"""
+    r"""(?:"([^\s"]+)"|'([^\s']+)'|["']?([^\s"'<>,;]+))""")
 _ASSIGN_HINTS = ("passw", "secret", "token", "api")
 _CONTEXT_HINTS = ("pwd", "passphrase", "passcode", "credential", "key", "auth", "bearer", "client", "://")
 
@@ -84,19 +90,19 @@ def guess_cost(value: str) -> float:
 def find_secrets(text: str, min_guesses: float = MIN_GUESSES) -> list[tuple[int, str, int]]:
     """(start, kind, end) of every secret, by start, then kind in the order of ``KINDS``."""
     lower = text.lower()  # only to skip the slow patterns where none of their words occurs
-    found = []
-    if any(map(lower.__contains__, _ASSIGN_HINTS)):
-        found = [(m.start(), 0, m.end()) for m in ASSIGN.finditer(text) if m.end(2) - m.start(2) >= 6]
+    assigned = any(map(lower.__contains__, _ASSIGN_HINTS))
+    found = [(m.start(), 0, m.end()) for m in ASSIGN.finditer(text) if m.end(2) - m.start(2) >= 6] if assigned else []
     found += [(m.start(), 1, m.end()) for m in ACCESS.finditer(text)]
     found += [(m.start(), 2, m.end()) for m in HEX.finditer(text)]
-    known = sorted((a, b) for a, _, b in found)
-    at = 0
-    for m in CONTEXT.finditer(text) if any(map(lower.__contains__, _CONTEXT_HINTS)) else ():
-        start, end = m.span(m.lastindex)
-        while at < len(known) and known[at][1] <= start:
-            at += 1
-        if (at == len(known) or known[at][0] >= end) and guess_cost(text[start:end]) >= min_guesses:
-            found.append((start, 3, end))
+    for pattern, possible in ((CONTEXT, any(map(lower.__contains__, _CONTEXT_HINTS))), (ASSIGN_ANY, assigned)):
+        known = sorted((a, b) for a, _, b in found)
+        at = 0
+        for m in pattern.finditer(text) if possible else ():
+            start, end = m.span(m.lastindex)
+            while at < len(known) and known[at][1] <= start:
+                at += 1
+            if (at == len(known) or known[at][0] >= end) and guess_cost(text[start:end]) >= min_guesses:
+                found.append((start, 3, end))
     return [(a, KINDS[k], b) for a, k, b in sorted(found)]
 
 

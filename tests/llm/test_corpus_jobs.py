@@ -94,6 +94,16 @@ def test_bands_miss_hardly_any_similar_pair(percent):
     assert (1 - (percent / 100) ** rows) ** (near_dedup.MINIMA // rows) <= 1e-4
 
 
+def test_secrets_with_special_characters_after_plain_keywords():
+    # Credentials made up for the test.
+    for text, value in [('password: "x8!Kq#z3Lp0vTr"', "x8!Kq#z3Lp0vTr"), ("API_KEY=a<", None), ("passwd=ab!12", None),
+                        ("'secret': 'q<7;Kq#z3Lp0vTr'", "q<7;Kq#z3Lp0vTr"), ("token = $9v!Kq#z3Lp0,", "$9v!Kq#z3Lp0")]:
+        assert [text[a:b] for a, kind, b in secrets.find_secrets(text) if kind == "guess"] == [value] * bool(value)
+    bearer = "token: Bearer x8!Kq#z3Lp0vTr"
+    assert [(k, bearer[a:b]) for a, k, b in secrets.find_secrets(bearer)] == [
+        ("assign", "token: Bearer"), ("guess", "x8!Kq#z3Lp0vTr")]
+
+
 def test_secrets(spark):
     # Credentials made up for the test.
     texts = ["password=abc; Secret: 'abcdef'", "secret=token: abcdefgh", "AKIA" + "A" * 16 + " AKIA123", "f" * 24 + "g",
