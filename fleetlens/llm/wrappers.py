@@ -1,28 +1,24 @@
-"""Main text of web pages, by wrappers inferred for each host.
+"""Main text of web pages, told apart from each host's template.
 
-A page is a stream of tags and texts.  Streams of one host are aligned into a
-wrapper, a regular expression without alternatives: neighbouring repeats fold
-into repeated groups, what only some pages have becomes an optional group,
-and texts become slots.  The wrapper shows which regions of a host's pages
-hold the article, and a page's text is taken from those.
-
-Folding comes first, on each page, so that a host has few distinct streams
-however many pages it has; these are aligned in two steps, parts of a host
-and then the host.
+A page is read as lines of text, each with the path of regions around it.  A
+line that stands at the same path on most of a host's distinct pages belongs
+to the template; the others, in which the pages differ, are its slots.  A
+page's text is what fills the slots, those in ``<article>`` or ``<main>`` where
+the host has such.  Hosts with very few distinct pages don't show what
+repeats, so all their lines count as slots.
 
 Menus, headers, footers, sidebars, notices, adverts, forms, scripts, styles
-and reader comments are told by their tags or by the names in ``class``,
-``id`` and ``role``.  Null and empty pages, and pages without text, give an
-empty text.
+and reader comments are also told by their tags or by the names in ``class``,
+``id`` and ``role``.  Null and empty pages, and pages
+without text, give an empty text.
 """
 
 from __future__ import annotations
 
 import html
-import json
 import re
 from collections.abc import Iterator
-from difflib import SequenceMatcher
+from hashlib import blake2b
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -31,6 +27,7 @@ from pyspark.sql import types as T
 
 from fleetlens.llm.blocks import blocks
 from fleetlens.llm.url_rules import split_url
+from fleetlens.sources.workspace import new_run_dir
 
 _TOKEN = re.compile(
     r"""<!--.*?(?:-->|\Z)|<(script|style|noscript|template|svg|iframe)\b.*?(?:</\1\s*>|\Z)|<[!?][^>]*>"""
@@ -38,29 +35,28 @@ _TOKEN = re.compile(
 _NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.I)
 # Tags that never hold the article, names that say so, and the tags that mark it.
 ASIDE_TAGS = {"head", "nav", "header", "footer", "aside", "form", "button", "select", "menu", "dialog"}
-ASIDE_NAMES = re.compile(
-    r"(?:^|[\s_-])(?:ad|ads|advert\w*|banner|promo\w*|sponsor\w*|nav\w*|menu|breadcrumbs?|header|footer|sidebar|"
-    r"comments?|replies|cookies?|consent|notice|alert|popup|modal|newsletter|subscribe|share|social|related)"
-    r"(?:$|[\s_-])", re.I)
+_ASIDE_WORDS = (
+    r"(?:ad|ads|advert\w*|banner|promo\w*|sponsor\w*|nav\w*|menu|breadcrumbs?|header|footer|sidebar|"
+    r"comments?|replies|cookies?|consent|notice|alert|popup|modal|newsletter|subscribe|share|social|related)")
+ASIDE_NAMES = re.compile(rf"(?:^|[\s_-]){_ASIDE_WORDS}(?:$|[\s_-])", re.I)
 MAIN_TAGS = {"article", "main"}
 _REGIONS = ASIDE_TAGS | MAIN_TAGS | {"body", "div", "section", "table", "td"}
 _INLINE = {"a", "abbr", "b", "bdi", "bdo", "big", "br", "cite", "code", "data", "del", "dfn", "em", "font", "i", "img",
            "ins", "kbd", "label", "mark", "q", "s", "samp", "small", "span", "strike", "strong", "sub", "sup", "time",
            "tt", "u", "var", "wbr"}
 _VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "source", "track", "wbr"}
-LONGEST_GROUP = 12  # tokens in a group that can be found to repeat on a page
-PARTS = 32  # parts of a host whose streams are aligned on their own first
+# Marks of "!aside" tags and "~aside" names in a path.
+_MARKS = "!~"
+MIN_PAGES = 4  # distinct pages of a host from which its template can be told
 
 
 def tokens(page: str) -> Iterator[tuple[str, str]]:
-    """("open", "close", "break" or "text") with the tag or text; a tag that opens an aside starts with "!"."""
+    """("open", "close", "break" or "text") with the tag or text; "!" or "~" before a tag that opens an aside."""
     for m in _TOKEN.finditer(page):
         if m[5] is not None:
             yield "text", m[5]
         elif m[3]:
             tag = m[3].lower()
-            names = " ".join(a or b or c for a, b, c in _NAMES.findall(m[4])) if m[4] and not m[2] else ""
-            aside = tag in ASIDE_TAGS or bool(names and ASIDE_NAMES.search(names))
             if tag in _VOID:
                 if tag == "br":
                     yield "text", " "
@@ -68,12 +64,11 @@ def tokens(page: str) -> Iterator[tuple[str, str]]:
                     yield "break", tag
             elif m[2]:
                 yield "close", tag
-            elif aside:
+            elif tag in ASIDE_TAGS:
                 yield "open", f"!{tag}"
-            elif tag in _INLINE:
-                continue
             else:
-                yield "open", tag
+                names = " ".join(a or b or c for a, b, c in _NAMES.findall(m[4])) if m[4] else ""
+                yield "open", f"~{tag}" if names and ASIDE_NAMES.search(names) else tag
 
 
 def regions(stream: Iterator[tuple[str, str]]) -> Iterator[tuple[str, str, str]]:
@@ -84,142 +79,92 @@ def regions(stream: Iterator[tuple[str, str]]) -> Iterator[tuple[str, str, str]]
         if kind == "text":
             yield "text", path, value
             continue
-        tag = value.lstrip("!")
-        if kind == "open" and (tag in _REGIONS or value[0] == "!"):
-            stack.append(value)
-            path = "/".join(stack)
+        tag = value.lstrip(_MARKS)
+        size = len(stack)
+        if kind == "open":
+            if tag in _REGIONS or value != tag:
+                stack.append(value)
+                size = -1
         elif kind == "close":
             for i in range(len(stack) - 1, -1, -1):
-                if stack[i].lstrip("!") == tag:
+                if stack[i].lstrip(_MARKS) == tag:
                     del stack[i:]
-                    path = "/".join(stack)
                     break
+        if size != len(stack):
+            path = "/".join(stack)
         if tag not in _INLINE:
             yield "edge", path, tag
 
 
-Node = str | tuple  # a token, or (sign, nodes) with the sign "+" or "?"
-
-
-def fold(nodes: list[Node]) -> list[Node]:
-    """Neighbouring equal groups of nodes as one repeated group."""
-    for size in range(1, LONGEST_GROUP + 1):
-        out: list[Node] = []
-        for node in nodes:
-            out.append(node)
-            group = tuple(out[-size:])
-            known = group[0] if size == 1 and group[0][0] == "+" else ("+", group)
-            before = out[-size - 1] if len(out) > size else None
-            if before == known or size == 1 and before == group[0]:
-                del out[-size:]
-                out[-1] = known
-            elif len(out) >= 2 * size and tuple(out[-2 * size:-size]) == group:
-                del out[-2 * size:]
-                out.append(known)
-        nodes = out
-    return nodes
-
-
-def align(wrapper: list[Node], other: list[Node]) -> list[Node]:
-    """A wrapper for everything that either fits; what only one has becomes optional."""
-    if wrapper == other:
-        return wrapper
-
-    def core(node: Node) -> Node:
-        while isinstance(node, tuple) and len(node[1]) == 1:
-            node = node[1][0]
-        return node[1] if isinstance(node, tuple) else node
-
-    def sign(nodes: tuple) -> list[Node]:
-        return [n if n[0] == "?" else ("?", (n,)) for n in nodes]
-
-    out: list[Node] = []
-    matcher = SequenceMatcher(None, [core(n) for n in wrapper], [core(n) for n in other], autojunk=False)
-    for kind, a, b, c, d in matcher.get_opcodes():
-        if kind == "equal":
-            out += [x if isinstance(x, tuple) else y for x, y in zip(wrapper[a:b], other[c:d])]
-        else:
-            out += sign(tuple(wrapper[a:b])) + sign(tuple(other[c:d]))
-    return fold(out)
-
-
-def page_stream(page: str) -> list[Node]:
-    """A page's folded stream: region paths at which text stands, "#path", and block edges."""
-    out = []
-    for kind, path, value in regions(tokens(page)):
-        if kind == "edge":
-            out.append(value)
-        elif value.strip():
-            out.append(f"#{path}")
-    return fold(out)
-
-
-def article_regions(wrapper: list[Node]) -> list[str]:
-    """Paths of the wrapper's slots that belong to the article."""
-    slots: set[str] = set()
-    todo = list(wrapper)
-    while todo:
-        node = todo.pop()
-        if isinstance(node, tuple):
-            todo += node[1]
-        elif node[0] == "#" and "!" not in node:
-            slots.add(node[1:])
-    marked = {s for s in slots if MAIN_TAGS.intersection(s.split("/"))}
-    return sorted(marked or slots)
-
-
-def main_text(page: str | None, wanted: set[str]) -> str:
-    """Text of the wanted regions, one line for each block; of all but asides if the page has none of them."""
-    found: dict[bool, list[str]] = {True: [], False: []}
-    line: dict[bool, list[str]] = {True: [], False: []}
-
-    def end() -> None:
-        for k in found:
-            if text := " ".join(html.unescape("".join(line[k])).split()):
-                found[k].append(text)
-            line[k] = []
-
-    for kind, path, value in regions(tokens(page or "")):
-        if kind == "edge":
-            end()
-        elif "!" not in path:
-            line[path in wanted].append(value)
-    end()
-    return "\n".join(found[True] or found[False])
-
-
-def _freeze(node):
-    return (node[0], tuple(map(_freeze, node[1]))) if isinstance(node, list) else node
-
-
-def _align_group(table: pa.Table) -> pa.Table:
-    wrapper = None
-    for text in sorted(table.column("stream").to_pylist(), key=lambda s: (len(s), s)):
-        nodes = [_freeze(n) for n in json.loads(text)]
-        wrapper = nodes if wrapper is None else align(wrapper, nodes)
-    return pa.table({"host": table.column("host")[:1], "stream": [json.dumps(wrapper)]})
-
-
-def infer_wrappers(pages: DataFrame) -> DataFrame:
-    """(host, regions) with the article's regions on the pages of each host."""
-    def streams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for block in blocks(batches, "html"):
-            found = {(host, json.dumps(page_stream(page or "")))
-                     for host, page in zip(block.column("host").to_pylist(), block.column("html").to_pylist())}
-            yield pa.RecordBatch.from_arrays([pa.array(c, pa.string()) for c in zip(*found)], ["host", "stream"])
+def page_lines(page: str | None) -> list[tuple[str, str]]:
+    """(path, text) of each line outside the tags that never hold the article."""
+    out: list[tuple[str, str]] = []
+    line: dict[str, list[str]] = {}
+    for kind, path, value in [*regions(tokens(page or "")), ("edge", "", "")]:
+        if kind == "text":
+            if "!" not in path:
+                line.setdefault(path, []).append(value)
+        elif line:
+            out += [(p, text) for p, parts in line.items() if (text := " ".join(html.unescape("".join(parts)).split()))]
+            line = {}
+    return out
+
 
-    def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            found = [article_regions([_freeze(n) for n in json.loads(s)]) for s in batch.column("stream").to_pylist()]
-            yield pa.RecordBatch.from_arrays([batch.column("host"), pa.array(found, pa.list_(pa.string()))],
-                                             ["host", "regions"])
+def line_key(path: str, text: str) -> int:
+    """A 64-bit hash of a line and its place."""
+    digest = blake2b(f"{path}\n{text}".encode("utf-8", "replace"), digest_size=8).digest()
+    return int.from_bytes(digest, "little", signed=True)
 
-    shape = "host string, stream string"
-    distinct = pages.select("host", "html").mapInArrow(streams, shape).distinct()
-    part = F.pmod(F.xxhash64("stream"), F.lit(PARTS)).alias("part")
-    aligned = (distinct.groupBy("host", part).applyInArrow(_align_group, shape)
-               .groupBy("host").applyInArrow(_align_group, shape))
-    return aligned.mapInArrow(find, "host string, regions array<string>")
+
+def main_text(page: str | None, wanted: set[str], template: set[int]) -> str:
+    """Lines in the wanted regions that are not of the template.
+
+    A page without any gives its other lines outside asides.
+    """
+    lines = page_lines(page)
+    plain = [(p, text) for p, text in lines if "~" not in p]
+    own = [(p, text) for p, text in plain if not template or line_key(p, text) not in template]
+    return "\n".join([text for p, text in own if p in wanted] or [text for _, text in own])
+
+
+def infer_templates(pages: DataFrame) -> DataFrame:
+    """(host, regions, template): paths of the article's slots, and keys of the lines that the host's pages share."""
+    def keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for block in blocks(batches, "html"):
+            found = set()
+            for host, page in zip(block.column("host").to_pylist(), block.column("html").to_pylist()):
+                lines = page_lines(page)
+                own = {(p, line_key(p, text)) for p, text in lines}
+                # Copies of a page count once.
+                number = line_key("", " ".join(str(k) for _, k in sorted(own)))
+                found |= {(host, p, k, number) for p, k in own}
+                found.add((host, None, None, number))
+            columns = zip(*found) if found else [[]] * 4
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(c, t) for c, t in zip(columns, (pa.string(), pa.string(), pa.int64(), pa.int64()))],
+                ["host", "path", "key", "page"])
+
+    spark = pages.sparkSession
+    folder = new_run_dir(spark, "page-templates")
+    (pages.where("host is not null").select("host", "html")
+     .mapInArrow(keys, "host string, path string, key long, page long").distinct()
+     .groupBy("host", "path", "key").agg(F.count(F.lit(1)).alias("n")).write.parquet(f"{folder}/lines"))
+    lines = spark.read.parquet(f"{folder}/lines")
+    totals = lines.where("path is null").select("host", F.col("n").alias("n_pages"))
+    lines = lines.where("path is not null")
+    shared = (lines.where(F.col("n") >= MIN_PAGES).join(totals, "host").where("2 * n > n_pages")
+              .groupBy("host", "path").agg(F.collect_list("key").alias("keys")))
+    paths = (lines.groupBy("host", "path").agg(F.count(F.lit(1)).alias("n_lines"))
+             .join(shared, ["host", "path"], "left")
+             .withColumn("keys", F.coalesce("keys", F.array().cast("array<long>"))))
+    slot = (F.col("n_lines") > F.size("keys")) & ~F.col("path").contains("~")
+    in_main = F.col("path").rlike(r"(^|/)(article|main)(/|$)")
+    return (paths.groupBy("host")
+            .agg(F.collect_list(F.when(slot & in_main, F.col("path"))).alias("marked"),
+                 F.collect_list(F.when(slot, F.col("path"))).alias("slots"),
+                 F.flatten(F.collect_list("keys")).alias("template"))
+            .select("host", F.when(F.size("marked") > 0, F.col("marked")).otherwise(F.col("slots")).alias("regions"),
+                    "template"))
 
 
 def extract_text(pages: DataFrame, keep: tuple[str, ...] = ("page_id", "url")) -> DataFrame:
@@ -229,12 +174,12 @@ def extract_text(pages: DataFrame, keep: tuple[str, ...] = ("page_id", "url")) -
 
     def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in blocks(batches, "html"):
-            texts = [main_text(page, set(wanted or ())) for page, wanted in
-                     zip(block.column("html").to_pylist(), block.column("regions").to_pylist())]
+            texts = [main_text(page, set(wanted or ()), set(template or ())) for page, wanted, template in
+                     zip(*(block.column(c).to_pylist() for c in ("html", "regions", "template")))]
             yield pa.RecordBatch.from_arrays([*(block.column(c) for c in names), pa.array(texts, pa.string())],
                                              [*keep, "text"])
 
     schema = T.StructType([*(T.StructField(c, pages.schema[c].dataType) for c in keep),
                            T.StructField("text", T.StringType())])
-    return source.join(infer_wrappers(source), "host", "left").select(*names, "html", "regions").mapInArrow(
-        extract, schema)
+    return source.join(infer_templates(source), "host", "left").select(
+        *names, "html", "regions", "template").mapInArrow(extract, schema)

@@ -139,6 +139,18 @@ def test_page_text(spark):
     assert got == {1: "A & B\none two.\nthree\nx\ny", 2: "plain text", 3: "", 4: "", 5: "bare text", 6: "last"}
 
 
+def texts_of(spark, pages):
+    table = spark.createDataFrame([(i, f"http://{host}/{i}", page) for i, (host, page) in enumerate(pages)],
+                                  "page_id long, url string, html string")
+    return [r.text for r in wrappers.extract_text(table).orderBy("page_id").collect()]
+
+
+def test_text_that_a_hosts_pages_share_is_template(spark):
+    page = "<body><div class='top-links'><div>Home</div><div>Prices</div></div><div><p>story {}</p></div><div>Call us</div>"
+    pages = [("a.org", page.format(i)) for i in range(6)] + [("b.org", page.format(0))] * 6
+    assert texts_of(spark, pages) == [f"story {i}" for i in range(6)] + ["Home\nPrices\nstory 0\nCall us"] * 6
+
+
 def test_neighbours_match_brute_force(spark):
     rng = np.random.default_rng(5)
     data = rng.normal(size=(300, 8)).astype(np.float32).tolist()
