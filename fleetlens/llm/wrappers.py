@@ -9,7 +9,8 @@ repeats, so all their lines count as slots.
 
 Menus, headers, footers, sidebars, notices, adverts, forms, scripts, styles
 and reader comments are also told by their tags or by the names in ``class``,
-``id`` and ``role``.  Null and empty pages, and pages
+``id`` and ``role``.  Names may describe a layout instead, so they never hide
+a page's only article, nor all of its text.  Null and empty pages, and pages
 without text, give an empty text.
 """
 
@@ -39,14 +40,18 @@ _ASIDE_WORDS = (
     r"(?:ad|ads|advert\w*|banner|promo\w*|sponsor\w*|nav\w*|menu|breadcrumbs?|header|footer|sidebar|"
     r"comments?|replies|cookies?|consent|notice|alert|popup|modal|newsletter|subscribe|share|social|related)")
 ASIDE_NAMES = re.compile(rf"(?:^|[\s_-]){_ASIDE_WORDS}(?:$|[\s_-])", re.I)
+# An article is an aside only if a whole name says so: "comment", but not "has-sidebar".
+_ASIDE_ARTICLE = re.compile(rf"(?:^|\s){_ASIDE_WORDS}(?:$|\s)", re.I)
 MAIN_TAGS = {"article", "main"}
+_NEVER_ASIDE = {"html", "body", "main"}
 _REGIONS = ASIDE_TAGS | MAIN_TAGS | {"body", "div", "section", "table", "td"}
 _INLINE = {"a", "abbr", "b", "bdi", "bdo", "big", "br", "cite", "code", "data", "del", "dfn", "em", "font", "i", "img",
            "ins", "kbd", "label", "mark", "q", "s", "samp", "small", "span", "strike", "strong", "sub", "sup", "time",
            "tt", "u", "var", "wbr"}
 _VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "source", "track", "wbr"}
-# Marks of "!aside" tags and "~aside" names in a path.
+# Marks of "!aside" tags and "~aside" names in a path; the names around an article or main element.
 _MARKS = "!~"
+_AROUND_MAIN = re.compile(r"~(?=(?:.*/)?~?(?:article|main)(?:/|$))")
 MIN_PAGES = 4  # distinct pages of a host from which its template can be told
 
 
@@ -68,7 +73,8 @@ def tokens(page: str) -> Iterator[tuple[str, str]]:
                 yield "open", f"!{tag}"
             else:
                 names = " ".join(a or b or c for a, b, c in _NAMES.findall(m[4])) if m[4] else ""
-                yield "open", f"~{tag}" if names and ASIDE_NAMES.search(names) else tag
+                words = _ASIDE_ARTICLE if tag == "article" else ASIDE_NAMES
+                yield "open", f"~{tag}" if names and tag not in _NEVER_ASIDE and words.search(names) else tag
 
 
 def regions(stream: Iterator[tuple[str, str]]) -> Iterator[tuple[str, str, str]]:
@@ -107,9 +113,15 @@ def page_lines(page: str | None) -> list[tuple[str, str]]:
         elif line:
             out += [(p, text) for p, parts in line.items() if (text := " ".join(html.unescape("".join(parts)).split()))]
             line = {}
+    if not any("~" not in p and _in_main(p) for p, _ in out):
+        out = [(_AROUND_MAIN.sub("", p), text) for p, text in out]
     return out
 
 
+def _in_main(path: str) -> bool:
+    return not MAIN_TAGS.isdisjoint(path.split("/"))
+
+
 def line_key(path: str, text: str) -> int:
     """A 64-bit hash of a line and its place."""
     digest = blake2b(f"{path}\n{text}".encode("utf-8", "replace"), digest_size=8).digest()
@@ -119,10 +131,11 @@ def line_key(path: str, text: str) -> int:
 def main_text(page: str | None, wanted: set[str], template: set[int]) -> str:
     """Lines in the wanted regions that are not of the template.
 
-    A page without any gives its other lines outside asides.
+    A page without any gives its other lines outside asides, and one that has
+    nothing outside asides those in elements that only their names call so.
     """
     lines = page_lines(page)
-    plain = [(p, text) for p, text in lines if "~" not in p]
+    plain = [(p, text) for p, text in lines if "~" not in p] or lines
     own = [(p, text) for p, text in plain if not template or line_key(p, text) not in template]
     return "\n".join([text for p, text in own if p in wanted] or [text for _, text in own])
 

@@ -151,6 +151,15 @@ def test_text_that_a_hosts_pages_share_is_template(spark):
     assert texts_of(spark, pages) == [f"story {i}" for i in range(6)] + ["Home\nPrices\nstory 0\nCall us"] * 6
 
 
+def test_names_that_describe_a_layout_keep_the_article(spark):
+    pages = ["<body class='has-sidebar'><p>text</p><div class='sidebar'>side</div></body>",
+             "<div class='content right-sidebar'><article>text</article><div class='sidebar'>side</div></div>",
+             "<div class='content right-sidebar'><p>text</p></div>",
+             "<main class='no-nav'><article class='post has-comments'>text</article></main>",
+             "<article>text</article><div class='comments'><article>comment</article></div>"]
+    assert texts_of(spark, [(f"h{i}.org", page) for i, page in enumerate(pages)]) == ["text"] * len(pages)
+
+
 def test_neighbours_match_brute_force(spark):
     rng = np.random.default_rng(5)
     data = rng.normal(size=(300, 8)).astype(np.float32).tolist()
