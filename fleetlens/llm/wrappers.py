@@ -44,11 +44,15 @@ ASIDE_NAMES = re.compile(rf"(?:^|[\s_-]){_ASIDE_WORDS}(?:$|[\s_-])", re.I)
 _ASIDE_ARTICLE = re.compile(rf"(?:^|\s){_ASIDE_WORDS}(?:$|\s)", re.I)
 MAIN_TAGS = {"article", "main"}
 _NEVER_ASIDE = {"html", "body", "main"}
-_REGIONS = ASIDE_TAGS | MAIN_TAGS | {"body", "div", "section", "table", "td"}
+_REGIONS = ASIDE_TAGS | MAIN_TAGS | {"body", "div", "section", "table", "td", "ul", "ol", "dl"}
 _INLINE = {"a", "abbr", "b", "bdi", "bdo", "big", "br", "cite", "code", "data", "del", "dfn", "em", "font", "i", "img",
            "ins", "kbd", "label", "mark", "q", "s", "samp", "small", "span", "strike", "strong", "sub", "sup", "time",
            "tt", "u", "var", "wbr"}
 _VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "source", "track", "wbr"}
+# Elements that end when one of the same kind starts, and the elements in which they may nest.
+_ITEMS = {"li": ({"li"}, {"ul", "ol", "menu"}), "dt": ({"dt", "dd"}, {"dl"}), "dd": ({"dt", "dd"}, {"dl"}),
+          "td": ({"td", "th"}, {"tr", "table"}), "th": ({"td", "th"}, {"tr", "table"}),
+          "tr": ({"tr", "td", "th"}, {"table"})}
 # Marks of "!aside" tags and "~aside" names in a path; the names around an article or main element.
 _MARKS = "!~"
 _AROUND_MAIN = re.compile(r"~(?=(?:.*/)?~?(?:article|main)(?:/|$))")
@@ -77,10 +81,24 @@ def tokens(page: str) -> Iterator[tuple[str, str]]:
                 yield "open", f"~{tag}" if names and tag not in _NEVER_ASIDE and words.search(names) else tag
 
 
+def _end_items(stack: list[str], tag: str) -> None:
+    """Take from the stack what ends without a closing tag where ``tag`` opens."""
+    if stack and stack[-1].lstrip(_MARKS) == "p":
+        stack.pop()
+    same, around = _ITEMS.get(tag, ((), ()))
+    for i in range(len(stack) - 1, -1, -1) if same else ():
+        if (name := stack[i].lstrip(_MARKS)) in around:
+            break
+        if name in same:
+            del stack[i:]
+            break
+
+
 def regions(stream: Iterator[tuple[str, str]]) -> Iterator[tuple[str, str, str]]:
     """Each text and block edge with the path of the regions around it."""
     stack: list[str] = []
     path = ""
+    aside = False  # inside an aside every element is followed, so that each closing tag ends its own
     for kind, value in stream:
         if kind == "text":
             yield "text", path, value
@@ -88,7 +106,9 @@ def regions(stream: Iterator[tuple[str, str]]) -> Iterator[tuple[str, str, str]]
         tag = value.lstrip(_MARKS)
         size = len(stack)
         if kind == "open":
-            if tag in _REGIONS or value != tag:
+            if tag not in _INLINE and stack:
+                _end_items(stack, tag)
+            if aside or tag in _REGIONS or value != tag:
                 stack.append(value)
                 size = -1
         elif kind == "close":
@@ -98,6 +118,7 @@ def regions(stream: Iterator[tuple[str, str]]) -> Iterator[tuple[str, str, str]]
                     break
         if size != len(stack):
             path = "/".join(stack)
+            aside = "!" in path or "~" in path
         if tag not in _INLINE:
             yield "edge", path, tag
 

@@ -160,6 +160,14 @@ def test_names_that_describe_a_layout_keep_the_article(spark):
     assert texts_of(spark, [(f"h{i}.org", page) for i, page in enumerate(pages)]) == ["text"] * len(pages)
 
 
+def test_asides_end_with_their_own_closing_tag(spark):
+    pages = ["<article>text<ol class='comments'><li>a<ol><li>b</li></ol></li><li>c</li></ol></article>",
+             "<p>text</p><ul class='menu'><li>a<ul><li>b</li></ul></li><li>c</li></ul>",
+             "<p>text <span class='ad'>a <span>b</span> c</span></p>",
+             "<p class='notice'>a<p>text</p>", "<ul><li class='ad'>a<li>text</ul>"]
+    assert texts_of(spark, [(f"h{i}.org", page) for i, page in enumerate(pages)]) == ["text"] * len(pages)
+
+
 def test_neighbours_match_brute_force(spark):
     rng = np.random.default_rng(5)
     data = rng.normal(size=(300, 8)).astype(np.float32).tolist()
