@@ -36,6 +36,8 @@ MAX_TOXIC, MAX_ORDINARY = 3000, 9000
 MAX_WINDOWS = 600_000
 TOXIC_BYTES, ORDINARY_BYTES = 16_000, 110_000
 MIN_TOXIC_DOCS = 3  # a toxic training window occurs in so many toxic documents, and in no ordinary one
+LEAST_TOXIC_DOCS = (3, 4)  # the same for dictionaries of whole windows, of which the best is taken
+MAX_LENGTH = 26  # a window that stays longer with the toxic dictionary is never toxic
 LEVEL = 3
 MEMO_WORDS = 1_000_000
 ALPHABET = Alphabet(bytes([*range(0x30), *range(0x3A, 0x41), *range(0x5B, 0x61), *range(0x7B, 0x80)]))
@@ -55,6 +57,11 @@ def train(windows: list[bytes], size: int) -> bytes:
     return zstandard.train_dictionary(size, windows).as_bytes()
 
 
+def toxic_dictionary(words: list[tuple[str, int]]) -> bytes:
+    """A dictionary with the window of every word once, the commonest last, where matches are cheapest."""
+    return b"".join(window(word.encode()) for word, _ in sorted(words, key=lambda w: (w[1], w[0])))
+
+
 def _compressor(dictionary: bytes) -> zstandard.ZstdCompressor:
     data = zstandard.ZstdCompressionDict(dictionary, dict_type=zstandard.DICT_TYPE_RAWCONTENT)
     data.precompute_compress(level=LEVEL)
@@ -133,10 +140,18 @@ def fit(docs: DataFrame, labels: DataFrame) -> ToxicityModel | None:
         return None
     good = counts.where("good > 0").orderBy(order).limit(MAX_WINDOWS // 3).collect()
     # Common words weigh more, up to a point: the trainer keeps what many windows share.
-    model = ToxicityModel(train([window(r.word.encode()) for r in bad for _ in range(min(r.bad, 200))], TOXIC_BYTES),
-                          train([window(r.word.encode()) for r in good for _ in range(min(r.good, 5))],
-                                ORDINARY_BYTES), 255, 1)
-    shared = spark.sparkContext.broadcast(model)
+    ordinary = train([window(r.word.encode()) for r in good for _ in range(min(r.good, 5))], ORDINARY_BYTES)
+    toxic = [train([window(r.word.encode()) for r in bad for _ in range(min(r.bad, 200))], TOXIC_BYTES)]
+    # It leaves out rare windows, which a small sample can't spare; those of the fewest documents may be chance.
+    toxic += [toxic_dictionary([(r.word, r.bad) for r in bad if r.bad >= least]) for least in LEAST_TOXIC_DOCS]
+    rows = sample.where("fold = 1").select(F.col("toxic").cast("int"), "words")
+    tried = [_fitted(rows, ToxicityModel(data, ordinary, MAX_LENGTH, 1)) for data in dict.fromkeys(toxic) if data]
+    return max(tried, key=lambda t: t[0])[1]
+
+
+def _fitted(rows: DataFrame, model: ToxicityModel) -> tuple[float, ToxicityModel]:
+    """The model with its best thresholds on labelled documents, and how well it then does (F1)."""
+    shared = rows.sparkSession.sparkContext.broadcast(model)
 
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         judge, seen = WindowJudge(shared.value), {}
@@ -148,16 +163,16 @@ def fit(docs: DataFrame, labels: DataFrame) -> ToxicityModel | None:
             yield pa.RecordBatch.from_arrays([batch.column("toxic"), pa.array(pairs, pa.list_(pa.int64()))],
                                              ["toxic", "pairs"])
 
-    rows = (sample.where("fold = 1").select(F.col("toxic").cast("int"), "words")
-            .mapInArrow(measure, "toxic int, pairs array<long>").collect())
-    return ToxicityModel(model.toxic, model.ordinary, *_thresholds([(r.toxic, r.pairs) for r in rows]))
+    found = rows.mapInArrow(measure, "toxic int, pairs array<long>").collect()
+    f1, longest, gain = _thresholds([(r.toxic, r.pairs) for r in found])
+    return f1, ToxicityModel(model.toxic, model.ordinary, longest, gain)
 
 
-def _thresholds(rows: list[tuple[int, list[int]]]) -> tuple[int, int]:
-    """The greatest length and least gain that tell the labelled documents apart best (F1)."""
+def _thresholds(rows: list[tuple[int, list[int]]]) -> tuple[float, int, int]:
+    """The best F1 on the labelled documents, and the greatest length and least gain that reach it."""
     best, out = -1.0, (19, 13)
     toxic = np.array([t for t, _ in rows], bool)
-    for longest in range(14, 27):
+    for longest in range(14, MAX_LENGTH + 1):
         gains = np.array([max((b - a for a, b in ((p >> 16, p & 0xFFFF) for p in pairs) if a <= longest), default=0)
                           for _, pairs in rows])
         for gain in range(6, 26):
@@ -165,7 +180,7 @@ def _thresholds(rows: list[tuple[int, list[int]]]) -> tuple[int, int]:
             f1 = 2 * (hit & toxic).sum() / max(1, hit.sum() + toxic.sum())
             if f1 > best:
                 best, out = f1, (longest, gain)
-    return out
+    return best, *out
 
 
 def score(docs: DataFrame, model: ToxicityModel | None) -> DataFrame:

@@ -197,6 +197,21 @@ def test_toxicity_on_held_out_documents(spark):
     assert [r.toxicity for r in toxicity.score(odd, model).collect()] == [0.0] * 3
 
 
+def test_toxic_words_of_few_documents_are_learned(spark):
+    rng = np.random.default_rng(3)
+
+    def made_up(letters, n):
+        return sorted({"".join(rng.choice(list(letters), 9)) for _ in range(n)})
+
+    ordinary, rare = made_up("aeinorst", 300), made_up("bcdfghklmpuvwxyz", 60)
+    toxic = {i: rare[i // 5 % 60] if i % 10 else "grumpfish" for i in range(0, 4000, 5)}
+    rows = [(i, " ".join([*rng.choice(ordinary, 40), toxic.get(i, "")]), int(i in toxic)) for i in range(4000)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
+    model = toxicity.fit(docs.drop("toxic"), docs.select("doc_id", "toxic"))
+    held = toxicity.score(docs, model).where("crc32(cast(doc_id as string)) % 5 = 0 and toxic = 1")
+    assert held.where("toxicity >= 0.5").count() >= 0.95 * held.count()
+
+
 def test_empty_tables(spark):
     docs = spark.createDataFrame([], "doc_id long, text string")
     path = jobs.tokenizer_path()
