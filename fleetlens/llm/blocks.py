@@ -102,26 +102,24 @@ class Words:
         return np.diff(self.bounds)
 
 
-class Pieces:
-    """Texts cut before single spaces between characters that are not white space.
+def gather(values: np.ndarray, ends: np.ndarray, at: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Runs ``at`` of ``values`` one after another, and their offsets; ``ends`` holds the n + 1 offsets of all runs."""
+    first = ends[at]
+    size = ends[at + 1] - first
+    out = np.append(0, np.cumsum(size))
+    return values[np.repeat(first - out[:-1], size) + np.arange(out[-1])], out
 
-    Byte-level BPE starts a word at each such space, so the tokens of a text
-    are those of its pieces.  ``which`` numbers the distinct pieces of the
-    block; ``hashes`` and ``texts`` are theirs.
+
+class Spans:
+    """Texts cut at the byte positions ``at``.
+
+    ``which`` numbers the distinct spans of the block, ``hashes`` and
+    ``texts`` are theirs, and ``bounds`` gives each text's range of spans.
     """
 
     _CODE = mix(np.arange(1, 257, dtype=np.uint64) * _ODD)
-    # Last two bytes, and first byte, of characters that may be white space beyond ASCII.
-    _LAST = np.isin(np.arange(256), [*range(0x80, 0x8B), 0x9F, 0xA0, 0xA8, 0xA9, 0xAF])
-    _BEFORE_LAST = np.isin(np.arange(256), [0xC2, 0x9A, 0x80, 0x81])
-    _FIRST = np.isin(np.arange(256), [0xC2, 0xE1, 0xE2, 0xE3]) | (np.arange(256) <= 0x20)
 
-    def __init__(self, column: pa.Array):
-        data, offsets = flat(column)
-        at = np.flatnonzero(data == 0x20)
-        at = at[(at > 1) & (at < len(data) - 1)]
-        last = data[at - 1]
-        at = at[(last > 0x20) & ~(self._LAST[last] & self._BEFORE_LAST[data[at - 2]]) & ~self._FIRST[data[at + 1]]]
+    def __init__(self, data: np.ndarray, offsets: np.ndarray, at: np.ndarray):
         cut = np.zeros(len(data) + 1, bool)
         cut[at] = True
         cut[offsets] = True
@@ -134,11 +132,32 @@ class Pieces:
         self._data, self._starts, self._ends = data, starts[some], ends[some]
 
     def texts(self, rows: np.ndarray) -> list[str]:
-        """The distinct pieces of these numbers."""
+        """The distinct spans of these numbers."""
         data = self._data.tobytes()
         return [data[a:b].decode() for a, b in zip(self._starts[rows].tolist(), self._ends[rows].tolist())]
 
 
+class Pieces(Spans):
+    """Texts cut before single spaces between characters that are not white space.
+
+    Byte-level BPE starts a word at each such space, so the tokens of a text
+    are those of its pieces.
+    """
+
+    # Last two bytes, and first byte, of characters that may be white space beyond ASCII.
+    _LAST = np.isin(np.arange(256), [*range(0x80, 0x8B), 0x9F, 0xA0, 0xA8, 0xA9, 0xAF])
+    _BEFORE_LAST = np.isin(np.arange(256), [0xC2, 0x9A, 0x80, 0x81])
+    _FIRST = np.isin(np.arange(256), [0xC2, 0xE1, 0xE2, 0xE3]) | (np.arange(256) <= 0x20)
+
+    def __init__(self, column: pa.Array):
+        data, offsets = flat(column)
+        at = np.flatnonzero(data == 0x20)
+        at = at[(at > 1) & (at < len(data) - 1)]
+        last = data[at - 1]
+        at = at[(last > 0x20) & ~(self._LAST[last] & self._BEFORE_LAST[data[at - 2]]) & ~self._FIRST[data[at + 1]]]
+        super().__init__(data, offsets, at)
+
+
 class Memo:
     """Numbers the 64-bit keys it has seen, in the order they came."""
 

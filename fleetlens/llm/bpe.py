@@ -25,7 +25,7 @@ import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
-from fleetlens.llm.blocks import Memo, Pieces, blocks, flat
+from fleetlens.llm.blocks import Memo, Pieces, blocks, flat, gather
 
 # How byte-level BPE splits a text before merging.
 WORD_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
@@ -139,7 +139,7 @@ class BytePairCodec:
         for i in alone:
             ids = np.insert(ids, word_ends[i], self.special[distinct[i]])
             word_ends[i + 1:] += 1
-        ids, word_ends = _gather(ids, word_ends, which)
+        ids, word_ends = gather(ids, word_ends, which)
         return ids, word_ends[ends]
 
     def encode(self, column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -155,7 +155,7 @@ class BytePairCodec:
             self._memo.add(pieces.hashes[new])
             self._ids = np.concatenate([self._ids, ids])
             self._ends = np.concatenate([self._ends, self._ends[-1] + ends[1:]])
-        ids, ends = _gather(self._ids, self._ends, slots[pieces.which])
+        ids, ends = gather(self._ids, self._ends, slots[pieces.which])
         return ids, ends[pieces.bounds]
 
     def decode(self, ids: np.ndarray, ends: np.ndarray) -> list[str]:
@@ -164,14 +164,6 @@ class BytePairCodec:
         return [b"".join(map(piece, ids[a:b].tolist())).decode("utf-8", "replace") for a, b in zip(cuts, cuts[1:])]
 
 
-def _gather(values: np.ndarray, ends: np.ndarray, at: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Runs ``at`` of ``values`` one after another, and their offsets."""
-    first = ends[at]
-    size = ends[at + 1] - first
-    out = np.append(0, np.cumsum(size))
-    return values[np.repeat(first - out[:-1], size) + np.arange(out[-1])], out
-
-
 @lru_cache(maxsize=1)
 def _codec(definition: str) -> BytePairCodec:
     return BytePairCodec(definition)

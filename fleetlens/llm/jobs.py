@@ -7,11 +7,12 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetlens.llm import (bpe, decontamination, line_dedup, near_dedup, neighbours, secrets, token_counts, toxicity,
-                           url_rules, wrappers)
+from fleetlens.llm import (bpe, decontamination, filter_audit, line_dedup, near_dedup, neighbours, resampling, secrets,
+                           sentence_pieces, token_counts, toxicity, url_rules, wrappers)
 from fleetlens.sources.tables import read_table
 
 TOKENIZER_FILE = "byte_bpe_50k.json"
+PIECE_FILE = "piece_bpe_32k.model"
 TOKEN_LIMIT = 1024
 # Which parts of the web the corpus takes: host, path and verdict.
 URL_RULES = [("com", "/", "allow"), ("example.com", "/en/", "block"), ("www.example.com", "/en/", "allow"),
@@ -23,6 +24,11 @@ def tokenizer_path() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)
 
 
+def piece_model_path() -> str:
+    """The SentencePiece model in the folder that TOKENIZER_DIR names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], PIECE_FILE)
+
+
 def encode_corpus(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Token ids of every document and their decoding, as digests."""
     encoded = bpe.encode_documents(read_table(spark, tables_dir, "documents"), tokenizer_path())
@@ -101,3 +107,24 @@ def corpus_secrets(spark: SparkSession, tables_dir: str) -> DataFrame:
     return found.select("doc_id", *(F.size(of(k)).cast("long").alias(f"n_{k}") for k in ("assign", "access", "hex")),
                         F.sha2(joined(of("assign", "access", "hex")), 256).alias("base_sha256"),
                         joined(F.col("secrets")).alias("spans"))
+
+
+def encode_pieces(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """SentencePiece ids of every document, end id included, and their decoding, as digests."""
+    encoded = sentence_pieces.encode_documents(read_table(spark, tables_dir, "documents"), piece_model_path(), end_id=True)
+    return sentence_pieces.decode_documents(encoded, piece_model_path()).select(
+        "doc_id", F.size("ids").cast("long").alias("n_tokens"),
+        F.sha2(F.array_join(F.col("ids").cast("array<string>"), " ").cast("binary"), 256).alias("ids_sha256"),
+        F.sha2(F.col("text").cast("binary"), 256).alias("decoded_sha256"))
+
+
+def resampled_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How much every document resembles the benchmark, and which tenth a resampling towards it draws."""
+    drawn = resampling.resample(read_table(spark, tables_dir, "documents"), read_table(spark, tables_dir, "benchmark"))
+    return drawn.select("doc_id", "n_features", "weight", "score", "rank")
+
+
+def filter_interactions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What each of five quality filters removes from every source, in all orders of the filters."""
+    counts = filter_audit.failure_counts(read_table(spark, tables_dir, "documents"), read_table(spark, tables_dir, "labels"))
+    return filter_audit.audit_orders(counts, "ABCDE")
