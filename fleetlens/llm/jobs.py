@@ -113,8 +113,7 @@ def encode_pieces(spark: SparkSession, tables_dir: str) -> DataFrame:
     """SentencePiece ids of every document, end id included, and their decoding, as digests."""
     encoded = sentence_pieces.encode_documents(read_table(spark, tables_dir, "documents"), piece_model_path(), end_id=True)
     return sentence_pieces.decode_documents(encoded, piece_model_path()).select(
-        "doc_id", F.size("ids").cast("long").alias("n_tokens"),
-        F.sha2(F.array_join(F.col("ids").cast("array<string>"), " ").cast("binary"), 256).alias("ids_sha256"),
+        "doc_id", "n_tokens", F.sha2(F.col("ids").cast("binary"), 256).alias("ids_sha256"),
         F.sha2(F.col("text").cast("binary"), 256).alias("decoded_sha256"))
 
 

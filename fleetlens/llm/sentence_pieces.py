@@ -169,16 +169,13 @@ class PieceCodec:
         ids, ends = gather(self._ids, self._ends, slots[words.which])
         return ids, ends[words.bounds]
 
-    def decode(self, ids: np.ndarray, ends: np.ndarray) -> list[str]:
-        """The texts of id runs, without the space that encoding put in front."""
-        text, cuts, out = self.texts.__getitem__, ends.tolist(), []
-        for a, b in zip(cuts, cuts[1:]):
-            parts = list(map(text, ids[a:b].tolist()))
-            joined = b"".join(parts)
-            if joined[:1] == b" " and self.spaced[ids[a + next(i for i, part in enumerate(parts) if part)]]:
-                joined = joined[1:]
-            out.append(joined.decode("utf-8", "each_byte"))
-        return out
+    def decode(self, ids: list[int]) -> str:
+        """The text of ids, without the space that encoding put in front."""
+        parts = [self.texts[i] for i in ids]
+        joined = b"".join(parts)
+        if joined[:1] == b" " and self.spaced[ids[next(i for i, part in enumerate(parts) if part)]]:
+            joined = joined[1:]
+        return joined.decode("utf-8", "each_byte")
 
 
 @lru_cache(maxsize=1)
@@ -194,21 +191,29 @@ def read_model(path: str) -> bytes:
 
 def encode_documents(docs: DataFrame, model_path: str, keep: tuple[str, ...] = ("doc_id",),
                      end_id: bool = False) -> DataFrame:
-    """``keep`` columns and the ``ids`` of each row's ``text``, closed by the model's end id if asked for."""
+    """``keep`` columns, ``n_tokens`` and the ``ids`` of each row's ``text``, closed by the model's end id if asked for.
+
+    ``ids`` is text: decimal numbers joined by spaces, as SentencePiece's own tools write them.
+    """
     shared = docs.sparkSession.sparkContext.broadcast(read_model(model_path))
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         codec = _codec(shared.value)
+        decimal = [str(i) for i in range(codec.size)].__getitem__
         for block in blocks(batches):
             ids, ends = codec.encode(block.column("text"))
             if end_id:
                 ids = np.insert(ids, ends[1:], codec.end)
                 ends = ends + np.arange(len(ends))
-            lists = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(ids, pa.int32()))
-            yield pa.RecordBatch.from_arrays([*(block.column(c) for c in keep), lists], [*keep, "ids"])
+            cuts = ends.tolist()
+            texts = [" ".join(map(decimal, ids[a:b].tolist())) for a, b in zip(cuts, cuts[1:])]
+            yield pa.RecordBatch.from_arrays(
+                [*(block.column(c) for c in keep), pa.array(np.diff(ends)), pa.array(texts, pa.string())],
+                [*keep, "n_tokens", "ids"])
 
     source = docs.select(*keep, "text")
-    schema = T.StructType([*(source.schema[c] for c in keep), T.StructField("ids", T.ArrayType(T.IntegerType()))])
+    schema = T.StructType([*(source.schema[c] for c in keep), T.StructField("n_tokens", T.LongType()),
+                           T.StructField("ids", T.StringType())])
     return source.mapInArrow(encode, schema)
 
 
@@ -219,12 +224,10 @@ def decode_documents(encoded: DataFrame, model_path: str) -> DataFrame:
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         codec = _codec(shared.value)
-        for batch in batches:
-            lists = batch.column("ids")
-            ends = np.append(0, np.cumsum(pc.fill_null(pc.list_value_length(lists), 0)))
-            texts = codec.decode(lists.flatten().to_numpy(zero_copy_only=False), ends)
-            yield pa.RecordBatch.from_arrays([*(batch.column(c) for c in names), pa.array(texts, pa.string())],
-                                             [*names, "text"])
+        for block in blocks(batches, "ids"):
+            ids = [list(map(int, text.split())) if text else [] for text in block.column("ids").to_pylist()]
+            texts = pa.array(map(codec.decode, ids), pa.string())
+            yield pa.RecordBatch.from_arrays([*(block.column(c) for c in names), texts], [*names, "text"])
 
     source = encoded.select(*names)
     return source.mapInArrow(decode, T.StructType([*source.schema, T.StructField("text", T.StringType())]))

@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import random
 
-import numpy as np
 import pyarrow as pa
 import pytest
 from sentencepiece import SentencePieceProcessor
@@ -41,16 +40,16 @@ def made_up_texts(library):
 def test_ids_and_texts_equal_the_librarys(library, codec):
     texts = [*ODD, *made_up_texts(library)]
     ids, ends = codec.encode(pa.array(texts, pa.string()))
-    for text, a, b, back in zip(texts, ends, ends[1:], codec.decode(ids, ends)):
+    for text, a, b in zip(texts, ends, ends[1:]):
         want = library.encode(text or "")
-        assert ids[a:b].tolist() == want and back == library.decode(want)
+        assert ids[a:b].tolist() == want and codec.decode(want) == library.decode(want)
 
 
 def test_any_ids_decode_as_in_the_library(library, codec):
     rng = random.Random(5)
     for _ in range(2000):
         ids = [rng.randrange(rng.choice([300, len(library)])) for _ in range(rng.randrange(12))]
-        assert codec.decode(np.array(ids, np.int64), np.array([0, len(ids)])) == [library.decode(ids)]
+        assert codec.decode(ids) == library.decode(ids)
 
 
 def test_documents_keep_rows_and_other_columns_apart(spark, library):
@@ -58,7 +57,8 @@ def test_documents_keep_rows_and_other_columns_apart(spark, library):
     docs = spark.createDataFrame(rows, "doc_id long, text string").select("*", F.lit("x").alias("ids")).repartition(3)
     encoded = sentence_pieces.encode_documents(docs, jobs.piece_model_path(), end_id=True)
     want = [(i, library.encode(t or "", add_eos=True)) for i, t in rows]
-    assert sorted(((r.doc_id, r.ids) for r in encoded.collect()), key=repr) == sorted(want, key=repr)
+    assert sorted(((r.doc_id, r.n_tokens, r.ids) for r in encoded.collect()), key=repr) == sorted(
+        ((i, len(ids), " ".join(map(str, ids))) for i, ids in want), key=repr)
     back = sentence_pieces.decode_documents(encoded, jobs.piece_model_path())
     assert sorted(((r.doc_id, r.text) for r in back.collect()), key=repr) == sorted(
         ((i, library.decode(ids)) for i, ids in want), key=repr)
