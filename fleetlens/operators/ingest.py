@@ -26,14 +26,16 @@ _CONVERTED_TEXT = r"^(-?[0-9]|\{|\[|true$|false$)"
 
 
 def _strict_string(text: Column, parsed: Column, field: str) -> Column:
-    """``parsed`` unless the raw JSON gives ``field`` a non-string value.
+    """``parsed`` unless the message gives its own ``field`` a non-string value.
 
     ``from_json`` reads any JSON value into a string field as its text.
-    Only values that look converted are checked against the raw text, so
-    ordinary messages pay one short regular expression per field.
+    Only values that look converted have their type looked up, so ordinary
+    messages pay one short regular expression per field.  A field of the
+    same name inside another one plays no part.
     """
-    wrong_type = text.rlike(f'"{field}"\\s*:\\s*[-0-9tf\\[{{]')
-    return F.when(parsed.rlike(_CONVERTED_TEXT) & wrong_type, F.lit(None).cast("string")).otherwise(parsed)
+    kind = F.schema_of_variant(F.try_variant_get(F.try_parse_json(text), f"$.{field}", "variant"))
+    converted = F.coalesce(kind, F.lit("")) != "STRING"
+    return F.when(parsed.rlike(_CONVERTED_TEXT) & converted, F.lit(None).cast("string")).otherwise(parsed)
 
 
 # JSON has no single-quoted text and no NaN or Infinity.
@@ -50,9 +52,10 @@ def parse_payload(envelope: DataFrame) -> DataFrame:
     struct ``_payload``.
     """
     text = F.col(_TEXT_COL)
-    # Inside brackets, text after the object is an error or a second element.
-    listed = F.col("_raw_payload")
-    raw = F.when(F.size(listed) == 1, listed[0])
+    # As the first of two elements, an object that other text follows is an error or pushes the last one away.
+    # No text holds its own hash, so nothing in it can stand for the last element.
+    listed, own_hash = F.col("_raw_payload"), F.xxhash64(text).cast("string")
+    raw = F.when((F.size(listed) == 2) & (listed[1]["vehicle_id"] == own_hash), listed[0])
     fields = []
     for f in PAYLOAD.fields:
         value = raw[f.name]
@@ -63,7 +66,8 @@ def parse_payload(envelope: DataFrame) -> DataFrame:
     # fields above it; pushed below a projection they would parse twice.
     with_text = envelope.withColumn(_TEXT_COL, F.col("value").cast("string"))
     parsed = with_text.select("*", F.explode(F.array(F.from_json(
-        F.concat(F.lit("["), text, F.lit("]")), ArrayType(PAYLOAD), _STRICT_JSON))).alias("_raw_payload"))
+        F.concat(F.lit("["), text, F.lit(',{"vehicle_id":"'), own_hash, F.lit('"}]')), ArrayType(PAYLOAD),
+        _STRICT_JSON))).alias("_raw_payload"))
     return (parsed.withColumn(_PAYLOAD_COL, F.when(raw.isNotNull(), F.struct(*fields)))
                   .drop("_raw_payload"))
 
@@ -150,26 +154,16 @@ def rejected_messages(envelope: DataFrame) -> DataFrame:
                           text.alias("raw_value"))
 
 
-# A scalar that stands where the vehicle id belongs; an escaped quote inside a text never matches.
-_ID_MEMBER = r'^((?s:.*?))"vehicle_id"\s*:\s*(?:null|true|false|-?[0-9][-+.0-9eE]*)'
-
-
 def repaired_messages(envelope: DataFrame) -> DataFrame:
     """Messages dropped for want of a vehicle id, with the id taken from the message key.
 
-    The id is set inside the JSON text, so every other field, known or not,
-    keeps its value.  Messages without a key, and those dropped for another
+    Only the message's own ``vehicle_id`` is set; every other field, known or
+    not, keeps its value.  Messages without a key, and those dropped for another
     reason, are not repaired.  Columns are those of the envelope.
     """
-    text = F.col(_TEXT_COL)
     keyed = parse_payload(envelope).where(F.col(_PAYLOAD_COL).isNotNull() & F.col("key").isNotNull()
                                           & F.col(_PAYLOAD_COL)["vehicle_id"].isNull())
-    member = F.expr("to_json(named_struct('vehicle_id', cast(key AS string)))")
-    member = F.substring(member, F.lit(2), F.length(member) - 2)
-    before, found = F.regexp_extract(text, _ID_MEMBER, 1), F.regexp_extract(text, _ID_MEMBER, 0)
-    in_place = F.concat(before, member, F.substring(text, F.length(found) + 1, F.length(text)))
-    # Of two members with one name the last counts, so a new one goes to the end.
-    appended = F.concat(F.regexp_replace(text, r"\s*\}\s*$", ""),
-                        F.when(F.size(F.json_object_keys(text)) > 0, ",").otherwise(""), member, F.lit("}"))
-    return keyed.withColumn("value", F.when(found != "", in_place).otherwise(appended).cast("binary")).select(
-        *envelope.columns)
+    fields = F.from_json(_TEXT_COL, "map<string,variant>")
+    others = F.map_filter(fields, lambda name, _: name != "vehicle_id")
+    from_key = F.create_map(F.lit("vehicle_id"), F.col("key").cast("string").cast("variant"))
+    return keyed.withColumn("value", F.to_json(F.map_concat(from_key, others)).cast("binary")).select(*envelope.columns)

@@ -106,6 +106,39 @@ def test_non_string_values_of_text_fields_are_null(spark):
     assert [r.reason for r in rejects] == ["missing_vehicle_id"]
 
 
+def test_text_after_the_object_is_no_json(spark):
+    # Made-up payloads with something behind the object.
+    values = ['{"vehicle_id":"VH1"}] junk', '{"vehicle_id":"VH1"} junk', '{"vehicle_id":"VH1"},null] junk',
+              '{"vehicle_id":"VH1"},{"vehicle_id":"VH2"}', '{"vehicle_id":"VH1"},{"vehicle_id":"VH2"}] junk',
+              '{"vehicle_id":"VH1","extra":[1', ' {"vehicle_id":"VH1"}\n']
+    env = envelope(spark, values)
+    assert [r.kafka_offset for r in bronze_rows(env).collect()] == [6]
+    assert {r.offset: r.reason for r in rejected_messages(env).collect()} == dict.fromkeys(range(6), "malformed")
+
+
+def test_fields_inside_other_fields_play_no_part(spark):
+    # Made-up payloads whose extra fields repeat the names of known ones.
+    inner = {"extra": {"vehicle_id": 5, "route_id": 7, "event_type": None}}
+    rows = bronze_rows(envelope(spark, [{"vehicle_id": "123", "route_id": "101", "event_type": "true", **inner},
+                                        {**inner, "vehicle_id": "VH1", "route_id": 101}])).orderBy("kafka_offset").collect()
+    assert [(r.vehicle_id, r.route_id, r.alert_type) for r in rows] == [("123", "101", "true"), ("VH1", None, None)]
+
+
+def test_every_repaired_message_passes_the_ingest(spark):
+    import json
+
+    from fleetlens.operators.ingest import repaired_messages
+
+    # Made-up payloads without a usable vehicle id, and the keys that they were sent with.
+    payloads = [{"extra": {"vehicle_id": None}, "lat": 1.5}, {"vehicle_id": {"a": 1}, "x": [1, 2.25, "é\n"]}, {},
+                {"vehicle_id": 7, "note": "\"vehicle_id\": null"}, {"vehicle_id": None, "big": 12345678901234567890123}]
+    for key in ("123", "VH1", "true", '{"a'):
+        env = envelope(spark, payloads).withColumn("key", F.lit(key).cast("binary"))
+        fixed = repaired_messages(env)
+        assert [json.loads(r.value) for r in fixed.orderBy("offset").collect()] == [{**p, "vehicle_id": key} for p in payloads]
+        assert [r.vehicle_id for r in bronze_rows(fixed).collect()] == [key] * len(payloads)
+
+
 def test_encoded_time_is_utc_in_any_session_zone(spark):
     values = [{**GOOD, "timestamp": t} for t in
               ["2024-10-27T00:30:00.000001Z", "2024-10-27T01:30:00Z", "2024-03-31T01:30:00.5+00:00"]]
