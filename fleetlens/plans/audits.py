@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 
 from fleetlens.functions import epoch_bucket, escalation_rank, exceeds_pct, seconds_between
 from fleetlens.operators.joins import join_small
+from fleetlens.operators.late import with_late_mark
 from fleetlens.operators.rules import (
     SPEED_BREACH_ABOVE_PCT,
     route_geofence,
@@ -285,31 +286,6 @@ def latest_escalation(feed: DataFrame) -> DataFrame:
                       "critical_windows", "warning_windows")
 
 
-def with_late_mark(bronze: DataFrame, batch_seconds: int = 30, window_seconds: int = 60,
-                   delay_seconds: int = 60) -> DataFrame:
-    """Timed rows, with ``late`` where a watermark drops them as bronze arrives in broker-time micro-batches.
-
-    The late filter of micro-batch k uses the watermark computed after
-    batch k-1, which reflects event times up to batch k-2.  The per-batch
-    summary has one row per micro-batch (bounded by elapsed time, not by
-    data volume), so its running maximum is cheap.
-    """
-    timed = bronze.where(F.col("event_time").isNotNull()).withColumn(
-        "batch_start", epoch_bucket(F.col("kafka_enqueue_time"), batch_seconds))
-    batches = timed.groupBy("batch_start").agg(F.max("event_time").alias("_batch_max"))
-    order = Window.orderBy("batch_start")
-    upto = F.max("_batch_max").over(order.rowsBetween(Window.unboundedPreceding, 0))
-    thresholds = (batches.withColumn("_e", upto)
-                         .withColumn("late_threshold", F.lag("_e", 2).over(order)
-                                     - F.expr(f"INTERVAL {delay_seconds} SECONDS"))
-                         .select("batch_start", "late_threshold"))
-    j = timed.join(thresholds, "batch_start")
-    wstart = epoch_bucket(F.col("event_time"), window_seconds)
-    wend = wstart + F.expr(f"INTERVAL {window_seconds} SECONDS")
-    return (j.withColumn("window_start", wstart)
-             .withColumn("late", F.coalesce(wend <= F.col("late_threshold"), F.lit(False))))
-
-
 def late_event_drop(bronze: DataFrame) -> DataFrame:
     """The rows that a one-minute watermark drops when bronze arrives in 30-second micro-batches."""
     return (with_late_mark(bronze).where("late")

@@ -21,31 +21,18 @@ from pyspark.sql.streaming import StreamingQuery
 from fleetlens.operators.alerts import status_counts, upsert_alerts
 from fleetlens.schemas import GOLD, SILVER, names
 from fleetlens.sources.layers import check_table_files, enforce_schema, locate_table
+from fleetlens.sources.snapshots import committed_snapshots, snapshot_dir
 from fleetlens.sources.tables import stream_path
-from fleetlens.sources.workspace import exists, list_dirs, remove_own
+from fleetlens.sources.workspace import remove_own
 
 log = logging.getLogger("fleetlens.gold")
 
-_PREFIX = "v="
-
-
-def _snapshot_dir(gold: str, version: int) -> str:
-    return f"{gold.rstrip('/')}/{_PREFIX}{version:020d}"
-
-
-def committed_snapshots(spark: SparkSession, gold: str) -> list[int]:
-    ids = []
-    for name in list_dirs(spark, gold):
-        if name.startswith(_PREFIX) and exists(spark, f"{gold.rstrip('/')}/{name}/_SUCCESS"):
-            ids.append(int(name[len(_PREFIX):]))
-    return sorted(ids)
-
 
 def read_gold(spark: SparkSession, gold: str, initial: str | None = None) -> DataFrame:
     """The newest committed alert table."""
     ids = committed_snapshots(spark, gold)
     if ids:
-        return spark.read.schema(GOLD).parquet(_snapshot_dir(gold, ids[-1]))
+        return spark.read.schema(GOLD).parquet(snapshot_dir(gold, ids[-1]))
     if initial is not None:
         return spark.read.schema(GOLD).parquet(initial).select(*names(GOLD))
     return spark.createDataFrame([], GOLD)
@@ -85,7 +72,7 @@ class AlertUpsert:
         self.table = table
         self._written: list[int] = []
         if table:
-            locate_table(spark, table, _snapshot_dir(self.gold, max(committed_snapshots(spark, self.gold), default=0)))
+            locate_table(spark, table, snapshot_dir(self.gold, max(committed_snapshots(spark, self.gold), default=0)))
 
     def _apply(self, batch: DataFrame) -> str:
         """Fold the batch into the newest table, whichever run wrote it, as the next version.
@@ -97,7 +84,7 @@ class AlertUpsert:
         base = read_gold(self.spark, self.gold, initial=self.initial)
         table = upsert_alerts(base, batch, guarded=self.guarded, keep_raised=self.keep_raised)
         version = max(committed_snapshots(self.spark, self.gold), default=-1) + 1
-        target = _snapshot_dir(self.gold, version)
+        target = snapshot_dir(self.gold, version)
         table.write.mode("overwrite").parquet(target)
         self._written.append(version)
         return target
@@ -130,7 +117,7 @@ class AlertUpsert:
             batch.unpersist()
         # Keep the newest table and the one before it, which readers may still hold.
         for old in self._written[:-2]:
-            remove_own(self.spark, _snapshot_dir(self.gold, old))
+            remove_own(self.spark, snapshot_dir(self.gold, old))
         self._written = self._written[-2:]
 
 
