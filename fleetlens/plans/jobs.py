@@ -14,7 +14,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetlens.operators import alerts as alert_ops
+from fleetlens.operators.drift import level_shifts
 from fleetlens.operators.ingest import PAYLOAD_COLUMNS, payload_rows, repaired_messages
+from fleetlens.operators.lags import hourly_lags, rolling_percentiles
+from fleetlens.operators.positions import routes_at
 from fleetlens.operators.rules import route_geofence as geofence_op
 from fleetlens.operators.rules import threshold_alerts as threshold_op
 from fleetlens.operators.rules import window_escalation as escalation_op
@@ -35,11 +38,15 @@ from fleetlens.sources.layers import (
     enforce_schema,
     load_dimension_table,
 )
-from fleetlens.sources.sinks import read_partitioned
+from fleetlens.sources.sinks import TARGET_FILE_BYTES, clustered_write, read_partitioned
 from fleetlens.sources.tables import read_table, table_path
-from fleetlens.sources.workspace import checkpoint_root, new_run_dir
+from fleetlens.sources.workspace import checkpoint_root, data_files, new_run_dir
+from fleetlens.streaming.clock_windows import read_clock_windows, start_clock_windows
 from fleetlens.streaming.gold import read_gold, start_gold
+from fleetlens.streaming.live_windows import read_live_windows, start_live_windows
+from fleetlens.streaming.offset_ledger import read_ledger, start_offset_ledger
 from fleetlens.streaming.pipeline import FleetChain, stream_status as status_op
+from fleetlens.streaming.silence_alarms import read_alarms, start_silence_alarms
 from fleetlens.streaming.stages import (
     BACKFILL_TRIGGER,
     start_bronze,
@@ -297,6 +304,25 @@ def route_geofence(spark: SparkSession, tables_dir: str) -> DataFrame:
                     "outside_route")
 
 
+def routes_by_position(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The routes on which every bronze position lies, whatever route its message names."""
+    t = _t(spark, tables_dir)
+    return routes_at(t.bronze(), t.bounds()).select("vehicle_id", "event_time", "kafka_partition", "kafka_offset", "lat", "lon",
+                                                    "route_id", "found_routes")
+
+
+def sensor_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """When each vehicle's engine temperature readings moved most to another level, and by how much."""
+    return level_shifts(_t(spark, tables_dir).bronze())
+
+
+def rolling_lag_percentiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Event-to-broker lag percentiles of the last 24 hours, for every hour, from stored hourly summaries."""
+    path = new_run_dir(spark, "rolling_lag_percentiles") + "/hourly_lags"
+    hourly_lags(_t(spark, tables_dir).bronze()).write.parquet(path)
+    return rolling_percentiles(spark.read.parquet(path))
+
+
 def threshold_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every bronze event labelled by the threshold rules, beside the label the device sent."""
     t = _t(spark, tables_dir)
@@ -477,6 +503,34 @@ def unique_readings(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.read.schema(BRONZE).parquet(f"{root}/unique_readings")
 
 
+def vehicle_clock_windows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One-minute windows closed by each vehicle's own clock, so that one fast clock can't close those of others."""
+    t, root = _t(spark, tables_dir), new_run_dir(spark, "vehicle_clock_windows")
+    start_clock_windows(spark, t.bronze_path(), t.dimension(), root, BACKFILL_TRIGGER).awaitTermination()
+    return read_clock_windows(spark, root)
+
+
+def live_windows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One-minute windows as every micro-batch brings them up to date, those still open included."""
+    t, root = _t(spark, tables_dir), new_run_dir(spark, "live_windows")
+    start_live_windows(spark, t.bronze_path(), root, BACKFILL_TRIGGER).awaitTermination()
+    return read_live_windows(spark, root, t.dimension(), t.is_small("vehicle_reference"))
+
+
+def silence_alarms(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One alarm for each time that a vehicle stopped reporting for over 15 minutes, and when it was heard again."""
+    root = new_run_dir(spark, "silence_alarms")
+    start_silence_alarms(spark, _t(spark, tables_dir).bronze_path(), root, trigger=BACKFILL_TRIGGER).awaitTermination()
+    return read_alarms(spark, root)
+
+
+def offset_ledger(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per broker partition and hourly delivery: its messages, how many offsets were new, and how many are missing."""
+    root = new_run_dir(spark, "offset_ledger")
+    start_offset_ledger(spark, table_path(tables_dir, "telemetry_messages"), root, BACKFILL_TRIGGER).awaitTermination()
+    return read_ledger(spark, root)
+
+
 def fleet_stream_chain(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Bronze, silver and gold streams run to completion; the resulting alert table."""
     chain = _chain(spark, tables_dir, "fleet_stream_chain")
@@ -564,3 +618,10 @@ def route_pruned_scan(spark: SparkSession, tables_dir: str, route: str = "R101")
     """One route's bronze rows, read from the route-partitioned layout (partition pruning)."""
     return read_partitioned(spark, _t(spark, tables_dir).route_layout_path(), BRONZE, value=route)
 
+
+def clustered_bronze(spark: SparkSession, tables_dir: str, least_files: int = 64) -> DataFrame:
+    """Bronze written by vehicle and time together, so that a search by either reads few files, and read back."""
+    t, target = _t(spark, tables_dir), new_run_dir(spark, "clustered_bronze") + "/raw_telemetry"
+    size = sum(n for _, n in data_files(spark, t.bronze_path()))
+    clustered_write(t.bronze(), target, "vehicle_id", "event_time", max(least_files, size // TARGET_FILE_BYTES))
+    return spark.read.schema(BRONZE).parquet(target)

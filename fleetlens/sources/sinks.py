@@ -1,4 +1,4 @@
-"""Table writes: route-partitioned layout and compaction of small files."""
+"""Table writes: layouts by route and by vehicle and time, and compaction of small files."""
 
 from __future__ import annotations
 
@@ -12,6 +12,7 @@ from fleetlens.sources.workspace import data_files
 
 # Target size of a compacted file.
 TARGET_FILE_BYTES = 256 * 1024 * 1024
+_TIMESTAMP_TYPE = "spark.sql.parquet.outputTimestampType"
 
 
 def _folder(value: Column) -> Column:
@@ -39,6 +40,26 @@ def read_partitioned(spark: SparkSession, path: str, schema: StructType, by: str
     return rows.select(*[f.name for f in schema.fields])
 
 
+def clustered_write(df: DataFrame, path: str, first: str, second: str, files: int) -> None:
+    """Write so that rows close in both columns share a file, in about ``files`` files of like size.
+
+    Rows are cut into strips by the first column, ties by the second, and each strip into files by
+    the second.  A value of either column then lies in about the square root of all files, and
+    readers skip the others by the smallest and greatest values that Parquet keeps.  It keeps those of
+    timestamps only in its own microsecond type, which is therefore written here.
+    """
+    strips = max(1, round(math.sqrt(files)))
+    cut = df.repartitionByRange(strips, first, second).withColumn("_strip", F.spark_partition_id())
+    rows = cut.repartitionByRange(files, "_strip", second, first).drop("_strip").sortWithinPartitions(first, second)
+    conf = df.sparkSession.conf
+    kind = conf.get(_TIMESTAMP_TYPE)
+    conf.set(_TIMESTAMP_TYPE, "TIMESTAMP_MICROS")
+    try:
+        rows.write.mode("errorifexists").parquet(path)
+    finally:
+        conf.set(_TIMESTAMP_TYPE, kind)
+
+
 def compact_table(spark: SparkSession, source: str, target: str, schema: StructType,
                   by: str | None = None, target_file_bytes: int = TARGET_FILE_BYTES) -> int:
     """Rewrite ``source``'s files into few large ones at ``target``; returns the file count.

@@ -83,3 +83,38 @@ def test_dimension_load_with_repeated_keys_fails(spark, odd):
     create_layers(spark, location=new_run_dir(spark, "layers-dup-test"))
     with pytest.raises(DuplicateKeyError):
         load_dimension_table(spark, dim, check_key=True)
+
+
+def test_clustered_layout_skips_files_by_vehicle_and_by_hour(spark, sf001):
+    from datetime import timedelta
+
+    import pyarrow.parquet as pq
+
+    from fleetlens.plans import jobs
+
+    out = jobs.clustered_bronze(spark, sf001)
+    source = jobs._t(spark, sf001).bronze()
+    assert out.exceptAll(source).count() == source.exceptAll(out).count() == 0
+    files = [p.removeprefix("file://").removeprefix("file:") for p in out.inputFiles()]
+    assert len(files) >= 60
+
+    def ranges(column):
+        found = []
+        for path in files:
+            meta = pq.ParquetFile(path).metadata
+            at = meta.schema.names.index(column)
+            stats = [meta.row_group(g).column(at).statistics for g in range(meta.num_row_groups)]
+            stats = [s for s in stats if s.has_min_max]
+            if stats:
+                found.append((min(s.min for s in stats), max(s.max for s in stats)))
+        return found
+
+    total = source.count()
+    by_vehicle = ranges("vehicle_id")
+    for r in source.groupBy("vehicle_id").count().where(f"count < {total} / 100").collect():
+        assert sum(low <= r.vehicle_id <= high for low, high in by_vehicle) <= len(files) / 2
+    by_time = ranges("event_time")
+    first = min(low for low, _ in by_time).replace(minute=0, second=0, microsecond=0)
+    for hour in range(60):
+        start = first + timedelta(hours=hour)
+        assert sum(low < start + timedelta(hours=1) and high >= start for low, high in by_time) <= len(files) / 2
