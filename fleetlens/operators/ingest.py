@@ -34,8 +34,8 @@ def _strict_string(text: Column, parsed: Column, field: str) -> Column:
     same name inside another one plays no part.
     """
     kind = F.schema_of_variant(F.try_variant_get(F.try_parse_json(text), f"$.{field}", "variant"))
-    converted = F.coalesce(kind, F.lit("")) != "STRING"
-    return F.when(parsed.rlike(_CONVERTED_TEXT) & converted, F.lit(None).cast("string")).otherwise(parsed)
+    # Nested, not joined by "and": only a branch keeps Spark from parsing every message again.
+    return F.when(parsed.rlike(_CONVERTED_TEXT), F.when(kind == "STRING", parsed)).otherwise(parsed)
 
 
 # JSON has no single-quoted text and no NaN or Infinity.
