@@ -151,6 +151,57 @@ def test_text_that_a_hosts_pages_share_is_template(spark):
     assert texts_of(spark, pages) == [f"story {i}" for i in range(6)] + ["Home\nPrices\nstory 0\nCall us"] * 6
 
 
+@pytest.mark.parametrize("around", ["<article>{}</article>", "<main><div>{}</div></main>", "<div class='text'>{}</div>"])
+def test_text_that_articles_share_stays(spark, around):
+    menu = "<body><div class='top'><div>Home</div><div>Prices</div></div>"
+    summaries = [f"<h2>Summary</h2><p>story {i}</p><h2>Sources</h2><ul><li>none</ul>" for i in range(6)]
+    assert texts_of(spark, [("a.org", menu + around.format(page)) for page in summaries]) == [
+        f"Summary\nstory {i}\nSources\nnone" for i in range(6)]
+    revisions = [f"<p>one</p><p>two</p><p>three</p><p>edit {i}</p>" for i in range(5)]
+    assert texts_of(spark, [("a.org", menu + around.format(page)) for page in revisions]) == [
+        f"one\ntwo\nthree\nedit {i}" for i in range(5)]
+
+
+def test_wrappers_have_optional_and_repeated_parts_and_slots():
+    pages = ["<div class=menu1>Home</div><ul><li>x</ul>" + f"<div class=item>story {i}</div>" * (1 + i % 3)
+             + "<div class=late>Call us</div>" * (i % 2) for i in range(6)]
+    outlines = [wrappers.outline(wrappers.own_lines(page)) for page in pages]
+    wrapper = outlines[0]
+    for other in outlines[1:]:
+        wrapper = wrappers.align(wrapper, other)
+    assert [(p.key, p.mark, p.slot) for p in wrapper.parts] == [
+        ("div.menu", "", False), ("ul", "", False), ("div.item", "+", True), ("div.late", "?", False)]
+    # Only three pages have the last part, too few to tell that the host repeats it.
+    assert wrappers.main_text(pages[1], wrapper) == "story 1\nstory 1\nCall us"
+
+
+def test_wrappers_do_not_depend_on_how_pages_are_dealt_out(spark, monkeypatch):
+    monkeypatch.setattr(wrappers, "_FAN_IN", 3)
+    page = "<div class=a>Home</div><div class=b>{}</div><div class=c>Call us</div>"
+    table = spark.createDataFrame([(i, f"http://{'a' if i % 3 else 'b'}.org/", page.format(f"<p>story {i}</p>" * (1 + i % 4)))
+                                   for i in range(60)], "page_id long, url string, html string").repartition(20)
+    got = {r.page_id: r.text for r in wrappers.extract_text(table).collect()}
+    assert got == {i: "\n".join([f"story {i}"] * (1 + i % 4)) for i in range(60)}
+
+
+def test_stray_quotes_and_unclosed_tags_lose_no_text(spark):
+    pages = [("<p title=Bob's>Hello there</p><p>It's fine</p>", "Hello there\nIt's fine"),
+             ("<p title='a > b' class=\"x\">one</p><p alt=\"2\">two", "one\ntwo"), ("<p>a < b and c > d</p>", "a < b and c > d"),
+             ("<p>one</p><svg/><p>two</p></div></p><div", "one\ntwo"), ("<p x=\"open>one</p><p>two</p>", "one\ntwo"),
+             ("<div>" * 500 + "deep" + "</div>" * 500 + "<p>after</p>", "deep\nafter")]
+    assert texts_of(spark, [(f"h{i}.org", page) for i, (page, _) in enumerate(pages)]) == [text for _, text in pages]
+
+
+@pytest.mark.parametrize("piece", ["<div ", "<p title='", "<!-- ", "<", "<li>x", "<p>text</p>", "<ul><li>", "</b>", "<a =", "<div>x"])
+def test_very_long_pages_take_seconds(piece):
+    import time
+
+    began = time.process_time()
+    lines = wrappers.own_lines(piece * (300_000 // len(piece)))
+    wrappers.main_text(piece * (300_000 // len(piece)), wrappers.outline(lines))
+    assert time.process_time() - began < 60
+
+
 def test_names_that_describe_a_layout_keep_the_article(spark):
     pages = ["<body class='has-sidebar'><p>text</p><div class='sidebar'>side</div></body>",
              "<div class='content right-sidebar'><article>text</article><div class='sidebar'>side</div></div>",
