@@ -38,7 +38,7 @@ TOXIC_BYTES, ORDINARY_BYTES = 16_000, 110_000
 MIN_TOXIC_DOCS = 3  # a toxic training window occurs in so many toxic documents, and in no ordinary one
 LEAST_TOXIC_DOCS = (3, 4)  # the same for dictionaries of whole windows, of which the best is taken
 MAX_LENGTH = 26  # a window that stays longer with the toxic dictionary is never toxic
-LEVEL = 3
+LEVEL = 9  # lower levels miss the longest match where many dictionary words start alike
 MEMO_WORDS = 1_000_000
 ALPHABET = Alphabet(bytes([*range(0x30), *range(0x3A, 0x41), *range(0x5B, 0x61), *range(0x7B, 0x80)]))
 _GROUP, _EDGE = 4, b"  "
@@ -159,7 +159,7 @@ def _fitted(rows: DataFrame, model: ToxicityModel) -> tuple[float, ToxicityModel
             pairs = []
             for words in batch.column("words").to_pylist():
                 found = {seen.get(w) or seen.setdefault(w, judge.lengths(w.encode())) for w in words or ()}
-                pairs.append([a << 16 | b for a, b in found if b - a > 3 and b < 1 << 16])
+                pairs.append([a << 16 | b for a, b in found if b > a and b < 1 << 16])
             yield pa.RecordBatch.from_arrays([batch.column("toxic"), pa.array(pairs, pa.list_(pa.int64()))],
                                              ["toxic", "pairs"])
 
@@ -175,7 +175,7 @@ def _thresholds(rows: list[tuple[int, list[int]]]) -> tuple[float, int, int]:
     for longest in range(14, MAX_LENGTH + 1):
         gains = np.array([max((b - a for a, b in ((p >> 16, p & 0xFFFF) for p in pairs) if a <= longest), default=0)
                           for _, pairs in rows])
-        for gain in range(6, 26):
+        for gain in range(1, 26):
             hit = gains >= gain
             f1 = 2 * (hit & toxic).sum() / max(1, hit.sum() + toxic.sum())
             if f1 > best:

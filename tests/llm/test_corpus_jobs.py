@@ -12,6 +12,7 @@ from tokenizers import Tokenizer
 
 from fleetlens.llm import (bpe, decontamination, jobs, line_dedup, near_dedup, neighbours, secrets, token_counts,
                            toxicity, url_rules, wrappers)
+from tests.conftest import data_root
 from tests.llm import brute_force as plain
 
 LONG = "alpha Beta gamma " * 4000
@@ -263,6 +264,14 @@ def test_toxic_words_of_few_documents_are_learned(spark):
     assert held.where("toxicity >= 0.5").count() >= 0.95 * held.count()
 
 
+def test_toxicity_of_the_held_out_fifth(spark):
+    folder = f"{data_root()}/sf0.1"
+    labels = spark.read.parquet(f"{folder}/labels.parquet")
+    judged = jobs.document_toxicity(spark, folder).where("held_out").join(labels, "doc_id")
+    found = Counter((r.toxic, r.predicted) for r in judged.select("toxic", "predicted").collect())
+    assert found[1, 1] >= 0.85 * (found[1, 1] + found[1, 0]) and found[1, 1] >= 0.9 * (found[1, 1] + found[0, 1])
+
+
 def test_empty_tables(spark):
     docs = spark.createDataFrame([], "doc_id long, text string")
     path = jobs.tokenizer_path()
