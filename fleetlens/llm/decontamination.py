@@ -153,7 +153,7 @@ def _automata(items: DataFrame, window: int) -> Iterator[PassageAutomaton]:
     """One automaton for each part of the items of bounded size."""
     items = items.select(F.col("item_id").cast("string").alias("item_id"), "text")
     size = items.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    parts = -(-size // PART_BYTES)
+    parts = max(1, -(-size // PART_BYTES))
     for part in range(parts):
         rows = items.where(F.pmod(F.xxhash64("text"), F.lit(parts)) == part).collect()
         words = Words(pa.array([r.text for r in rows], pa.string()), ALPHABET)
@@ -174,8 +174,8 @@ def mark_passages(docs: DataFrame, items: DataFrame, window: int = WINDOW) -> Da
     own = [c for c in docs.columns if c not in ("n_words", "hits", "found_items")]
     out = docs.select(*own, F.lit(None).cast("long").alias("n_words"), F.lit(None).cast(_RANGES).alias("hits"),
                       F.lit(None).cast("array<string>").alias("found_items"))
-    automata = list(_automata(items, window)) or [PassageAutomaton([], window)]
-    for automaton in automata:
+    # One part at a time, so that the driver never holds all items.
+    for automaton in _automata(items, window):
         out = _mark(out, own, docs.sparkSession.sparkContext.broadcast(automaton))
     return out
 

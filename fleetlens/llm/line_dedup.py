@@ -32,6 +32,7 @@ from fleetlens.sources.workspace import new_run_dir
 
 MIN_CHARS = 10
 SHARD_KEYS = 500_000
+READER_ROWS = 1_000_000  # rows of repeated lines that one task compares with a shard's index
 _SPACE = b" \t\n\r\x0b\x0c"
 _NO_ID = (1 << 63) - 1
 
@@ -104,14 +105,17 @@ def repeated_lines(docs: DataFrame, min_chars: int = MIN_CHARS) -> DataFrame:
     repeated = spark.read.parquet(f"{folder}/repeated")
     shards = max(1, -(-repeated.count() // SHARD_KEYS))
     shard = F.pmod("high", F.lit(shards)).alias("shard")
-    # Several tasks share a shard when there are fewer shards than tasks.
+    # Several tasks share a shard when there are fewer shards than tasks, and when its lines are very common.
     tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    copies = max(1, -(-tasks // shards))
-    index = (_index(repeated.select("*", shard))
-             .select("shard", F.explode(F.sequence(F.lit(0), F.lit(copies - 1))).alias("copy"), "index",
+    readers = repeated.groupBy(shard).agg(F.greatest(
+        F.lit(-(-tasks // shards)), F.ceil(F.sum("n") / READER_ROWS)).cast("int").alias("readers"))
+    index = (_index(repeated.select("*", shard)).join(readers, "shard")
+             .select("shard", F.explode(F.sequence(F.lit(0), F.col("readers") - 1)).alias("copy"), "index",
                      *(F.lit(None).cast("long").alias(c) for c in ("doc", "high", "low"))))
-    probes = keys.select(shard, F.pmod(F.xxhash64("doc"), F.lit(copies)).cast("int").alias("copy"),
-                         F.lit(None).cast("binary").alias("index"), "doc", "high", "low")
+    # One short row for each half a million repeated lines.
+    probes = keys.withColumn("shard", shard).join(F.broadcast(readers), "shard").select(
+        "shard", F.pmod(F.xxhash64("doc"), F.col("readers")).cast("int").alias("copy"), F.lit(None).cast("binary").alias("index"),
+        "doc", "high", "low")
     if repeated.isEmpty():
         probes = probes.limit(0)
     dropped = (index.unionByName(probes).repartition(max(tasks, shards), "shard", "copy")

@@ -57,6 +57,15 @@ def test_shared_lines_stay_in_the_first_document(docs):
     assert bag(out, "*") == want
 
 
+def test_common_lines_are_read_in_parts(spark, monkeypatch):
+    monkeypatch.setattr(line_dedup, "SHARD_KEYS", 2)
+    monkeypatch.setattr(line_dedup, "READER_ROWS", 15)
+    rows = [(i, f"a very common line\n{SHARED if i % 2 else 'own words of ' + str(i)}\nline of many {i % 20}") for i in range(400)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    out = line_dedup.drop_repeated_lines(docs).select("doc_id", "n_lines", "n_dropped", F.sha2("text", 256))
+    assert bag(out, "*") == Counter((i, *r) for (i, _), r in zip(rows, plain.line_dedup(rows)))
+
+
 def test_benchmark_passages(spark, docs):
     items = spark.createDataFrame(ITEMS, "item_id long, text string")
     marked = decontamination.mark_passages(docs, items)
