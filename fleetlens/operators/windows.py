@@ -95,9 +95,7 @@ def dimension_with_row_id(dim: DataFrame) -> DataFrame:
     """Add ``_dim_row``, an id per dimension row that tells apart even identical rows."""
     from pyspark.sql import Window
 
-    from fleetlens.schemas import DIMENSION
-
-    cols = names(DIMENSION)
+    cols = dim.columns
     h = F.xxhash64(*[F.col(c) for c in cols])
     n = F.row_number().over(Window.partitionBy(h).orderBy(*[F.col(c).asc_nulls_first() for c in cols]))
     return dim.select(*cols).withColumn("_dim_row", F.concat_ws(":", h.cast("string"), n.cast("string")))

@@ -198,6 +198,9 @@ def telemetry_quality(bronze: DataFrame, dim: DataFrame, bounds: DataFrame,
                       dim_ok: bool | None = None, bounds_ok: bool | None = None) -> DataFrame:
     """Rows checked and violations for each telemetry rule, one row per rule.
 
+    ``checked`` counts the bronze rows that a rule looks at, each once however many dimension rows its vehicle has;
+    the two rules on sequences look at readings, of which repeated rows are one.
+
     Two passes: bronze joined with a one-row-per-vehicle dimension summary
     and the route boxes, and one bucketed scan of the readings for the
     odometer and fuel sequences.  Rules that count per dimension row count
@@ -218,7 +221,6 @@ def telemetry_quality(bronze: DataFrame, dim: DataFrame, bounds: DataFrame,
     fuel, speed, label = F.col("fuel_pct"), F.col("speed_kmh"), F.col("alert_type")
     outside = F.coalesce(F.col("outside_route"), F.lit(False))
     breach = SPEED_BREACH_ABOVE_PCT
-    speed_rows = F.when((label == "speed_breach") & speed.isNotNull() & has_dim, F.size("_rated")).otherwise(0)
     false_breaches = F.when((label == "speed_breach") & speed.isNotNull() & has_dim, F.size(F.filter(
         "_rated", lambda r: ~(speed.cast("double") * 100.0 > r.cast("double") * float(breach))))).otherwise(0)
     over = F.size(F.filter("_rated", lambda r: speed > r))
@@ -232,7 +234,7 @@ def telemetry_quality(bronze: DataFrame, dim: DataFrame, bounds: DataFrame,
         F.count_if(fuel.isNotNull() & ((fuel < 0) | (fuel > 100))).alias("fuel_out_of_range_violations"),
         F.count_if(route_checked).alias("route_mismatch_checked"),
         F.count_if(route_checked & ~F.array_contains("_routes", F.col("route_id"))).alias("route_mismatch_violations"),
-        F.coalesce(F.sum(speed_rows), F.lit(0)).alias("false_speed_breach_checked"),
+        F.count_if((label == "speed_breach") & has_dim).alias("false_speed_breach_checked"),
         F.coalesce(F.sum(false_breaches), F.lit(0)).alias("false_speed_breach_violations"),
         F.count_if(label == "normal").alias("normal_rule_break_checked"),
         F.coalesce(F.sum(normal_breaks), F.lit(0)).alias("normal_rule_break_violations"))

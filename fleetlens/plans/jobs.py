@@ -375,6 +375,13 @@ def delivery_sla_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     return deliveries.delivery_sla_report(_delivery_progress(spark, tables_dir, "delivery_sla_report"))
 
 
+def deliveries_at_risk(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Deliveries under way while their vehicle has an alert, with the minutes left until their deadline."""
+    found = incidents.alert_incidents(silver_backfill(spark, tables_dir))
+    return deliveries.deliveries_at_risk(_delivery_progress(spark, tables_dir, "deliveries_at_risk"),
+                                         read_table(spark, tables_dir, "deliveries"), found)
+
+
 def alert_incidents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Incident log: when each vehicle's alerts opened and resolved, their worst severity and the delay until seen."""
     return incidents.alert_incidents(_t(spark, tables_dir).feed())
@@ -533,7 +540,7 @@ def offset_ledger(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def fleet_stream_chain(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Bronze, silver and gold streams run to completion; the resulting alert table."""
-    chain = _chain(spark, tables_dir, "fleet_stream_chain")
+    chain = _chain(spark, tables_dir, "fleet_stream_chain", quarantine=True)
     chain.run_backfill()
     return chain.gold()
 
@@ -557,8 +564,8 @@ def threshold_fleet_chain(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def stream_status(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Status of the three running streams of the chain, taken after each has run a batch."""
-    chain = _chain(spark, tables_dir, "stream_status")
+    """Status of the chain's running streams, the quarantine's included, taken after each has run a batch."""
+    chain = _chain(spark, tables_dir, "stream_status", quarantine=True)
     queries = chain.start({"processingTime": "1 second"})
     try:
         chain.drain()

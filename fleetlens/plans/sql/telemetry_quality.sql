@@ -73,7 +73,9 @@ SELECT 'route_mismatch', count(*), count(*) FILTER (WHERE NOT list_contains(d.id
 FROM bronze b JOIN dimroutes d ON b.vehicle_id = d.vehicle_id
 WHERE b.route_id IS NOT NULL
 UNION ALL
-SELECT 'false_speed_breach', count(*), count(*) FILTER (WHERE NOT exceeds) FROM breach_checks
+SELECT 'false_speed_breach', (SELECT count(*) FROM bronze WHERE alert_type = 'speed_breach'
+                              AND vehicle_id IN (SELECT vehicle_id FROM vehicle_reference)),
+       count(*) FILTER (WHERE NOT exceeds) FROM breach_checks
 UNION ALL
 SELECT 'normal_rule_break', (SELECT count(*) FROM bronze WHERE alert_type = 'normal'),
        count(*) FILTER (WHERE coalesce(over_speed, false) OR coalesce(outside_route, false))

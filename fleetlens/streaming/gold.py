@@ -90,11 +90,11 @@ class AlertUpsert:
         return target
 
     def __call__(self, batch_df: DataFrame, batch_id: int) -> None:
-        rows, rejected = enforce_schema(batch_df, SILVER, key="vehicle_id")
-        batch = rows.persist()
+        # The feed is read once: everything below works on the held rows.
+        held = batch_df.persist()
         try:
-            # One pass counts the micro-batch and its keyless rows.
-            sizes = batch_df.agg(F.count(F.lit(1)).alias("n"),
+            batch, rejected = enforce_schema(held, SILVER, key="vehicle_id")
+            sizes = held.agg(F.count(F.lit(1)).alias("n"),
                                  F.count_if(F.col("vehicle_id").isNull()).alias("keyless")).first()
             if sizes["n"] == 0:
                 return
@@ -114,7 +114,7 @@ class AlertUpsert:
                 locate_table(self.spark, self.table, target)
             log.info("gold batch %s committed to %s", batch_id, target)
         finally:
-            batch.unpersist()
+            held.unpersist()
         # Keep the newest table and the one before it, which readers may still hold.
         for old in self._written[:-2]:
             remove_own(self.spark, snapshot_dir(self.gold, old))
@@ -124,15 +124,16 @@ class AlertUpsert:
 def start_gold(spark: SparkSession, feed: str, gold: str, checkpoint: str, trigger: dict,
                initial: str | None = None, guarded: bool = True, keep_raised: bool = False,
                replay_check: bool = False, name: str | None = "gold",
-               table: str | None = None) -> StreamingQuery:
+               table: str | None = None, **source_options: str) -> StreamingQuery:
     """Stream the window feed (a folder or file of silver rows) into the alert table.
 
     The files already in the feed are checked against the silver schema
     first: a stream reads with the declared schema and would drop an
-    unexpected column without a word.
+    unexpected column without a word.  ``source_options`` such as ``maxFilesPerTrigger`` bound a micro-batch
+    when a long backlog is caught up with.
     """
     check_table_files(spark, feed, SILVER)
-    stream = stream_path(spark, feed, SILVER)
+    stream = stream_path(spark, feed, SILVER, **source_options)
     sink = AlertUpsert(spark, gold, initial, guarded, keep_raised, replay_check, table)
     w = stream.writeStream.foreachBatch(sink).option("checkpointLocation", checkpoint).trigger(**trigger)
     if name:

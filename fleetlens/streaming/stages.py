@@ -97,11 +97,11 @@ def start_silver(spark: SparkSession, bronze: str, dim: DataFrame, target: str,
     if "/" in bronze or ":" in bronze:
         check_table_files(spark, bronze, BRONZE)
     events = table_stream_source(spark, bronze, BRONZE, **source_options).withWatermark("event_time", delay)
+    dim_cached = dimension_scan(dim)
     if bounds is None:
-        dim_cached = dimension_scan(dim)
         rows = silver_rows(events, dim_cached, size, slide, broadcast_ok=fits_broadcast(dim_cached))
     else:
-        dim_cached, bounds_cached = dim.cache(), bounds.cache()
+        bounds_cached = bounds.cache()
         rows = threshold_silver_rows(events, dim_cached, bounds_cached, size, slide,
                                      dim_ok=fits_broadcast(dim_cached), bounds_ok=fits_broadcast(bounds_cached))
     rows, _ = enforce_schema(rows, SILVER)

@@ -46,6 +46,19 @@ def test_quality_scorecard_matches_the_lists(spark, odd):
     assert all(c >= v for c, v in q.values())
 
 
+def test_scorecard_checks_each_row_once(spark):
+    from fleetlens.schemas import DIMENSION, ROUTE_BOUNDS
+    from tests.helpers import bronze
+
+    # A vehicle with two dimension rows, one without any, and a message without a speed.
+    rows = bronze(spark, [dict(vehicle_id=v, alert_type=label, speed_kmh=s, kafka_offset=i) for i, (v, label, s) in enumerate(
+        [("VA", "speed_breach", 50.0), ("VA", "speed_breach", None), ("VB", "speed_breach", 50.0), ("VA", "normal", 95.0)])])
+    dim = spark.createDataFrame([("VA", None, "R1", None, None, speed, None, None) for speed in (60, 90)], DIMENSION)
+    got = {r.rule: (r.checked, r.violations) for r in audits.telemetry_quality(
+        rows, dim, spark.createDataFrame([], ROUTE_BOUNDS)).collect()}
+    assert got["false_speed_breach"] == (2, 2) and got["normal_rule_break"] == (1, 2) and got["missing_field"] == (4, 4)
+
+
 def test_resent_groups_hold_identical_payloads(spark, odd):
     t = FleetTables(spark, odd)
     resent = jobs.resent_messages(spark, odd)

@@ -5,7 +5,7 @@ from __future__ import annotations
 import datetime as dt
 
 from fleetlens.plans import jobs
-from fleetlens.plans.deliveries import delivery_progress, delivery_sla_report, leg_readings
+from fleetlens.plans.deliveries import deliveries_at_risk, delivery_progress, delivery_sla_report, leg_readings
 from tests.helpers import bronze, instant, ts
 
 DAY = ts("2025-03-03 00:00:00")
@@ -55,3 +55,18 @@ def test_predictions_agree_with_how_deliveries_ended(spark, sf001):
     t = {k[4:-1]: v for k, v in total.items()}
     assert t["on_time"] + t["late"] + t["not_arrived"] == t["deliveries"] > 0
     assert t["foreseen"] >= 0.5 * t["late"] and t["false_alarms"] <= 0.2 * t["on_time"]
+
+
+def test_deliveries_under_way_during_an_alert(spark):
+    readings = _drive("A", 0, 1.0, 30) + _drive("A", 60, 0.5, 60, 1030.0) + _drive("B", 0, 1.0, 10)
+    booked = [(1, "a ", "R1", _at(0), _at(25), 20.0), (2, "A", "R1", _at(60), _at(90), 20.0), (3, "B", None, _at(0), _at(30), 20.0),
+              (4, "C", "R2", _at(0), _at(10), 20.0), (5, "C", "R2", _at(50), None, None)]
+    progress, _ = _progress(spark, readings, booked)
+    # The first delivery arrives at minute 20, the second at 100; the others don't arrive, and C leaves again at 50.
+    incidents = spark.createDataFrame(
+        [("A", _at(5), _at(7)), ("A", _at(20), _at(60)), ("A", _at(99), None), ("B", _at(500), _at(501)), ("C", _at(49), _at(60)),
+         ("C", _at(50), _at(60)), ("D", _at(0), None)], "vehicle_id string, opened_at timestamp, resolved_at timestamp").selectExpr(
+        "*", "'HIGH' AS worst_severity", "array('x') AS alert_types")
+    got = deliveries_at_risk(progress, spark.createDataFrame(booked, SCHEMA), incidents).collect()
+    assert sorted((r.delivery_id, r.vehicle_id, instant(r.opened_at), r.minutes_left) for r in got) == [
+        (1, "A", _at(5), 20.0), (2, "A", _at(99), -9.0), (3, "B", _at(500), -470.0), (4, "C", _at(49), -39.0)]

@@ -72,10 +72,10 @@ def test_chain_gold_is_latest_closed_window_per_vehicle(spark, sf001, tables):
     assert bad.count() == 0
 
 
-def test_stream_status_reports_three_streams(spark, sf0001):
+def test_stream_status_reports_every_stream(spark, sf0001):
     status = jobs.stream_status(spark, sf0001)
     rows = {r["name"]: r for r in status.collect()}
-    assert set(rows) == {"bronze", "silver", "gold"}
+    assert set(rows) == {"bronze", "bronze_rejects", "silver", "gold"}
     assert all(r["id"] and r["run_id"] and r["message"] for r in rows.values())
 
 
