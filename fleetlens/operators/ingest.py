@@ -137,12 +137,12 @@ def payload_rows(messages: DataFrame, mapping: Mapping[str, str] = SEVERITY_BY_L
     return classify_severity(rows, mapping).select(*PAYLOAD_COLUMNS)
 
 
-def rejected_messages(envelope: DataFrame) -> DataFrame:
+def rejected_messages(envelope: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """Messages that ``bronze_rows`` drops, with the reason.
 
     ``null_value``: the value is null.  ``malformed``: the value is not a
     JSON object.  ``missing_vehicle_id``: an object whose ``vehicle_id`` is
-    absent or JSON null.
+    absent, JSON null or no text.  ``keep`` names further columns of the envelope to carry along.
     """
     parsed = parse_payload(envelope)
     text = F.col(_TEXT_COL)
@@ -151,7 +151,7 @@ def rejected_messages(envelope: DataFrame) -> DataFrame:
                .when(F.col(_PAYLOAD_COL).isNull(), F.lit("malformed"))
                .otherwise(F.lit("missing_vehicle_id")))
     return dropped.select("partition", "offset", "timestamp", reason.alias("reason"),
-                          text.alias("raw_value"))
+                          text.alias("raw_value"), *keep)
 
 
 def repaired_messages(envelope: DataFrame) -> DataFrame:

@@ -15,14 +15,14 @@ from pyspark.sql import functions as F
 
 from fleetlens.operators import alerts as alert_ops
 from fleetlens.operators.drift import level_shifts
-from fleetlens.operators.ingest import PAYLOAD_COLUMNS, payload_rows, repaired_messages
+from fleetlens.operators.ingest import PAYLOAD_COLUMNS, payload_rows, rejected_messages, repaired_messages
 from fleetlens.operators.lags import hourly_lags, rolling_percentiles
 from fleetlens.operators.positions import routes_at
 from fleetlens.operators.rules import route_geofence as geofence_op
 from fleetlens.operators.rules import threshold_alerts as threshold_op
 from fleetlens.operators.rules import window_escalation as escalation_op
 from fleetlens.operators.windows import enrich_vehicle, latest_window_stats, silver_rows, speed_utilization
-from fleetlens.plans import audits, deliveries, incidents, repair, reports
+from fleetlens.plans import audits, deliveries, erasure, incidents, repair, reports
 from fleetlens.plans import trips as trips_plan
 from fleetlens.plans.context import FleetTables
 from fleetlens.schemas import BRONZE, SILVER
@@ -632,3 +632,20 @@ def clustered_bronze(spark: SparkSession, tables_dir: str, least_files: int = 64
     size = sum(n for _, n in data_files(spark, t.bronze_path()))
     clustered_write(t.bronze(), target, "vehicle_id", "event_time", max(least_files, size // TARGET_FILE_BYTES))
     return spark.read.schema(BRONZE).parquet(target)
+
+
+def vehicle_erasure(spark: SparkSession, tables_dir: str, vehicle: str = "VH9990001") -> DataFrame:
+    """One vehicle erased from copies of every layer and the quarantine: rows before, erased and left in each."""
+    t, root = _t(spark, tables_dir), new_run_dir(spark, "vehicle_erasure")
+    by_id, same = F.upper(F.trim("vehicle_id")), erasure.same_vehicle(F.col("vehicle_id"), vehicle)
+    key = F.col("key").cast("string")
+    named = F.upper("raw_value").contains(vehicle.strip().upper())
+    layers = {"bronze": (t.bronze(), by_id, same),
+              "quarantine": (rejected_messages(t.messages(), keep=("key",)), F.upper(F.trim(key)),
+                             F.coalesce(erasure.same_vehicle(key, vehicle), F.lit(False)) | F.coalesce(named, F.lit(False))),
+              "silver": (t.feed(), by_id, same), "gold": (t.alerts(), by_id, same), "dimension": (t.dimension(), by_id, same)}
+    report = []
+    for layer, (rows, by, matches) in layers.items():
+        erasure.store_layer(rows, f"{root}/{layer}", by)
+        report.append((layer, *erasure.erase_rows(spark, f"{root}/{layer}", matches)))
+    return spark.createDataFrame(report, "layer string, rows_before bigint, rows_erased bigint, rows_left bigint")
