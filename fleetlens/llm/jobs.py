@@ -13,6 +13,7 @@ from fleetlens.sources.tables import read_table
 
 TOKENIZER_FILE = "byte_bpe_50k.json"
 PIECE_FILE = "piece_bpe_32k.model"
+WORD_FILE = "word_bpe_49k.json"
 TOKEN_LIMIT = 1024
 # Which parts of the web the corpus takes: host, path and verdict.
 URL_RULES = [("com", "/", "allow"), ("example.com", "/en/", "block"), ("www.example.com", "/en/", "allow"),
@@ -29,6 +30,11 @@ def piece_model_path() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], PIECE_FILE)
 
 
+def word_file_path() -> str:
+    """The word-level tokenizer in the folder that TOKENIZER_DIR names, for its list of common words."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], WORD_FILE)
+
+
 def encode_corpus(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Token ids of every document and their decoding, as digests."""
     encoded = bpe.encode_documents(read_table(spark, tables_dir, "documents"), tokenizer_path())
@@ -96,7 +102,7 @@ def deduplicated_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def corpus_secrets(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Where every document holds credentials, by kind."""
-    found = secrets.scan_documents(read_table(spark, tables_dir, "documents"))
+    found = secrets.scan_documents(read_table(spark, tables_dir, "documents"), word_file=word_file_path())
 
     def joined(spans: F.Column) -> F.Column:
         return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")

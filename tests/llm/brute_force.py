@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import hashlib
+import math
 import re
 from collections import defaultdict
 
@@ -92,3 +93,35 @@ def near_duplicates(rows, percent: int = 85) -> list[tuple[int, int | None]]:
                     x, y = sorted((root(rows[a][0]), root(rows[b][0])))
                     parent[y] = x
     return [(len(s), None if i is None else root(i)) for (i, _), s in zip(rows, sets)]
+
+
+def guess_cost(value: str, words: dict[str, float]) -> float:
+    """The cheapest of all ways to cut a value into characters, words, dates, repeats and keyboard walks."""
+    n, lower = len(value), value.lower()
+    plain = lower.translate(str.maketrans("@430$17!5", "aaeositis"))
+    rows = ("`1234567890-=", "qwertyuiop[]", "asdfghjkl;'", "zxcvbnm,./")
+
+    def space(c):
+        return 5 if c in "_-./:" else 10 if c.isdigit() else 26 if c.isalpha() else 33
+
+    def beside(a, b):
+        return any(abs(row.find(a) - row.find(b)) == 1 for row in rows if a in row and b in row)
+
+    def maximal(joined):
+        """Longest stretches of which each two neighbours are joined."""
+        cuts = [0, *(i for i in range(1, n) if not joined(i - 1, i)), n]
+        return [(a, b) for a, b in zip(cuts, cuts[1:]) if b - a > 2]
+
+    pieces = [(i, i + 1, math.log10(space(c))) for i, c in enumerate(value)]
+    for i in range(n):
+        for j in range(i + 1, n + 1):
+            if (cost := words.get(plain[i:j])) is not None:
+                pieces.append((i, j, cost + ((value[i:j] != lower[i:j]) + (lower[i:j] != plain[i:j])) * math.log10(j - i + 1)))
+    pieces += [(m.start(), m.end(), 2.1) for m in re.finditer(r"(?=(?:19|20)\d\d(?!\d))....", value)]
+    pieces += [(a, b, math.log10(space(value[a]) * (b - a))) for a, b in maximal(lambda i, j: value[i] == value[j])]
+    pieces += [(a, b, math.log10(94 * (b - a))) for a, b in maximal(lambda i, j: beside(lower[i], lower[j]))]
+
+    def cheapest(start):
+        return min((cost + cheapest(end) for a, end, cost in pieces if a == start), default=0.0)
+
+    return cheapest(0)

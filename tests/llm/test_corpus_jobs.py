@@ -123,7 +123,28 @@ def test_secrets(spark):
     for i, text in enumerate(texts):
         assert [s for s in got[i] if s[1] != "guess"] == plain.plain_secrets(text)
     assert [i for i in got if any(s[1] == "guess" for s in got[i])] == [5]
-    assert secrets.guess_cost("password1") < secrets.guess_cost("pqzvxkwm1")
+    assert secrets.Guesser().cost("password1") < secrets.Guesser().cost("pqzvxkwm1")
+
+
+def test_only_values_that_are_hard_to_guess_count():
+    # Credentials, paths and phrases made up for the test.
+    guesser = secrets.Guesser(secrets.ranked_words(jobs.word_file_path()))
+    for value in ["configuration_manager", "/home/user/documents/reports", "correcthorse", "correct-horse-battery-staple",
+                  "com.example.server.LoginHandler", "summer2024", "qwertyuiop", "2024-05-17", "aaaaaaaaaaaaaaaaaaaa", "Password123!",
+                  "org/project/module/readme.txt", "development-environment"]:
+        assert not guesser.is_secret(value), value
+    for value in ["x8!Kq#z3Lp0vTr", "q<7;Kq#z3Lp0vTr", "xkwqzvjhpgtbnd", "9f8Gk2LmQx7Tz4Vb", "Zt7-wq2_Xk9.pL4"]:
+        assert guesser.is_secret(value), value
+
+
+def test_guess_costs_equal_an_exhaustive_search():
+    import random
+
+    rnd, words = random.Random(4), ["pass", "word", "sword", "horse", "ran", "dom"]
+    guesser = secrets.Guesser(words)
+    for _ in range(400):
+        value = "".join(rnd.choice([*words, "Pass", "qwer", "sdf", "aaa", "77777", "2024", "x", "R", "$", "_", "1", "0"]) for _ in range(3))[:12]
+        assert guesser.cost(value) == pytest.approx(plain.guess_cost(value, guesser.cost_of))
 
 
 def test_url_rules(spark):
