@@ -39,15 +39,16 @@ WITH raw AS (
       AND route_id IN (SELECT route_id FROM vehicle_reference WHERE route_id IS NOT NULL
                        UNION SELECT route_id FROM route_bounds)
 ), g AS (
-    SELECT *, lag(event_time) OVER (PARTITION BY vehicle_id, route_id
-                                    ORDER BY event_time, kafka_partition, kafka_offset) AS prev_time
+    SELECT *, lag(event_time) OVER w AS prev_time, lag(route_id) OVER w AS prev_route
     FROM r
+    WINDOW w AS (PARTITION BY vehicle_id ORDER BY event_time, kafka_partition, kafka_offset)
 ), m AS (
-    SELECT *, CASE WHEN prev_time IS NULL OR (epoch_us(event_time) - epoch_us(prev_time)) / 1000000.0 > 1200.0
+    SELECT *, CASE WHEN prev_time IS NULL OR route_id <> prev_route
+                     OR (epoch_us(event_time) - epoch_us(prev_time)) / 1000000.0 > 1200.0
                    THEN event_time END AS start_mark
     FROM g
 ), t AS (
-    SELECT *, max(start_mark) OVER (PARTITION BY vehicle_id, route_id
+    SELECT *, max(start_mark) OVER (PARTITION BY vehicle_id
                                     ORDER BY event_time, kafka_partition, kafka_offset
                                     ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS trip_start
     FROM m

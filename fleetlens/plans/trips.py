@@ -1,7 +1,7 @@
 """Trips: runs of a vehicle's readings on one known route.
 
-A trip has no gap longer than ``gap_minutes``; readings arrive every few
-seconds while a vehicle drives.  A reading without a known route neither
+A trip has no gap longer than ``gap_minutes``, since readings arrive every few
+seconds while a vehicle drives, and ends when the vehicle drives another route.  A reading without a known route neither
 starts nor ends a trip and is not counted, and vehicle ids are compared
 without case and outer spaces, so dirty messages make no trips of their own.
 
@@ -33,14 +33,14 @@ def trips(bronze: DataFrame, routes: DataFrame, gap_minutes: int = 20, routes_ok
     timed = (bronze.where(F.col("event_time").isNotNull()).select(*keys, "odometer_km")
              .withColumn("vehicle_id", vehicle_key(F.col("vehicle_id"))))
     readings = join_small(timed, routes, "route_id", "left_semi", checked=routes_ok)
-    prev = previous_non_nulls(readings, TRIP_KEYS, "event_time", _ORDER, {"event_time": "_prev_time"},
-                              drop_repeats=True, keep_bucket=True)
+    prev = previous_non_nulls(readings, "vehicle_id", "event_time", _ORDER,
+                              {"event_time": "_prev_time", "route_id": "_prev_route"}, drop_repeats=True, keep_bucket=True)
     gap = F.lit(gap_minutes * 60.0)
     starts = prev.withColumn(
-        "_start_mark", F.when(F.col("_prev_time").isNull()
+        "_start_mark", F.when(F.col("_prev_time").isNull() | (F.col("route_id") != F.col("_prev_route"))
                               | (seconds_between(F.col("event_time"), F.col("_prev_time")) > gap),
                               F.col("event_time")))
-    marked = previous_non_nulls(starts, TRIP_KEYS, "event_time", _ORDER, {"_start_mark": "_prev_start"})
+    marked = previous_non_nulls(starts, "vehicle_id", "event_time", _ORDER, {"_start_mark": "_prev_start"})
     marked = marked.withColumn("trip_start", F.coalesce("_start_mark", "_prev_start")).drop("_bucket", "_seq_key")
     odo_order = F.when(F.col("odometer_km").isNotNull(), F.struct("event_time", *_ORDER))
     return marked.groupBy(*TRIP_KEYS, "trip_start").agg(
