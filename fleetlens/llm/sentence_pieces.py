@@ -25,12 +25,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 from sentencepiece import sentencepiece_model_pb2
 
-from fleetlens.llm.blocks import Memo, Spans, blocks, flat, gather
+from fleetlens.llm.blocks import BLOCK_BYTES, Memo, Spans, blocks, flat, gather
 
 # Stands for a space in the pieces of a model.
 SPACE = "▁"
 # Distinct words a task remembers before it starts afresh; bounds memory only.
-MEMO_WORDS = 1_000_000
+MEMO_WORDS = 300_000
+# Text that a task encodes or decodes at once; half of the usual, as ids in writing take more room than texts.
+PIECE_BLOCK_BYTES = BLOCK_BYTES // 2
 _NONE = np.int64(1 << 30)
 _SHIFT = 22  # of a pair's first symbol; pieces and characters together number less than 2**22
 
@@ -200,7 +202,7 @@ def encode_documents(docs: DataFrame, model_path: str, keep: tuple[str, ...] = (
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         codec = _codec(shared.value)
         decimal = [str(i) for i in range(codec.size)].__getitem__
-        for block in blocks(batches):
+        for block in blocks(batches, max_bytes=PIECE_BLOCK_BYTES):
             ids, ends = codec.encode(block.column("text"))
             if end_id:
                 ids = np.insert(ids, ends[1:], codec.end)
@@ -224,7 +226,7 @@ def decode_documents(encoded: DataFrame, model_path: str) -> DataFrame:
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         codec = _codec(shared.value)
-        for block in blocks(batches, "ids"):
+        for block in blocks(batches, "ids", PIECE_BLOCK_BYTES):
             ids = [list(map(int, text.split())) if text else [] for text in block.column("ids").to_pylist()]
             texts = pa.array(map(codec.decode, ids), pa.string())
             yield pa.RecordBatch.from_arrays([*(block.column(c) for c in names), texts], [*names, "text"])
