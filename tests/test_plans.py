@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import pytest
 
+from fleetlens.operators.ingest import bronze_rows
 from fleetlens.operators.windows import silver_rows
 from fleetlens.plans import jobs
 from fleetlens.plans.context import FleetTables
@@ -54,3 +55,9 @@ def test_large_dimension_is_not_broadcast(spark, sf001):
 def test_filters_reach_the_scan(spark, sf001):
     plan = _plan(jobs.route_sla(spark, sf001))
     assert "PushedFilters: [IsNotNull(window_start), GreaterThanOrEqual(window_start" in plan
+
+
+def test_each_message_is_hashed_once_and_not_for_every_field(spark, sf0001):
+    plan = bronze_rows(FleetTables(spark, sf0001).messages())._jdf.queryExecution().optimizedPlan().toString()
+    # Once to write the hash behind the message, once to compare it.
+    assert plan.count("xxhash64(") == 2
