@@ -10,6 +10,8 @@ from fleetlens.operators.windows import silver_rows, threshold_silver_rows
 from fleetlens.plans import jobs
 from fleetlens.plans.context import FleetTables
 from fleetlens.schemas import BRONZE, SILVER, names
+from fleetlens.sources.workspace import data_files
+from fleetlens.streaming.stages import dealt_for_sliding
 from tests.oracle import assert_same_rows
 
 NO_STAMP = [c for c in names(SILVER) if c != "ingestion_time"]
@@ -53,6 +55,17 @@ def test_sliding_stream_equals_batch(spark, sf001, tables):
     assert_same_rows(_rows(streamed, NO_STAMP), _rows(_closed(batch, tables.bronze()), NO_STAMP), digits=9)
 
 
+def test_sliding_windows_deal_a_large_backlog_out(spark, sf001, tables):
+    path = tables.bronze_path()
+    dealt = dealt_for_sliding(tables.bronze(), path, task_bytes=10_000)
+    stored = sum(size for _, size in data_files(spark, path))
+    assert dealt.rdd.getNumPartitions() == max(-(-stored // 10_000), spark.sparkContext.defaultParallelism) > 8
+    sizes = dealt.groupBy(F.spark_partition_id()).count().agg(F.max("count"), F.sum("count")).first()
+    assert sizes[1] == tables.bronze().count() and sizes[0] < sizes[1] / 4
+    whole = dealt_for_sliding(tables.bronze(), path, task_bytes=stored)
+    assert whole.rdd.getNumPartitions() == tables.bronze().rdd.getNumPartitions()
+
+
 def test_threshold_stream_equals_batch(spark, sf001, tables):
     streamed = jobs.threshold_silver_windows(spark, sf001)
     batch = threshold_silver_rows(tables.bronze(), tables.dimension(), tables.bounds())
