@@ -38,6 +38,17 @@ def test_compaction_writes_fewer_files_with_same_rows(spark, sf001):
     assert _bag(spark.read.parquet(f"{root}/big")) == _bag(b)
 
 
+def test_compaction_of_a_large_table_is_shared_by_several_tasks(spark, sf001, monkeypatch):
+    root = new_run_dir(spark, "compact-large-test")
+    b = FleetTables(spark, sf001).bronze()
+    b.write.parquet(f"{root}/small")
+    # The size is made up for the test: that of a table of 600 MB.
+    monkeypatch.setattr("fleetlens.sources.sinks.data_files", lambda *_: [("part", 600 * 1024 * 1024)])
+    assert compact_table(spark, f"{root}/small", f"{root}/big", BRONZE) == 5
+    assert len(data_files(spark, f"{root}/big")) == 5
+    assert _bag(spark.read.parquet(f"{root}/big")) == _bag(b)
+
+
 def test_setup_layers_is_idempotent(spark, sf0001):
     first = sorted(map(tuple, jobs.setup_layers(spark, sf0001).collect()))
     second = sorted(map(tuple, jobs.setup_layers(spark, sf0001).collect()))
